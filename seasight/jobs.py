@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seasight.operators import calendar as cal
 from seasight.operators import conform
-from seasight.plans import marts
+from seasight.operators import snapshots as snapshots_ops
+from seasight.plans import coverage, marts, stays
+from seasight.session import fresh_dir
+from seasight.sources import warehouse
 from seasight.tables import Tables
 
 
@@ -76,3 +79,101 @@ def conform_schema(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_flags(spark: SparkSession, base: str) -> DataFrame:
     return conform.normalize_flags(_t(spark, base).price_snapshots).select("snapshot_id", "is_sold_out")
+
+
+def batch_dedup(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots_ops.batch_dedup(_t(spark, base).price_snapshots)
+
+
+def store_snapshots_partitioned(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Store the snapshots partitioned by observation date (a fresh shared folder unless ``path`` is given)."""
+    target = path or fresh_dir(spark, "snapshots")
+    return warehouse.store_snapshots_partitioned(_t(spark, base).price_snapshots, target)
+
+
+# --- stays and KPIs -----------------------------------------------------------
+
+
+def booking_measures(spark: SparkSession, base: str) -> DataFrame:
+    return stays.booking_measures(_t(spark, base).bookings)
+
+
+def room_nights(spark: SparkSession, base: str) -> DataFrame:
+    return stays.room_nights(_t(spark, base).bookings)
+
+
+def distribution_cost_daily(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return stays.distribution_cost_daily(t.bookings, t.dim_channel)
+
+
+def sellable_inventory(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return stays.sellable_inventory(t.dim_room_type, t.room_inventory_daily)
+
+
+def overbooked_nights(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return stays.overbooked_nights(t.bookings, t.dim_room_type)
+
+
+def daily_kpis_vs_target(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return stays.daily_kpis_vs_target(
+        t.room_inventory_daily, t.room_revenue_daily, t.room_cost_daily, t.dim_cost_category,
+        distribution_cost_daily(spark, base),
+    )
+
+
+def monthly_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return stays.monthly_kpis(daily_kpis_vs_target(spark, base))
+
+
+def monthly_kpis_from_bookings(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return stays.monthly_kpis_from_bookings(t.bookings, t.dim_room_type, t.room_inventory_daily)
+
+
+def channel_contribution_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return stays.channel_contribution_monthly(distribution_cost_daily(spark, base), _t(spark, base).dim_channel)
+
+
+def review_score_by_month(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return stays.review_score_by_month(t.guest_reviews, t.bookings)
+
+
+def qa_checks(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return stays.qa_checks(t.bookings, t.guest_reviews, overbooked_nights(spark, base), monthly_kpis(spark, base))
+
+
+# --- coverage -------------------------------------------------------------------
+
+
+def search_grid(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.search_grid(spark, _t(spark, base).price_snapshots)
+
+
+def pending_searches(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.pending_searches(spark, _t(spark, base).price_snapshots)
+
+
+def collected_dates(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.collected_dates(_t(spark, base).price_snapshots)
+
+
+def snapshot_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.snapshot_status_summary(_t(spark, base).price_snapshots)
+
+
+def collection_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.collection_coverage(_t(spark, base).price_snapshots)
+
+
+def approx_distinct_hotels_by_checkin(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.approx_distinct_hotels_by_checkin(_t(spark, base).price_snapshots)
+
+
+def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.approx_price_quantiles(_t(spark, base).price_snapshots)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,17 +31,19 @@ def build_session(master: str | None = None, app_name: str = "seasight", **conf)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts (``DataFrame.checkpoint``) and scratch tables live there, so
-    they survive the loss of any executor.  The setting is read from the
-    session; it must be set by whoever runs the job.
+    Lineage cuts (``DataFrame.checkpoint``) and written intermediate tables
+    live there, so they survive the loss of any executor.  The setting is read
+    from the session.  Only a single-machine ``local`` session without the
+    setting gets a private folder of its own; a cluster session must name one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="seasight-shared-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
