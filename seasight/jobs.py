@@ -7,15 +7,20 @@ and ``plans``.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasight.operators import calendar as cal
-from seasight.operators import conform
+from seasight.operators import conform, keys, quality
+from seasight.operators.keys import KeyCheck
 from seasight.operators import snapshots as snapshots_ops
-from seasight.plans import coverage, marts, stays
+from seasight.plans import coverage, load, marts, stays
 from seasight.session import fresh_dir
 from seasight.sources import warehouse
-from seasight.tables import Tables
+from seasight.tables import LOAD_ORDER, SPECS, Tables
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -177,3 +182,120 @@ def approx_distinct_hotels_by_checkin(spark: SparkSession, base: str) -> DataFra
 
 def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return coverage.approx_price_quantiles(_t(spark, base).price_snapshots)
+
+
+# --- quality and key checks ------------------------------------------------------
+
+
+def _revenue_checks(spark: SparkSession, base: str) -> list[KeyCheck]:
+    """Foreign keys of the revenue postings against the calendar span and the stored dimensions."""
+    t = _t(spark, base)
+    return [
+        KeyCheck("date_key", load.calendar_keys(spark)),
+        KeyCheck("room_type_id", t.dim_room_type.select("room_type_id")),
+        KeyCheck("channel_id", t.dim_channel.select("channel_id")),
+        KeyCheck("promotion_id", t.dim_promotion.select("promotion_id")),
+    ]
+
+
+def drop_blank_rows(spark: SparkSession, base: str) -> DataFrame:
+    return conform.drop_blank_rows(_t(spark, base).room_inventory_daily)
+
+
+def clamp_negative_money(spark: SparkSession, base: str) -> DataFrame:
+    return quality.clamp_negative_money(_t(spark, base).room_revenue_daily)
+
+
+def rule_revenue_without_sales(spark: SparkSession, base: str) -> DataFrame:
+    return quality.rule_revenue_without_sales(_t(spark, base).room_revenue_daily)
+
+
+def rule_over_capacity(spark: SparkSession, base: str) -> DataFrame:
+    return quality.rule_over_capacity(_t(spark, base).room_inventory_daily)
+
+
+def quarantine_split(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quarantine_split(_t(spark, base).room_revenue_daily)
+
+
+def fk_orphans(spark: SparkSession, base: str) -> DataFrame:
+    return keys.fk_orphans(_t(spark, base).room_revenue_daily, _revenue_checks(spark, base))
+
+
+def fk_enforce(spark: SparkSession, base: str) -> DataFrame:
+    return keys.fk_enforce(_t(spark, base).room_revenue_daily, _revenue_checks(spark, base))
+
+
+def violation_samples(spark: SparkSession, base: str, rows: int = 10, values: int = 5) -> DataFrame:
+    """Alert samples: the smallest rejected posting ids and the smallest orphan values per key."""
+    split = quarantine_split(spark, base)
+    rejected = (
+        split.where(F.col("outcome") == "rejected")
+        .select("room_revenue_id")
+        .distinct()
+        .orderBy("room_revenue_id")
+        .limit(rows)
+        .select(
+            F.lit("rejected_row").alias("kind"),
+            F.lit("room_revenue_id").alias("column_name"),
+            F.col("room_revenue_id").alias("sample"),
+        )
+    )
+    ranked_rows = keys.smallest_per_group(rejected, "column_name", "sample", rows)
+    orphans = keys.smallest_per_group(fk_orphans(spark, base), "column_name", "orphan_value", values).select(
+        F.lit("orphan_value").alias("kind"),
+        "column_name",
+        F.col("orphan_value").cast("string").alias("sample"),
+        "rank",
+    )
+    return ranked_rows.select("kind", "column_name", "sample", F.col("rank").cast("int")).unionByName(
+        orphans.withColumn("rank", F.col("rank").cast("int"))
+    )
+
+
+def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    names = ("room_revenue_daily", "room_inventory_daily", "room_cost_daily", "bookings")
+    return quality.quality_report({n: t[n] for n in names})
+
+
+# --- loading ----------------------------------------------------------------------
+
+
+def _inputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The registered landing tables present in ``base``."""
+    found = {}
+    for spec in LOAD_ORDER:
+        try:
+            found[spec.name] = _t(spark, base)[spec.name]
+        except AnalysisException:
+            continue
+    return found
+
+
+def load_table(spark: SparkSession, base: str) -> DataFrame:
+    """Load the revenue postings into a fresh warehouse whose dimensions are already stored."""
+    wh = load.new_warehouse(spark)
+    inputs = _inputs(spark, base)
+    dims = {n: inputs[n] for n in ("dim_room_type", "dim_channel", "dim_promotion") if n in inputs}
+    load.load_all(spark, dims, wh)
+    result = load.load_table(inputs["room_revenue_daily"], SPECS["room_revenue_daily"], wh)
+    return load.results_frame(spark, [result])
+
+
+def load_all(spark: SparkSession, base: str) -> DataFrame:
+    """Load every registered table present in ``base`` into a fresh warehouse."""
+    return load.results_frame(spark, load.load_all(spark, _inputs(spark, base), load.new_warehouse(spark)))
+
+
+def load_preview(spark: SparkSession, base: str) -> DataFrame:
+    """What ``load_all`` would report for a fresh warehouse, writing nothing."""
+    wh = load.Warehouse(spark, f"preview_{uuid.uuid4().hex[:10]}")
+    return load.results_frame(spark, load.load_all(spark, _inputs(spark, base), wh, preview=True))
+
+
+def load_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Run ``load_all`` into a fresh warehouse and return (and store) the run's totals."""
+    wh = load.new_warehouse(spark)
+    results = load.load_all(spark, _inputs(spark, base), wh)
+    return load.load_summary(spark, results, wh)
