@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasight.operators import calendar as cal
-from seasight.operators import conform, keys, quality
+from seasight.operators import conform, hotels, keys, offers, quality
 from seasight.operators.keys import KeyCheck
 from seasight.operators import snapshots as snapshots_ops
 from seasight.plans import coverage, load, marts, stays
+from seasight.plans import snapshots as snapshot_plan
 from seasight.session import fresh_dir
 from seasight.sources import warehouse
 from seasight.tables import LOAD_ORDER, SPECS, Tables
@@ -299,3 +300,73 @@ def load_summary(spark: SparkSession, base: str) -> DataFrame:
     wh = load.new_warehouse(spark)
     results = load.load_all(spark, _inputs(spark, base), wh)
     return load.load_summary(spark, results, wh)
+
+
+# --- offers, hotels and snapshots ------------------------------------------------
+
+
+def extract_offer_cards(spark: SparkSession, base: str) -> DataFrame:
+    return offers.extract_offer_cards(_t(spark, base).result_pages)
+
+
+def extract_offers_nearby(spark: SparkSession, base: str) -> DataFrame:
+    return offers.extract_offers_nearby(_t(spark, base).result_pages)
+
+
+def union_platforms(spark: SparkSession, base: str) -> DataFrame:
+    pages = _t(spark, base).result_pages
+    return offers.union_platforms(offers.extract_offer_cards(pages), offers.extract_offers_nearby(pages))
+
+
+def normalize_offers(spark: SparkSession, base: str) -> DataFrame:
+    typed = snapshot_plan.typed_offers(_t(spark, base).result_pages)
+    return typed.select(
+        "page_id", "position", "price_vnd", "is_sold_out", "rating", F.col("typed_link").alias("link")
+    )
+
+
+def classify_room_type(spark: SparkSession, base: str) -> DataFrame:
+    return offers.classify_room_type(_t(spark, base).price_snapshots)
+
+
+def resolve_hotels(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return hotels.resolve_hotels(t.price_snapshots, t.dim_hotel)
+
+
+def register_hotels(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return hotels.register_hotels(t.price_snapshots, t.dim_hotel)
+
+
+def hotel_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return hotels.hotel_duplicate_groups(t.dim_hotel, t.price_snapshots)
+
+
+def snapshots_into_warehouse(spark: SparkSession, pages: DataFrame, wh: load.Warehouse) -> DataFrame:
+    """Register unseen hotels in the stored dimension, then append new snapshots; returns the built rows."""
+    typed = snapshot_plan.typed_offers(pages)
+    new = snapshot_plan.new_hotels_from_offers(typed, wh.read("dim_hotel"))
+    wh.append("dim_hotel", new)
+    built = snapshot_plan.build_snapshots(typed, wh.read("dim_hotel"))
+    load.load_table(built, SPECS["price_snapshots"], wh)
+    return built
+
+
+def _warehouse_with_hotels(spark: SparkSession, base: str) -> load.Warehouse:
+    wh = load.new_warehouse(spark)
+    wh.append("dim_hotel", _t(spark, base).dim_hotel)
+    return wh
+
+
+def build_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshots built from the stored pages, with new hotels registered first; rows as built."""
+    wh = _warehouse_with_hotels(spark, base)
+    snapshots_into_warehouse(spark, _t(spark, base).result_pages, wh)
+    return wh.read("price_snapshots")
+
+
+def snapshots_from_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The whole page-to-snapshot run: extract, type, resolve and register hotels, store; the stored snapshots."""
+    return build_snapshots(spark, base)
