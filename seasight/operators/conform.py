@@ -78,7 +78,7 @@ SNAPSHOT_TARGETS = {
 }
 
 
-def conform_snapshots(df: DataFrame, with_failures: bool = True) -> DataFrame:
+def conform_snapshots(df: DataFrame, with_failures: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Give landed snapshots their warehouse types, matching columns by name.
 
     Prices become DECIMAL(15,2); the rating reads ``,`` as ``.`` and becomes
@@ -96,7 +96,7 @@ def conform_snapshots(df: DataFrame, with_failures: bool = True) -> DataFrame:
         value, failed = _typed(df, c, target)
         values[c] = value
         failures.append(F.when(failed, F.lit(c)))
-    cols = [values[c].alias(c) for c in SNAPSHOT_COLUMNS]
+    cols = [values[c].alias(c) for c in SNAPSHOT_COLUMNS] + [F.col(c) for c in keep]
     if with_failures:
         # Names go in ascending order, so the sorted array needs no runtime sort.
         ordered = [f for _, f in sorted(zip([c for c in SNAPSHOT_COLUMNS if c in SNAPSHOT_TARGETS], failures))]

@@ -9,6 +9,7 @@ projection inside whole-stage code generation.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,21 +130,24 @@ def quarantine_split(df: DataFrame, key: str = "room_revenue_id", max_rooms: int
     )
 
 
-def quality_findings(df: DataFrame, table_name: str, max_rooms: int = MAX_SELLABLE_ROOMS) -> DataFrame:
-    """Offending-row counts per rule and column of one table, computed in a single aggregation.
-
-    Negative money is judged on the values as given (before any clamping).
-    """
-    df = df.na.drop(how="all")
+def finding_checks(columns_types, max_rooms: int = MAX_SELLABLE_ROOMS) -> list[tuple[str, str | None, Column]]:
+    """(rule, column, offending-row predicate) for every quality finding a table can have."""
+    fields = list(columns_types)
+    money_cols = [n for n, t in fields if is_money_column(n, t)]
     checks: list[tuple[str, str | None, Column]] = [
-        ("negative_money", c, F.coalesce(F.col(c) < 0, F.lit(False))) for c in money_columns(df)
+        ("negative_money", c, F.coalesce(F.col(c) < 0, F.lit(False))) for c in money_cols
     ]
-    checks += [(r.name, r.column, flagged(r)) for r in row_rules(df.columns, max_rooms)]
-    if not checks:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, rule string, column_name string, offending_rows bigint"
-        )
-    counts = df.agg(*[F.count_if(p).alias(f"c{i}") for i, (_, _, p) in enumerate(checks)])
+    checks += [(r.name, r.column, flagged(r)) for r in row_rules([n for n, _ in fields], max_rooms)]
+    return checks
+
+
+def finding_counts(df: DataFrame, checks) -> list[Column]:
+    """One ``count_if`` per finding; all evaluate in a single aggregation."""
+    return [F.count_if(p).alias(f"c{i}") for i, (_, _, p) in enumerate(checks)]
+
+
+def findings_from_counts(counts: DataFrame, table_name: str, checks) -> DataFrame:
+    """Turn the one-row count table into one row per rule and column."""
     rows = F.array(
         *[
             F.struct(
@@ -157,13 +161,33 @@ def quality_findings(df: DataFrame, table_name: str, max_rooms: int = MAX_SELLAB
     return counts.select(F.lit(table_name).alias("table_name"), F.inline(rows))
 
 
-def quality_report(tables: dict[str, DataFrame], max_rooms: int = MAX_SELLABLE_ROOMS) -> DataFrame:
-    """Per table, rule and column: offending rows, the table's number of findings and its status."""
-    parts = [quality_findings(df, name, max_rooms) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def with_table_status(findings: DataFrame) -> DataFrame:
     # A table contributes a handful of rule rows, so this window is small.
     errors = F.count_if(F.col("offending_rows") > 0).over(Window.partitionBy("table_name"))
-    out = out.withColumn("error_count", errors)
+    out = findings.withColumn("error_count", errors)
     return out.withColumn("table_status", F.when(F.col("error_count") > 0, "warning").otherwise("ok"))
+
+
+def not_blank(columns) -> Column:
+    """True for rows with at least one non-null field."""
+    return ~reduce(lambda a, b: a & b, [F.col(c).isNull() for c in columns])
+
+
+def quality_findings(df: DataFrame, table_name: str, max_rooms: int = MAX_SELLABLE_ROOMS) -> DataFrame:
+    """Offending-row counts per rule and column of one table, computed in a single aggregation.
+
+    Negative money is judged on the values as given (before any clamping).
+    """
+    df = df.where(not_blank(df.columns))
+    checks = finding_checks([(f.name, f.dataType) for f in df.schema.fields], max_rooms)
+    if not checks:
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, rule string, column_name string, offending_rows bigint"
+        )
+    return findings_from_counts(df.agg(*finding_counts(df, checks)), table_name, checks)
+
+
+def quality_report(tables: dict[str, DataFrame], max_rooms: int = MAX_SELLABLE_ROOMS) -> DataFrame:
+    """Per table, rule and column: offending rows, the table's number of findings and its status."""
+    parts = [quality_findings(df, name, max_rooms) for name, df in tables.items()]
+    return with_table_status(reduce(DataFrame.unionByName, parts))

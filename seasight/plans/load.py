@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seasight.functions import date_key
 from seasight.operators.calendar import DEFAULT_FIRST, DEFAULT_LAST
-from seasight.operators.conform import drop_blank_rows, normalize_flags
+from seasight.operators.conform import conform_snapshots, normalize_flags
 from seasight.operators.keys import KeyCheck, drop_markers, mark_orphans, new_rows
 from seasight.operators.quality import (
     MAX_SELLABLE_ROOMS,
@@ -138,7 +138,10 @@ def tag_batch(
         if money_cols
         else F.array().cast("array<string>").alias("_negative"),
     )
-    typed = clamp_negative_money(normalize_flags(pre), money_cols)
+    if spec.name == "price_snapshots":
+        typed = clamp_negative_money(conform_snapshots(pre, False, ("_blank", "_negative")), money_cols)
+    else:
+        typed = clamp_negative_money(normalize_flags(pre), money_cols)
     rules = row_rules(cols, max_rooms)
     marked, orphan = mark_orphans(typed, checks)
     rule_tags = violation_tags(rules)

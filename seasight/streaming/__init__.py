@@ -1,0 +1 @@
+"""Structured Streaming jobs: landing-file ingestion and continuously maintained results."""
