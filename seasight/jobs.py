@@ -17,7 +17,7 @@ from seasight.operators import calendar as cal
 from seasight.operators import conform, hotels, keys, offers, quality
 from seasight.operators.keys import KeyCheck
 from seasight.operators import snapshots as snapshots_ops
-from seasight.plans import coverage, load, marts, stays
+from seasight.plans import coverage, load, marts, nightly, stays
 from seasight.plans import snapshots as snapshot_plan
 from seasight.session import fresh_dir
 from seasight.sources import warehouse
@@ -370,3 +370,23 @@ def build_snapshots(spark: SparkSession, base: str) -> DataFrame:
 def snapshots_from_pages(spark: SparkSession, base: str) -> DataFrame:
     """The whole page-to-snapshot run: extract, type, resolve and register hotels, store; the stored snapshots."""
     return build_snapshots(spark, base)
+
+
+# --- publishing and the nightly run ------------------------------------------------
+
+
+def publish_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Build the four marts over the stored tables and publish them into a fresh warehouse."""
+    t = _t(spark, base)
+    names = ("room_revenue_daily", "room_cost_daily", "room_inventory_daily", "price_snapshots", "dim_hotel", "dim_cost_category")
+    return nightly.publish_marts(nightly.build_marts({n: t[n] for n in names}), load.new_warehouse(spark, "marts"))
+
+
+def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Report pending searches, load every landing table, add snapshots from stored pages, publish the marts."""
+    t = _t(spark, base)
+    pending = coverage.pending_searches(spark, t.price_snapshots).count()
+    wh = load.new_warehouse(spark, "nightly")
+    steps = nightly.nightly_refresh(spark, _inputs(spark, base), t.result_pages, wh, snapshots_into_warehouse)
+    head = spark.createDataFrame([("pending_searches", pending, "ok")], "step string, row_count bigint, status string")
+    return head.unionByName(steps)

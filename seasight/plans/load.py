@@ -73,7 +73,11 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame | None:
-        return self.spark.table(self.name(table)) if self.exists(table) else None
+        """The stored table, its file listing refreshed (a stream may have appended from another session)."""
+        if not self.exists(table):
+            return None
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        return self.spark.table(self.name(table))
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append a batch, creating database and table when absent; an empty batch writes nothing."""
