@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode whitespace at either end (Spark's trim only removes spaces).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Whitespace characters removed at either end (Spark's plain trim only removes spaces):
+# ASCII whitespace, next line, no-break spaces, the Unicode spaces U+2000..U+200A,
+# line and paragraph separators, narrow and medium math spaces, ideographic space.
+WHITESPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Room classes: the first keyword found in the lower-cased room text wins.
 ROOM_KEYWORDS: tuple[tuple[str, str], ...] = (
@@ -30,7 +36,8 @@ def _col(c) -> Column:
 
 
 def trim_ws(c) -> Column:
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Text without leading and trailing whitespace of any kind."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def norm_name(c) -> Column:

@@ -79,9 +79,12 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.spark.table(self.name(table))
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append a batch, creating database and table when absent; an empty batch writes nothing."""
-        if df.isEmpty():
+    def append(self, table: str, df: DataFrame, rows: int | None = None) -> None:
+        """Append a batch, creating database and table when absent; an empty batch writes nothing.
+
+        ``rows``, when the caller already knows it, saves the emptiness check.
+        """
+        if (rows == 0) if rows is not None else df.isEmpty():
             return
         self.ensure()
         df.write.mode("append").format("parquet").saveAsTable(self.name(table))
@@ -248,10 +251,11 @@ def load_table(
         parents.pending[spec.name] = inserted
         return result
     try:
-        warehouse.append(spec.name, inserted)
+        warehouse.append(spec.name, inserted, result.inserted)
         warehouse.append(
             f"{spec.name}_quarantine",
             tagged.where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations")),
+            result.rejected,
         )
     except Exception:
         result.status = "error"
