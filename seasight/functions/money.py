@@ -41,5 +41,7 @@ def ratio(num, den, scale: int, factor: int = 1) -> Column:
     num, den = _col(num), _col(den)
     if factor != 1:
         num = num * F.lit(factor)
-    value = F.round(F.try_divide(num.cast("decimal(38,6)"), den.cast("decimal(38,6)")), scale)
+    # DECIMAL(20,2) operands make Spark carry 18 decimals in the quotient, so the
+    # final rounding is not disturbed by an earlier one.
+    value = F.round(F.try_divide(num.try_cast("decimal(20,2)"), den.try_cast("decimal(20,2)")), scale)
     return F.when(den > 0, F.coalesce(value, F.lit(0))).otherwise(F.lit(0)).cast("double")

@@ -57,3 +57,96 @@ SELECT month, review_count::BIGINT AS review_count, scored_count::BIGINT AS scor
        matched_count::BIGINT AS matched_count
 FROM g
 """
+
+# Per-night amounts mirror exact decimal division to 13 places of currency
+# (11 places of cents), rounded half away from zero, as the Spark plan does.
+_NIGHT_TERMS = f"""
+SELECT stay_date, room_type_id, channel_id, segment_id, promotion_id,
+       sign(g * 100) * ((2 * abs((g * 100)::HUGEINT) * 100000000000 + n) // (2 * n)) AS g11,
+       sign(c * 100) * ((2 * abs((c * 100)::HUGEINT) * 100000000000 + n) // (2 * n)) AS c11,
+       sign(p * 100) * ((2 * abs((p * 100)::HUGEINT) * 100000000000 + n) // (2 * n)) AS p11
+FROM ({NIGHTS_SQL})
+"""
+
+
+def _cents2(expr: str) -> str:
+    """A sum in 1e-11 cents rounded half away from zero to whole cents, as DECIMAL(25,2)."""
+    return f"(sign({expr}) * ((2 * abs({expr}) + 100000000000) // 200000000000) / 100)::DECIMAL(25,2)"
+
+
+ROOM_NIGHTS_SQL = f"""
+WITH t AS ({_NIGHT_TERMS}),
+s AS (SELECT stay_date, room_type_id, channel_id, segment_id, promotion_id, COUNT(*) AS rooms_sold,
+             SUM(g11) AS g, SUM(c11) AS c FROM t GROUP BY ALL)
+SELECT stay_date, room_type_id, channel_id, segment_id, promotion_id, rooms_sold::BIGINT AS rooms_sold,
+       {_cents2("g")} AS gross_room_revenue,
+       CASE WHEN g IS NULL AND c IS NULL THEN NULL ELSE {_cents2("(COALESCE(g, 0) - COALESCE(c, 0))")} END AS net_room_revenue
+FROM s
+"""
+
+DISTRIBUTION_COST_DAILY_SQL = f"""
+WITH t AS ({_NIGHT_TERMS}),
+s AS (SELECT stay_date, channel_id, COUNT(*) AS rooms, SUM(g11) AS g, SUM(c11) AS c, SUM(p11) AS p
+      FROM t WHERE channel_id IN (SELECT channel_id FROM dim_channel) GROUP BY ALL),
+r AS (SELECT stay_date, channel_id, rooms, {_cents2("g")} AS g, {_cents2("c")} AS c, {_cents2("p")} AS p FROM s)
+SELECT ((year(stay_date) * 10000 + month(stay_date) * 100 + day(stay_date))::VARCHAR || '-' || channel_id::VARCHAR) AS distribution_cost_id,
+       (year(stay_date) * 10000 + month(stay_date) * 100 + day(stay_date))::INT AS date_key, stay_date, channel_id,
+       rooms::BIGINT AS rooms_sold_via_channel, g AS gross_revenue_via_channel, c AS commission_amount, p AS promotion_cost,
+       NULL::DECIMAL(25,2) AS marketing_spend, (COALESCE(c, 0) + COALESCE(p, 0))::DECIMAL(25,2) AS total_distribution_cost
+FROM r
+"""
+
+
+def _ratio(num_cents: str, den: str, scale: int, factor: int = 1, den_cents: bool = False) -> str:
+    """num / den * factor rounded half away from zero to ``scale`` places on integers; 0 when den <= 0."""
+    d = den if den_cents else f"(100 * ({den}))"
+    n = f"(({num_cents}) * {factor} * {10 ** scale})"
+    return (
+        f"(CASE WHEN ({den}) > 0 THEN sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})) / {10 ** scale}.0 ELSE 0 END)::DOUBLE"
+    )
+
+
+DAILY_KPIS_VS_TARGET_SQL = f"""
+WITH cal AS (SELECT g::DATE AS d, (year(g) * 10000 + month(g) * 100 + day(g))::INT AS date_key
+             FROM generate_series(DATE '2025-06-01', DATE '2026-08-31', INTERVAL 1 DAY) t(g)),
+inv AS (SELECT date_key, SUM(sellable_rooms) AS avail FROM room_inventory_daily GROUP BY date_key),
+rev AS (SELECT date_key, SUM(rooms_sold) AS sold, (SUM(gross_room_revenue::DECIMAL(15,2)) * 100)::HUGEINT AS gross,
+               (SUM(CASE WHEN gross_room_revenue IS NOT NULL AND net_room_revenue IS NOT NULL
+                         THEN gross_room_revenue::DECIMAL(15,2) - net_room_revenue::DECIMAL(15,2) END) * 100)::HUGEINT AS comm
+        FROM room_revenue_daily GROUP BY date_key),
+dist AS (SELECT date_key, (SUM(promotion_cost) * 100)::HUGEINT AS promo FROM ({DISTRIBUTION_COST_DAILY_SQL}) GROUP BY date_key),
+cost AS (SELECT f.date_key,
+                (SUM(CASE WHEN k.department = 'Sales & Marketing' THEN f.cost_amount::DECIMAL(15,2) END) * 100)::HUGEINT AS mkt,
+                (SUM(CASE WHEN k.department <> 'Sales & Marketing' THEN f.cost_amount::DECIMAL(15,2) END) * 100)::HUGEINT AS ops
+         FROM room_cost_daily f JOIN dim_cost_category k USING (cost_category_id) GROUP BY f.date_key),
+b AS (SELECT cal.date_key, cal.d, COALESCE(inv.avail, 0)::HUGEINT AS avail, COALESCE(rev.sold, 0)::HUGEINT AS sold,
+             COALESCE(rev.gross, 0) AS gross, COALESCE(rev.comm, 0) AS comm, COALESCE(dist.promo, 0) AS promo,
+             COALESCE(cost.mkt, 0) AS mkt, COALESCE(cost.ops, 0) AS ops
+      FROM cal JOIN inv USING (date_key) LEFT JOIN rev USING (date_key) LEFT JOIN dist USING (date_key)
+      LEFT JOIN cost USING (date_key)),
+p AS (SELECT *, gross - comm AS net, gross - comm - promo - ops - mkt AS profit FROM b)
+SELECT date_key, d AS stay_date, month(d)::INT AS month_number, weekofyear(d)::INT AS week_number, dayname(d) AS day_name,
+       isodow(d) >= 6 AS is_weekend, avail::BIGINT AS rooms_available, sold::BIGINT AS rooms_sold,
+       {_ratio("sold", "avail", 2, 100).replace("(100 * (avail))", "(avail)")} AS occupancy_rate_pct,
+       (gross / 100)::DECIMAL(25,2) AS gross_room_revenue, (comm / 100)::DECIMAL(25,2) AS commission_amount,
+       (promo / 100)::DECIMAL(25,2) AS promotion_cost, (net / 100)::DECIMAL(25,2) AS net_room_revenue,
+       (ops / 100)::DECIMAL(25,2) AS total_operating_labor_cost, (mkt / 100)::DECIMAL(25,2) AS marketing_spend,
+       (profit / 100)::DECIMAL(25,2) AS profit_after_distribution,
+       {_ratio("gross", "sold", 2)} AS adr, {_ratio("gross", "avail", 2)} AS revpar, {_ratio("profit", "avail", 2)} AS profitpar,
+       765000::DECIMAL(15,2) AS target_profitpar_2026,
+       (765000 - {_ratio("profit", "avail", 2)})::DOUBLE AS gap_to_target_profitpar
+FROM p
+"""
+
+MONTHLY_KPIS_SQL = f"""
+WITH d AS ({DAILY_KPIS_VS_TARGET_SQL}),
+m AS (SELECT strftime(stay_date, '%Y-%m') AS month_number, SUM(rooms_available)::HUGEINT AS a, SUM(rooms_sold)::HUGEINT AS s,
+             (SUM(gross_room_revenue) * 100)::HUGEINT AS g, (SUM(profit_after_distribution) * 100)::HUGEINT AS p
+      FROM d GROUP BY ROLLUP (strftime(stay_date, '%Y-%m')))
+SELECT COALESCE(month_number, 'TOTAL') AS month_number, COALESCE(a, 0)::BIGINT AS room_nights_available,
+       COALESCE(s, 0)::BIGINT AS room_nights_sold,
+       {_ratio("s", "a", 2, 100).replace("(100 * (a))", "(a)")} AS avg_occupancy_rate_pct,
+       {_ratio("g", "s", 0)} AS avg_adr, {_ratio("g", "a", 0)} AS avg_revpar, {_ratio("p", "a", 0)} AS avg_profitpar,
+       (g / 100)::DECIMAL(25,2) AS gross_room_revenue, (p / 100)::DECIMAL(25,2) AS profit_after_distribution
+FROM m
+"""

@@ -26,3 +26,22 @@ def test_matches_reference_sql(spark, sf_small, name, sql):
 def test_on_odd_rows(spark, data_dir, name, sql):
     base = f"{data_dir}/odd"
     assert_same(getattr(jobs, name)(spark, base), base, sql)
+
+
+MORE = [
+    ("room_nights", stays_sql.ROOM_NIGHTS_SQL),
+    ("distribution_cost_daily", stays_sql.DISTRIBUTION_COST_DAILY_SQL),
+    ("daily_kpis_vs_target", stays_sql.DAILY_KPIS_VS_TARGET_SQL),
+    ("monthly_kpis", stays_sql.MONTHLY_KPIS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_derived_matches_reference_sql(spark, sf_small, name, sql):
+    assert_same(getattr(jobs, name)(spark, sf_small), sf_small, sql)
+
+
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_derived_on_odd_rows(spark, data_dir, name, sql):
+    base = f"{data_dir}/odd"
+    assert_same(getattr(jobs, name)(spark, base), base, sql)
