@@ -129,16 +129,27 @@ def collection_coverage(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_hotels_by_checkin(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct hotels (trimmed, lower-cased names) per check-in date and platform.
-
-    The sketch merges map-side, so a check-in date with many offers never
-    ships its names through the shuffle.
+def approx_distinct_hotels_by_checkin(snapshots: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Distinct hotels (trimmed, lower-cased names) per check-in date and platform, estimated.
+
+    Every group gets a HyperLogLog sketch, merged map-side, so a busy date
+    never ships its names through the shuffle.  A sketch's relative error is
+    small for large groups but one register collision already moves a group
+    of a handful of hotels by more than 5%, so groups whose estimate is below
+    ``exact_below`` are recounted exactly; only their rows take part in that
+    second, two-level distinct aggregation.
     """
-    return snapshots.groupBy("checkin_date", _platform_key().alias("platform")).agg(
-        F.approx_count_distinct(norm_name("competitor_hotel_name"), rsd).alias("approx_hotels"),
+    keys = ["checkin_date", "platform"]
+    named = snapshots.select("checkin_date", _platform_key().alias("platform"), norm_name("competitor_hotel_name").alias("_n"))
+    est = named.groupBy(*keys).agg(
+        F.approx_count_distinct("_n", rsd).alias("_est"),
         F.count(F.lit(1)).alias("snapshot_count"),
     )
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = named.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("_n").alias("_exact"))
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce("_exact", "_est").cast("bigint").alias("approx_hotels"), "snapshot_count"
+    )
 
 
 def approx_price_quantiles(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:
