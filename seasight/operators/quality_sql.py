@@ -110,3 +110,16 @@ SELECT table_name, rule, column_name, offending_rows::BIGINT AS offending_rows,
        CASE WHEN COUNT(*) FILTER (WHERE offending_rows > 0) OVER (PARTITION BY table_name) > 0 THEN 'warning' ELSE 'ok' END AS table_status
 FROM f
 """
+
+VIOLATION_SAMPLES_SQL = f"""
+WITH q AS ({QUARANTINE_SPLIT_SQL}),
+r AS (SELECT DISTINCT room_revenue_id FROM q WHERE outcome = 'rejected' ORDER BY room_revenue_id LIMIT 10),
+o AS ({FK_ORPHANS_SQL})
+SELECT 'rejected_row' AS kind, 'room_revenue_id' AS column_name, room_revenue_id AS sample,
+       (row_number() OVER (ORDER BY room_revenue_id))::INT AS rank FROM r
+UNION ALL
+SELECT * FROM (
+  SELECT 'orphan_value', column_name, orphan_value::VARCHAR,
+         (row_number() OVER (PARTITION BY column_name ORDER BY orphan_value))::INT AS rank FROM o)
+WHERE rank <= 5
+"""

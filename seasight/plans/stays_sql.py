@@ -150,3 +150,32 @@ SELECT COALESCE(month_number, 'TOTAL') AS month_number, COALESCE(a, 0)::BIGINT A
        (g / 100)::DECIMAL(25,2) AS gross_room_revenue, (p / 100)::DECIMAL(25,2) AS profit_after_distribution
 FROM m
 """
+
+CHANNEL_CONTRIBUTION_MONTHLY_SQL = f"""
+WITH d AS ({DISTRIBUTION_COST_DAILY_SQL}),
+m AS (SELECT strftime(stay_date, '%Y-%m') AS month, channel_id, SUM(rooms_sold_via_channel) AS room_nights,
+             SUM(gross_revenue_via_channel)::DECIMAL(25,2) AS gross_revenue, SUM(commission_amount)::DECIMAL(25,2) AS commission_amount,
+             SUM(promotion_cost)::DECIMAL(25,2) AS promotion_cost
+      FROM d GROUP BY ALL),
+t AS (SELECT *, SUM(room_nights) OVER (PARTITION BY month) AS month_nights FROM m)
+SELECT month, channel_id, c.channel_name, room_nights::BIGINT AS room_nights, gross_revenue, commission_amount, promotion_cost,
+       (COALESCE(gross_revenue, 0) - COALESCE(commission_amount, 0) - COALESCE(promotion_cost, 0))::DECIMAL(26,2) AS contribution,
+       {_ratio("room_nights", "month_nights", 2, 100).replace("(100 * (month_nights))", "(month_nights)")} AS room_night_share_pct
+FROM t LEFT JOIN dim_channel c USING (channel_id)
+"""
+
+MONTHLY_KPIS_FROM_BOOKINGS_SQL = f"""
+WITH inv AS ({SELLABLE_INVENTORY_SQL}),
+rn AS ({ROOM_NIGHTS_SQL}),
+parts AS (
+  SELECT strftime(TRY_STRPTIME(date_key::VARCHAR, '%Y%m%d')::DATE, '%Y-%m') AS month, sellable_rooms AS a, NULL::BIGINT AS s, NULL::DECIMAL(25,2) AS g FROM inv
+  UNION ALL
+  SELECT strftime(stay_date, '%Y-%m'), NULL, rooms_sold, gross_room_revenue FROM rn
+  WHERE stay_date BETWEEN DATE '2025-06-01' AND DATE '2026-08-31'),
+m AS (SELECT month, SUM(a)::HUGEINT AS a, SUM(s)::HUGEINT AS s, (SUM(g) * 100)::HUGEINT AS g FROM parts GROUP BY ROLLUP (month))
+SELECT COALESCE(month, 'TOTAL') AS month_number, COALESCE(a, 0)::BIGINT AS room_nights_available, COALESCE(s, 0)::BIGINT AS room_nights_sold,
+       (COALESCE(g, 0) / 100)::DECIMAL(25,2) AS gross_room_revenue,
+       {_ratio("COALESCE(s, 0)", "COALESCE(a, 0)", 2, 100).replace("(100 * (COALESCE(a, 0)))", "(COALESCE(a, 0))")} AS occupancy_rate_pct,
+       {_ratio("COALESCE(g, 0)", "COALESCE(s, 0)", 0)} AS adr, {_ratio("COALESCE(g, 0)", "COALESCE(a, 0)", 0)} AS revpar
+FROM m
+"""
