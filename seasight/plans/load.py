@@ -2,19 +2,21 @@
 
 One table load is one lazy plan that tags every input row with an outcome
 (``blank``, ``rejected``, ``skipped`` or ``inserted``) and its reasons.  A live
-load materialises that tagged batch once in the shared folder, so the counts,
-the appended rows and the quarantined rows all come from the same snapshot
-of the input and of the stored keys.  A preview runs the same plan and writes
-nothing.  Keys never travel to the driver; only the outcome counts do.
+load appends the new rows and observes the outcome counts in that same job,
+so the counts describe exactly what was written; rejected rows, which do not
+depend on the stored keys, then go to the table's quarantine.  A preview runs
+the same plan as one aggregation and writes nothing.  Keys never travel to
+the driver; only the outcome counts do.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seasight.functions import date_key
@@ -29,7 +31,7 @@ from seasight.operators.quality import (
     row_rules,
     violation_tags,
 )
-from seasight.session import fresh_dir, shared_dir
+from seasight.session import shared_dir
 from seasight.tables import CALENDAR, LOAD_ORDER, SPECS, TableSpec
 
 RESULT_COLUMNS = ("table_name", "rows_read", "blank_rows", "inserted", "skipped", "rejected", "status")
@@ -82,9 +84,12 @@ class Warehouse:
     def append(self, table: str, df: DataFrame, rows: int | None = None) -> None:
         """Append a batch, creating database and table when absent; an empty batch writes nothing.
 
-        ``rows``, when the caller already knows it, saves the emptiness check.
+        ``rows``, when the caller already knows it, saves the emptiness check;
+        ``rows=-1`` writes without checking (the table is created even if empty).
         """
-        if (rows == 0) if rows is not None else df.isEmpty():
+        if rows is None and df.isEmpty():
+            return
+        if rows == 0:
             return
         self.ensure()
         df.write.mode("append").format("parquet").saveAsTable(self.name(table))
@@ -119,7 +124,7 @@ def _checks(spec: TableSpec, df: DataFrame, parents: ParentView, strict: bool) -
         if fk.column not in df.columns:
             continue
         keys = parents.keys(fk.parent, fk.parent_column)
-        if keys is None or keys.isEmpty():
+        if keys is None or (fk.parent != CALENDAR and keys.isEmpty()):
             if strict:
                 raise ValueError(f"parent {fk.parent} of {spec.name}.{fk.column} is empty or missing")
             continue
@@ -214,24 +219,32 @@ def load_table(
     checks = _checks(spec, batch, parents, strict)
     stored = warehouse.read(spec.name)
     tagged = tag_batch(batch, spec, stored, checks, max_rooms)
-    staging = None
-    if not preview:
-        # Materialise once in the shared folder: counts, append and quarantine
-        # then agree even though the append changes the stored keys.
-        staging = fresh_dir(spark, f"staging-{spec.name}")
-        tagged.write.parquet(staging)
-        tagged = spark.read.parquet(staging)
-    stats = tagged.agg(
+    metrics = [
         F.count(F.lit(1)).alias("rows_read"),
         *[F.count_if(F.col("_outcome") == o).alias(o) for o in ("blank", "inserted", "skipped", "rejected")],
         F.count_if(F.size("_rule_tags") > 0).alias("rule_rejected"),
         *_finding_counts(tagged, cols, money_cols, rules, checks),
-    ).collect()[0].asDict()
+    ]
+    data_cols = [c for c in tagged.columns if c not in INTERNAL]
+    write_failed = False
+    if preview:
+        stats = tagged.agg(*metrics).collect()[0].asDict()
+    else:
+        # The counts are observed while the new rows are appended, in the same
+        # job, so they describe exactly the rows that were written.
+        obs = Observation(f"load_{spec.name}_{uuid.uuid4().hex[:8]}")
+        observed = tagged.observe(obs, *metrics)
+        try:
+            warehouse.append(spec.name, observed.where(F.col("_outcome") == "inserted").select(*data_cols), rows=-1)
+            stats = dict(obs.get)
+        except Exception:
+            write_failed = True
+            stats = tagged.agg(*metrics).collect()[0].asDict()
     result = LoadResult(
         spec.name,
         rows_read=stats["rows_read"],
         blank_rows=stats["blank"],
-        inserted=stats["inserted"],
+        inserted=0 if write_failed else stats["inserted"],
         skipped=stats["skipped"],
         rejected=stats["rejected"],
     )
@@ -245,13 +258,16 @@ def load_table(
         result.status = "fk_violation_all"
     else:
         result.status = "ok"
-    data_cols = [c for c in tagged.columns if c not in INTERNAL]
-    inserted = tagged.where(F.col("_outcome") == "inserted").select(*data_cols)
     if preview:
-        parents.pending[spec.name] = inserted
+        parents.pending[spec.name] = tagged.where(F.col("_outcome") == "inserted").select(*data_cols)
+        return result
+    if write_failed:
+        result.status = "error"
+        result.errors += 1
         return result
     try:
-        warehouse.append(spec.name, inserted, result.inserted)
+        # Rejection does not depend on the stored keys, so recomputing the
+        # rejected rows after the append gives the same rows.
         warehouse.append(
             f"{spec.name}_quarantine",
             tagged.where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations")),
@@ -260,42 +276,57 @@ def load_table(
     except Exception:
         result.status = "error"
         result.errors += 1
-    finally:
-        _remove_own_folder(spark, staging)
     return result
 
 
-def _remove_own_folder(spark: SparkSession, path: str | None) -> None:
-    """Delete a staging folder this load created itself."""
-    if path is None:
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame([r.row() for r in results], RESULT_SCHEMA)
 
 
+def load_waves(order: tuple[TableSpec, ...]) -> list[list[TableSpec]]:
+    """Tables grouped by depth in the foreign-key graph: every parent sits in an earlier wave."""
+    names = {t.name for t in order}
+    depth: dict[str, int] = {}
+    for spec in order:  # the order lists parents first
+        parents = [fk.parent for fk in spec.foreign_keys if fk.parent in names]
+        depth[spec.name] = 1 + max((depth[p] for p in parents), default=-1)
+    waves: dict[int, list[TableSpec]] = {}
+    for spec in order:
+        waves.setdefault(depth[spec.name], []).append(spec)
+    return [waves[d] for d in sorted(waves)]
+
+
 def load_all(
     spark: SparkSession,
     inputs: dict[str, DataFrame],
     warehouse: Warehouse,
     preview: bool = False,
     order: tuple[TableSpec, ...] = LOAD_ORDER,
+    parallel: int = 4,
 ) -> list[LoadResult]:
-    """Load every registered table present in ``inputs``, parents first, continuing after errors."""
+    """Load every registered table present in ``inputs``, parents first, continuing after errors.
+
+    Tables of one wave (no foreign key between them) are submitted as
+    concurrent Spark jobs; a wave starts when the previous one has finished.
+    Results come back in load order.
+    """
     parents = ParentView(warehouse)
-    results = []
-    for spec in order:
-        if spec.name not in inputs:
-            continue
+    if not preview:
+        warehouse.ensure()
+
+    def one(spec: TableSpec) -> LoadResult:
         try:
-            results.append(load_table(inputs[spec.name], spec, warehouse, parents, preview=preview))
+            return load_table(inputs[spec.name], spec, warehouse, parents, preview=preview)
         except Exception:
-            results.append(LoadResult(spec.name, status="error", errors=1))
-    return results
+            return LoadResult(spec.name, status="error", errors=1)
+
+    done: dict[str, LoadResult] = {}
+    present = tuple(s for s in order if s.name in inputs)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for wave in load_waves(present):
+            for spec, result in zip(wave, pool.map(one, wave)):
+                done[spec.name] = result
+    return [done[s.name] for s in present]
 
 
 def load_summary(spark: SparkSession, results: list[LoadResult], warehouse: Warehouse | None = None, run_id: str | None = None) -> DataFrame:
