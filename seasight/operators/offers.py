@@ -170,9 +170,11 @@ def normalize_offers(offers: DataFrame, card_platform: str = CARD_PLATFORM) -> D
     a sold-out offer.  Nearby pages: only digits above 0 give a price; any
     other text is sold out.
     """
-    d = digits("price_text").cast("decimal(20,0)")
+    # A text holding several numbers concatenates to a long digit run; one that
+    # does not fit DECIMAL(15,2) becomes null rather than failing the job.
+    d = digits("price_text").try_cast("decimal(38,0)")
     card = F.col("platform") == card_platform
-    price = F.when(card, d).otherwise(F.when(d > 0, d)).cast("decimal(15,2)")
+    price = F.when(card, d).otherwise(F.when(d > 0, d)).try_cast("decimal(15,2)")
     sold_out = F.when(card, F.when(d.isNull(), F.lit(True))).otherwise(~F.coalesce(d > 0, F.lit(False)))
     link = F.when(F.col("link").startswith("/"), F.concat(site_origin(F.col("url")), F.col("link"))).otherwise(
         F.col("link")

@@ -179,3 +179,38 @@ SELECT COALESCE(month, 'TOTAL') AS month_number, COALESCE(a, 0)::BIGINT AS room_
        {_ratio("COALESCE(g, 0)", "COALESCE(s, 0)", 0)} AS adr, {_ratio("COALESCE(g, 0)", "COALESCE(a, 0)", 0)} AS revpar
 FROM m
 """
+
+QA_CHECKS_SQL = f"""
+WITH o AS ({OVERBOOKED_NIGHTS_SQL}),
+m AS ({MONTHLY_KPIS_SQL}),
+b AS (SELECT
+        COUNT(*) FILTER (WHERE booking_status IS NOT NULL AND upper(trim(booking_status)) <> 'CANCELLED'
+                         AND (checkout_date IS NULL OR checkout_date <= checkin_date)) AS checkout_bad,
+        COUNT(*) FILTER (WHERE gross_room_revenue < 0) AS neg_gross,
+        COUNT(*) FILTER (WHERE checkin_date < DATE '2025-06-01' OR checkout_date > DATE '2026-09-01') AS out_of_season,
+        COUNT(*) FILTER (WHERE upper(trim(booking_status)) = 'CANCELLED') AS cancelled, COUNT(*) AS n
+      FROM bookings),
+d AS (SELECT COUNT(*) AS dup FROM (SELECT booking_id FROM bookings GROUP BY booking_id HAVING COUNT(*) > 1)),
+r AS (SELECT (SUM(score) FILTER (WHERE score BETWEEN 1 AND 10) * 10000)::HUGEINT AS s,
+             COUNT(*) FILTER (WHERE score BETWEEN 1 AND 10) AS k FROM guest_reviews),
+checks AS (
+  SELECT 'no_overbooking' AS check_name, (SELECT COUNT(*) FROM o) AS failed,
+         'stay dates and room types with more stayed nights than rooms' AS details
+  UNION ALL SELECT 'unique_booking_id', (SELECT dup FROM d), 'booking ids that occur more than once'
+  UNION ALL SELECT 'checkout_after_checkin', (SELECT checkout_bad FROM b), 'stayed bookings whose checkout is missing or not after check-in'
+  UNION ALL SELECT 'non_negative_gross', (SELECT neg_gross FROM b), 'bookings with negative gross room revenue'
+  UNION ALL SELECT 'stay_dates_within_season', (SELECT out_of_season FROM b), 'bookings starting before or ending after the season')
+SELECT check_name, CASE WHEN failed = 0 THEN 'PASS' ELSE 'FAIL' END AS status, failed::BIGINT AS failed_rows,
+       NULL::DOUBLE AS metric_value, details FROM checks
+UNION ALL
+SELECT 'cancellation_rate_pct', 'INFO', NULL,
+       (CASE WHEN n > 0 THEN sign(cancelled) * ((2 * abs(cancelled) * 10000 + n) // (2 * n)) / 100.0 ELSE 0 END)::DOUBLE,
+       'cancelled bookings over all bookings' FROM b
+UNION ALL
+SELECT 'avg_review_score', 'INFO', NULL,
+       (CASE WHEN k > 0 THEN sign(s) * ((2 * abs(s) + 100 * k) // (200 * k)) / 100.0 END)::DOUBLE,
+       'mean review score on the 1 to 10 scale' FROM r
+UNION ALL
+SELECT 'profitpar_vs_target', 'INFO', NULL, (avg_profitpar - 765000)::DOUBLE,
+       'ProfitPAR over the whole span less the target' FROM m WHERE month_number = 'TOTAL'
+"""

@@ -23,3 +23,8 @@ def test_matches_reference_sql(spark, sf_small, name, sql):
 def test_on_odd_rows(spark, data_dir, name, sql):
     base = f"{data_dir}/odd"
     assert_same(getattr(jobs, name)(spark, base), base, sql)
+
+
+def test_qa_checks(spark, sf_small, data_dir):
+    assert_same(jobs.qa_checks(spark, sf_small), sf_small, stays_sql.QA_CHECKS_SQL)
+    assert_same(jobs.qa_checks(spark, f"{data_dir}/odd"), f"{data_dir}/odd", stays_sql.QA_CHECKS_SQL)
