@@ -390,3 +390,14 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     steps = nightly.nightly_refresh(spark, _inputs(spark, base), t.result_pages, wh, snapshots_into_warehouse)
     head = spark.createDataFrame([("pending_searches", pending, "ok")], "step string, row_count bigint, status string")
     return head.unionByName(steps)
+
+
+# --- further reports ------------------------------------------------------------
+
+
+def competitor_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    return marts.competitor_price_changes(_t(spark, base).price_snapshots)
+
+
+def booking_pace(spark: SparkSession, base: str) -> DataFrame:
+    return stays.booking_pace(_t(spark, base).bookings)

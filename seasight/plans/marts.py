@@ -177,3 +177,43 @@ def mart_own_vs_market_price(market: DataFrame, profitpar: DataFrame) -> DataFra
         "market_avg_price_vnd",
         F.when(m.isNotNull() & (m > 0) & F.col("own_adr").isNotNull(), index).alias("price_index"),
     )
+
+
+PRICE_SERIES_KEYS = ("checkin_date_key", "competitor_hotel_name", "source_platform", "room_type_raw", "search_los")
+
+
+def competitor_price_changes(snapshots: DataFrame, keys=PRICE_SERIES_KEYS) -> DataFrame:
+    """Each competitor price move: an observation whose price differs from the previous one of the same search.
+
+    A search series is one check-in date, hotel name, platform, raw room text
+    and stay length, ordered by observation time (ties by id).  Equal copies
+    of a snapshot count once.  Only observations with a price on both sides
+    are compared, so sold-out spells do not produce moves.
+    """
+    conformed = conform_snapshots(snapshots, with_failures=False).dropDuplicates(["snapshot_id"])
+    w = Window.partitionBy(*keys).orderBy("snapshot_datetime", "snapshot_id")
+    priced = conformed.where(F.col("discounted_price_vnd").isNotNull())
+    series = priced.select(
+        *keys,
+        "checkin_date",
+        "hotel_id",
+        "snapshot_id",
+        F.col("snapshot_datetime").alias("observed_at"),
+        F.lag("snapshot_datetime").over(w).alias("previous_observed_at"),
+        F.lag("discounted_price_vnd").over(w).alias("previous_price_vnd"),
+        F.col("discounted_price_vnd").alias("price_vnd"),
+    )
+    moved = series.where(F.col("previous_price_vnd").isNotNull() & (F.col("price_vnd") != F.col("previous_price_vnd")))
+    change = (F.col("price_vnd") - F.col("previous_price_vnd")).cast("decimal(16,2)")
+    return moved.select(
+        "checkin_date",
+        *[k for k in keys if k != "checkin_date_key"],
+        "hotel_id",
+        "snapshot_id",
+        "observed_at",
+        "previous_observed_at",
+        "previous_price_vnd",
+        "price_vnd",
+        change.alias("change_vnd"),
+        ratio(change, F.col("previous_price_vnd"), 2, 100).alias("change_pct"),
+    )

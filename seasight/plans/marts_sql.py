@@ -129,3 +129,23 @@ SELECT date, own_adr, market_avg_price_vnd,
             THEN (sign(adr_c) * ((2 * abs(adr_c) * 100 + mk) // (2 * mk)) / 100.0)::DOUBLE END AS price_index
 FROM j
 """
+
+COMPETITOR_PRICE_CHANGES_SQL = """
+-- Price moves between consecutive priced observations of one search series.
+WITH t AS (
+  SELECT DISTINCT ON (snapshot_id) snapshot_id, snapshot_datetime, checkin_date, checkin_date_key, search_los, source_platform,
+         hotel_id, competitor_hotel_name, room_type_raw,
+         CASE WHEN isnan(discounted_price_vnd) THEN NULL ELSE TRY_CAST(discounted_price_vnd AS DECIMAL(15,2)) END AS p
+  FROM price_snapshots),
+s AS (
+  SELECT *, lag(snapshot_datetime) OVER w AS prev_t, lag(p) OVER w AS prev_p
+  FROM t WHERE p IS NOT NULL
+  WINDOW w AS (PARTITION BY checkin_date_key, competitor_hotel_name, source_platform, room_type_raw, search_los
+               ORDER BY snapshot_datetime, snapshot_id))
+SELECT checkin_date, competitor_hotel_name, source_platform, room_type_raw, search_los, hotel_id, snapshot_id,
+       snapshot_datetime AS observed_at, prev_t AS previous_observed_at, prev_p AS previous_price_vnd, p AS price_vnd,
+       (p - prev_p)::DECIMAL(16,2) AS change_vnd,
+       (CASE WHEN prev_p > 0 THEN sign((p - prev_p) * 100) * ((2 * abs(((p - prev_p) * 100)::HUGEINT) * 10000 + (prev_p * 100)::HUGEINT)
+                                   // (2 * (prev_p * 100)::HUGEINT)) / 100.0 ELSE 0 END)::DOUBLE AS change_pct
+FROM s WHERE prev_p IS NOT NULL AND p <> prev_p
+"""

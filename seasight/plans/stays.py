@@ -461,3 +461,35 @@ def qa_checks(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Days booked ahead of the stay night, as (label, first day, last day); the last is open-ended.
+PACE_BUCKETS: tuple[tuple[str, int, int | None], ...] = (
+    ("0-7", 0, 7),
+    ("8-30", 8, 30),
+    ("31-90", 31, 90),
+    ("91+", 91, None),
+)
+
+
+def booking_pace(bookings: DataFrame, buckets=PACE_BUCKETS) -> DataFrame:
+    """Stayed room nights and gross per stay month by how many days ahead of the night they were booked.
+
+    Nights booked after the night itself (negative lead) form the bucket
+    ``late``; a booking without a booking date forms ``unknown``.
+    """
+    per_night = bookings.where(F.coalesce(is_stayed(), F.lit(False))).select(
+        "booking_date",
+        "gross_room_revenue",
+        F.datediff("checkout_date", "checkin_date").alias("_n"),
+        F.explode(F.sequence(F.col("checkin_date"), F.date_sub("checkout_date", 1))).alias("stay_date"),
+    )
+    ahead = F.datediff("stay_date", "booking_date")
+    label = F.when(F.col("booking_date").isNull(), F.lit("unknown")).when(ahead < 0, F.lit("late"))
+    for name, lo, hi in buckets:
+        cond = ahead >= lo if hi is None else ahead.between(lo, hi)
+        label = label.when(cond, F.lit(name))
+    g = F.sum(money("gross_room_revenue") / F.col("_n").cast("decimal(10,0)"))
+    return per_night.groupBy(F.date_format("stay_date", "yyyy-MM").alias("stay_month"), label.alias("booked_ahead")).agg(
+        F.count(F.lit(1)).alias("room_nights"), _r2(g).alias("gross_room_revenue")
+    )

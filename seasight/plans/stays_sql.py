@@ -214,3 +214,22 @@ UNION ALL
 SELECT 'profitpar_vs_target', 'INFO', NULL, (avg_profitpar - 765000)::DOUBLE,
        'ProfitPAR over the whole span less the target' FROM m WHERE month_number = 'TOTAL'
 """
+
+BOOKING_PACE_SQL = f"""
+WITH n AS (
+  SELECT unnest(generate_series(checkin_date, checkout_date - INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS stay_date, booking_date,
+         datediff('day', checkin_date, checkout_date) AS n, gross_room_revenue::DECIMAL(15,2) AS g
+  FROM bookings WHERE {STAYED}),
+t AS (
+  SELECT strftime(stay_date, '%Y-%m') AS stay_month,
+         CASE WHEN booking_date IS NULL THEN 'unknown'
+              WHEN datediff('day', booking_date, stay_date) < 0 THEN 'late'
+              WHEN datediff('day', booking_date, stay_date) <= 7 THEN '0-7'
+              WHEN datediff('day', booking_date, stay_date) <= 30 THEN '8-30'
+              WHEN datediff('day', booking_date, stay_date) <= 90 THEN '31-90'
+              ELSE '91+' END AS booked_ahead,
+         sign(g * 100) * ((2 * abs((g * 100)::HUGEINT) * 100000000000 + n) // (2 * n)) AS g11
+  FROM n)
+SELECT stay_month, booked_ahead, COUNT(*)::BIGINT AS room_nights, {_cents2("SUM(g11)")} AS gross_room_revenue
+FROM t GROUP BY ALL
+"""

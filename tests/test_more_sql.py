@@ -28,3 +28,12 @@ def test_on_odd_rows(spark, data_dir, name, sql):
 def test_qa_checks(spark, sf_small, data_dir):
     assert_same(jobs.qa_checks(spark, sf_small), sf_small, stays_sql.QA_CHECKS_SQL)
     assert_same(jobs.qa_checks(spark, f"{data_dir}/odd"), f"{data_dir}/odd", stays_sql.QA_CHECKS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_reports(spark, data_dir, folder):
+    from seasight.plans import marts_sql
+
+    base = f"{data_dir}/{folder}"
+    assert_same(jobs.competitor_price_changes(spark, base), base, marts_sql.COMPETITOR_PRICE_CHANGES_SQL)
+    assert_same(jobs.booking_pace(spark, base), base, stays_sql.BOOKING_PACE_SQL)
