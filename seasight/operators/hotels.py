@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from seasight.functions import norm_name, strip_query, trim_ws
+from seasight.functions.ids import consecutive_ids
 from seasight.session import shared_dir
 
 # Substring aliases tried in order before the dimension lookup: (substrings, hotel id).
@@ -93,8 +94,8 @@ def register_hotels(
 
     Unresolved sightings are grouped by normalised name with a partial
     aggregation (min of (time, tiebreak, name)), so only one row per new name
-    reaches the numbering window.  That window is global, but it sees only
-    distinct new hotel names, which the market bounds, not the data volume.
+    remains; those rows are numbered in first-sighting order by a distributed
+    sort (see ``consecutive_ids``), never in a single task.
     """
     resolved = resolve_names(sightings.select(name_col, time_col, order_col), hotels, name_col, aliases)
     unresolved = resolved.where(F.col("hotel_id").isNull() & F.col(name_col).isNotNull())
@@ -104,8 +105,8 @@ def register_hotels(
     alias_max = max(hid for _, hid in aliases) if aliases else 0
     top = hotels.agg(F.max("hotel_id").alias("_top")).collect()[0]["_top"]
     start = max(alias_max, OWN_HOTEL_ID, top if top is not None else 0)
-    w = Window.orderBy(F.col("_first").getField(time_col), F.col("_first").getField(order_col), F.col("_n"))
-    numbered = firsts.withColumn("hotel_id", (F.lit(start) + F.row_number().over(w)).cast("int"))
+    order = [F.col("_first").getField(time_col), F.col("_first").getField(order_col), F.col("_n")]
+    numbered = consecutive_ids(firsts, order, "hotel_id", start + 1).withColumn("hotel_id", F.col("hotel_id").cast("int"))
     cols = {"hotel_id": F.col("hotel_id"), "hotel_name": trim_ws(F.col("_first").getField(name_col))}
     for k, v in NEW_HOTEL_DEFAULTS.items():
         cols[k] = F.lit(v)
