@@ -118,7 +118,7 @@ class ParentView:
         return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def _checks(spec: TableSpec, df: DataFrame, parents: ParentView, strict: bool) -> list[KeyCheck]:
+def _key_checks(spec: TableSpec, df: DataFrame, parents: ParentView, strict: bool) -> list[KeyCheck]:
     checks = []
     for fk in spec.foreign_keys:
         if fk.column not in df.columns:
@@ -216,7 +216,7 @@ def load_table(
     cols = batch.columns
     money_cols = money_columns(batch)
     rules = row_rules(cols, max_rooms)
-    checks = _checks(spec, batch, parents, strict)
+    checks = _key_checks(spec, batch, parents, strict)
     stored = warehouse.read(spec.name)
     tagged = tag_batch(batch, spec, stored, checks, max_rooms)
     metrics = [

@@ -274,10 +274,6 @@ def daily_kpis_vs_target(
     return out.withColumn("gap_to_target_profitpar", (F.lit(float(target)) - F.col("profitpar")).cast("double"))
 
 
-def _month_or_total(month: Column) -> Column:
-    return F.when(F.grouping(month) == 1, F.lit("TOTAL")).otherwise(month)
-
-
 def monthly_kpis(daily: DataFrame) -> DataFrame:
     """Daily KPIs rolled up by month plus a TOTAL row, ratios taken of the sums."""
     d = daily.withColumn("month", F.date_format("stay_date", "yyyy-MM"))
