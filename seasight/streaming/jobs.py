@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seasight.functions import money
 from seasight.operators.conform import conform_snapshots
 from seasight.operators.quality import finding_checks, finding_counts, findings_from_counts, not_blank, with_table_status
-from seasight.plans.load import Warehouse, load_table
+from seasight.plans.load import RESULT_SCHEMA, Warehouse, load_table
 from seasight.plans.marts import LATEST_KEYS
 from seasight.tables import SCHEMAS, SNAPSHOT_COLUMNS, SPECS
 
@@ -38,14 +38,19 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return q
 
 
-def stream_ingest(stream: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, available_now: bool = True, reports: list | None = None) -> StreamingQuery:
-    """Load each micro-batch into ``warehouse`` with the table load's steps (rules, keys, append)."""
+def stream_ingest(stream: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Load each micro-batch into ``warehouse`` with the table load's steps (rules, keys, append).
+
+    Each batch's counts are appended to ``<table>_stream_batches``.  A batch
+    replayed after a failure inserts nothing twice: its keys are then stored
+    and count as skipped.
+    """
     spec = SPECS[table]
 
     def batch(df: DataFrame, batch_id: int) -> None:
         result = load_table(df, spec, warehouse)
-        if reports is not None:
-            reports.append((batch_id, result))
+        audit = df.sparkSession.createDataFrame([(batch_id, *result.row())], f"batch_id bigint, {RESULT_SCHEMA}")
+        warehouse.append(f"{table}_stream_batches", audit.withColumn("loaded_at", F.current_timestamp()), rows=1)
 
     return _run(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), available_now)
 
