@@ -25,5 +25,6 @@ def key_to_date(k) -> Column:
 
 
 def utc_date(ts) -> Column:
-    """The calendar day of a timestamp; sessions run in UTC."""
-    return F.to_date(_col(ts))
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))

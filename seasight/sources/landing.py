@@ -117,6 +117,7 @@ def write_snapshots_csv(snapshots: DataFrame, folder: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("timestampFormat", SNAPSHOT_TIME_FORMAT)
+        .option("timeZone", "UTC")
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -129,6 +130,7 @@ def read_snapshots_csv(spark: SparkSession, folder: str) -> DataFrame:
     return (
         _csv_reader(spark, True)
         .option("timestampFormat", SNAPSHOT_TIME_FORMAT)
+        .option("timeZone", "UTC")
         .schema(SCHEMAS["price_snapshots"])
         .option("enforceSchema", False)
         .csv(folder)

@@ -27,7 +27,7 @@ def landing_stream(spark: SparkSession, folder: str, table: str, fmt: str = "par
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True).option("timeZone", "UTC")
     return reader.format(fmt).load(folder)
 
 
