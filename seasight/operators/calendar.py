@@ -25,6 +25,13 @@ HOLIDAY_SPANS: tuple[tuple[str, str, str], ...] = (
 
 PEAK_MONTHS = (6, 7, 8)
 
+# English names, independent of the JVM locale: ISO weekdays from Monday, months from January.
+DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+
 # The stay span the marts report on.
 DEFAULT_FIRST = dt.date(2025, 6, 1)
 DEFAULT_LAST = dt.date(2026, 8, 31)
@@ -50,11 +57,11 @@ def calendar_columns(d: Column, recurring=RECURRING_HOLIDAYS, spans=HOLIDAY_SPAN
         date_key(d).alias("date_key"),
         d.alias("full_date"),
         iso_dow.cast("int").alias("day_of_week"),
-        F.date_format(d, "EEEE").alias("day_name"),
+        F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), iso_dow.cast("int")).alias("day_name"),
         F.dayofmonth(d).alias("day_of_month"),
         F.weekofyear(d).alias("week_number"),
         F.month(d).alias("month_number"),
-        F.date_format(d, "MMMM").alias("month_name"),
+        F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(d)).alias("month_name"),
         F.quarter(d).alias("quarter"),
         F.year(d).alias("year"),
         F.when(peak, F.lit("Peak Summer")).otherwise(F.lit("Non-peak")).alias("season_name"),
