@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from seasight.operators import offers
 from seasight.plans import snapshots as snap
 
@@ -79,3 +81,18 @@ def test_snapshot_ids_stable_and_distinct(spark):
     b = snap.build_snapshots(typed.repartition(3), hotels).select("snapshot_id").collect()
     assert sorted(a) == sorted(b)
     assert len({r.snapshot_id for r in a}) == len(a) == 6
+
+
+def test_extraction_on_odd_pages(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/odd/result_pages.parquet")
+    cards = offers.extract_offer_cards(pages)
+    nearby = offers.extract_offers_nearby(pages)
+    for df in (cards, nearby):
+        rows = df.groupBy("page_id").agg(
+            F.min("position").alias("lo"),
+            F.max("position").alias("hi"),
+            F.count(F.lit(1)).alias("n"),
+        ).collect()
+        assert all(r.lo == 1 and r.hi == r.n for r in rows)
+    typed = snap.typed_offers(pages)
+    assert typed.count() == cards.count() + nearby.count()
