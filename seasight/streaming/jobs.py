@@ -18,6 +18,7 @@ from seasight.operators.conform import conform_snapshots
 from seasight.operators.quality import finding_checks, finding_counts, findings_from_counts, not_blank, with_table_status
 from seasight.plans.load import RESULT_SCHEMA, Warehouse, load_table
 from seasight.plans.marts import LATEST_KEYS
+from seasight.session import shared_dir
 from seasight.tables import SCHEMAS, SNAPSHOT_COLUMNS, SPECS
 
 
@@ -62,12 +63,23 @@ def _overwrite(path: str):
     return batch
 
 
+LATEST_COLUMNS = (*SNAPSHOT_COLUMNS, "star_rating")
+PART = "checkin_month"
+
+
+def _month():
+    return F.date_format("checkin_date", "yyyy-MM")
+
+
 def stream_latest_snapshots(stream: DataFrame, hotels: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the newest conformed snapshot per (check-in date, hotel name, platform, raw room).
 
-    The state holds one struct per key, the maximum of (time, id, row), so a
-    late row older than the kept one never wins and any batching gives the
-    same result.  The hotel's star rating is attached when the result is written.
+    The streaming state holds one struct per key, the maximum of (time, id,
+    row), so a late row older than the kept one never wins and any batching
+    gives the same result.  Each micro-batch emits only the keys it changed
+    (update mode); the stored result is partitioned by check-in month and only
+    the months a batch touched are rewritten, so the work per batch follows the
+    batch, not the size of the result.
     """
     conformed = conform_snapshots(stream, with_failures=False)
     rest = [c for c in SNAPSHOT_COLUMNS if c not in ("snapshot_datetime", "snapshot_id")]
@@ -77,15 +89,44 @@ def stream_latest_snapshots(stream: DataFrame, hotels: DataFrame, result_path: s
     stars = hotels.select("hotel_id", "star_rating")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*[F.col("best").getField(c).alias(c) for c in SNAPSHOT_COLUMNS])
-        rows.join(stars, "hotel_id", "left").select(*SNAPSHOT_COLUMNS, "star_rating").write.mode("overwrite").parquet(
-            result_path
+        spark = df.sparkSession
+        changed = df.select(*[F.col("best").getField(c).alias(c) for c in SNAPSHOT_COLUMNS])
+        changed = changed.join(stars, "hotel_id", "left").select(*LATEST_COLUMNS, _month().alias(PART))
+        if changed.isEmpty():
+            return
+        merged = changed
+        if _has_files(spark, result_path):
+            touched = changed.select(PART).distinct()
+            old = spark.read.parquet(result_path).join(touched, PART, "left_semi")
+            cond = [old[k].eqNullSafe(changed[k]) for k in LATEST_KEYS]
+            kept = old.join(changed.select(*LATEST_KEYS), cond, "left_anti").select(*LATEST_COLUMNS, PART)
+            # Cut the lineage to the stored files before their partitions are replaced.
+            shared_dir(spark)
+            merged = kept.unionByName(changed).checkpoint(eager=True)
+        (
+            merged.hint("rebalance", PART)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PART)
+            .parquet(result_path)
         )
 
-    writer = best.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = best.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def read_latest_snapshots(spark: SparkSession, result_path: str) -> DataFrame:
+    """The stored newest snapshots, columns in their usual order."""
+    return spark.read.parquet(result_path).select(*LATEST_COLUMNS)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+
 def stream_daily_totals(stream: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running revenue totals per date key; late postings update their date's row."""
     totals = stream.groupBy(F.col("date_key").cast("int").alias("date_key")).agg(

@@ -44,3 +44,17 @@ def test_ingest_stream_replay_inserts_nothing(spark, sf_small):
     streams.stream_ingest(streams.landing_stream(spark, inbox, "price_snapshots"), wh, "price_snapshots", ck + "2")
     assert wh.read("price_snapshots").count() == stored
     assert wh.read("price_snapshots").select("snapshot_id").distinct().count() == snaps.select("snapshot_id").distinct().count()
+
+
+def test_latest_snapshots_stream_merges_touched_dates(spark, sf_small):
+    snaps = spark.read.parquet(f"{sf_small}/price_snapshots.parquet")
+    hotels = spark.read.parquet(f"{sf_small}/dim_hotel.parquet")
+    parts = _stage(spark, snaps, 6)
+    inbox, out, ck = tempfile.mkdtemp(), tempfile.mkdtemp() + "/out", tempfile.mkdtemp() + "/ck"
+    _arrive(parts[:3], inbox)
+    streams.stream_latest_snapshots(streams.landing_stream(spark, inbox, "price_snapshots", files_per_batch=1), hotels, out, ck)
+    _arrive(parts[3:], inbox)
+    streams.stream_latest_snapshots(streams.landing_stream(spark, inbox, "price_snapshots", files_per_batch=2), hotels, out, ck)
+    got = streams.read_latest_snapshots(spark, out)
+    want = marts.latest_snapshots(snaps, hotels)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
