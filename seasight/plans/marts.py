@@ -110,8 +110,8 @@ def mart_profitpar_daily(
 def mart_cost_analysis_daily(cost: DataFrame, categories: DataFrame, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
     """Cost facts labelled with stay date, category, department and fixed-cost flag; not aggregated."""
     days = _calendar(cost.sparkSession, first, last)
-    # The category code list is a small fixed dimension.
-    cats = F.broadcast(categories.select("cost_category_id", "cost_name", "department", "is_fixed_cost"))
+    # Spark broadcasts the category list on its size estimate and falls back to a sort-merge join.
+    cats = categories.select("cost_category_id", "cost_name", "department", "is_fixed_cost")
     return (
         cost.join(days, "date_key")
         .join(cats, "cost_category_id")
