@@ -52,9 +52,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder path under the shared folder."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df):
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
