@@ -36,3 +36,30 @@ def consecutive_ids(df: DataFrame, order: list, name: str = "row_id", start: int
         .withColumn(name, (F.lit(start) + F.coalesce("_before", F.lit(0)) + local).cast("bigint"))
         .drop("_part", "_mono", "_before")
     )
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list, carry: list[str], prefix: str = "previous_") -> DataFrame:
+    """Attach, to each row, columns ``carry`` of the row before it within its ``keys`` group.
+
+    This is ``lag`` over ``Window.partitionBy(keys).orderBy(order)`` without
+    placing a group in one task: rows are numbered in global (keys, order)
+    order by a distributed sort, which splits even a very large group across
+    partitions by ``order``, and each row is joined to row number - 1 on that
+    unique number.  The previous row counts only when it has the same keys.
+    ``order`` must make the order total.
+    """
+    numbered = consecutive_ids(df, [F.col(k) for k in keys] + list(order), "_seq")
+    before = numbered.select(
+        (F.col("_seq") + 1).alias("_seq"),
+        *[F.col(k).alias(f"_pk_{k}") for k in keys],
+        *[F.col(c).alias(f"{prefix}{c}") for c in carry],
+    )
+    joined = numbered.join(before, "_seq", "left")
+    same = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
+        same = cond if same is None else (same & cond)
+    return joined.select(
+        *df.columns,
+        *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in carry],
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasight.functions import money, ratio
+from seasight.functions.ids import with_previous
 from seasight.operators.calendar import DEFAULT_FIRST, DEFAULT_LAST, calendar_between
 from seasight.operators.conform import conform_snapshots
 
@@ -187,22 +188,24 @@ def competitor_price_changes(snapshots: DataFrame, keys=PRICE_SERIES_KEYS) -> Da
 
     A search series is one check-in date, hotel name, platform, raw room text
     and stay length, ordered by observation time (ties by id).  Equal copies
-    of a snapshot count once.  Only observations with a price on both sides
-    are compared, so sold-out spells do not produce moves.
+    of a snapshot count once.  Only priced observations take part, so a
+    sold-out spell is skipped and the next price is compared with the last
+    one before it.
     """
     conformed = conform_snapshots(snapshots, with_failures=False).dropDuplicates(["snapshot_id"])
-    w = Window.partitionBy(*keys).orderBy("snapshot_datetime", "snapshot_id")
-    priced = conformed.where(F.col("discounted_price_vnd").isNotNull())
-    series = priced.select(
+    priced = conformed.where(F.col("discounted_price_vnd").isNotNull()).select(
         *keys,
         "checkin_date",
         "hotel_id",
         "snapshot_id",
         F.col("snapshot_datetime").alias("observed_at"),
-        F.lag("snapshot_datetime").over(w).alias("previous_observed_at"),
-        F.lag("discounted_price_vnd").over(w).alias("previous_price_vnd"),
         F.col("discounted_price_vnd").alias("price_vnd"),
     )
+    # The previous observation comes from a distributed numbering, not a
+    # window, so one heavily observed search never lands in a single task.
+    series = with_previous(
+        priced, list(keys), [F.col("observed_at"), F.col("snapshot_id")], ["observed_at", "price_vnd"]
+    )
     moved = series.where(F.col("previous_price_vnd").isNotNull() & (F.col("price_vnd") != F.col("previous_price_vnd")))
     change = (F.col("price_vnd") - F.col("previous_price_vnd")).cast("decimal(16,2)")
     return moved.select(
