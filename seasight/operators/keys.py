@@ -79,6 +79,19 @@ def fk_enforce(df: DataFrame, checks: list[KeyCheck]) -> DataFrame:
     return drop_markers(marked.where(~reduce(lambda a, b: a | b, orphan)), checks)
 
 
+def stored_hits(incoming: DataFrame, stored: DataFrame, key: tuple[str, ...], prefix: str = "_s_") -> DataFrame:
+    """The distinct stored keys that also occur in ``incoming`` (nulls matching nulls), columns ``prefix + key``.
+
+    Stored keys are first narrowed to the batch's keys by a semi-join, so the
+    deduplication that follows only sees keys of this batch; the cost of a
+    load follows the batch, not the size of the stored table.
+    """
+    batch_keys = incoming.select(*[F.col(k).alias(f"_b_{k}") for k in key]).distinct()
+    sk = stored.select(*[F.col(k).alias(f"{prefix}{k}") for k in key])
+    cond = reduce(lambda a, b: a & b, [sk[f"{prefix}{k}"].eqNullSafe(batch_keys[f"_b_{k}"]) for k in key])
+    return sk.join(batch_keys, cond, "left_semi").distinct()
+
+
 def new_rows(incoming: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Incoming rows whose key is not stored yet; nulls in a key match nulls.
 
@@ -86,9 +99,9 @@ def new_rows(incoming: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> Da
     """
     if not key:
         return incoming
-    stored_keys = stored.select(*[F.col(k).alias(f"_s_{k}") for k in key]).distinct()
-    cond = reduce(lambda a, b: a & b, [incoming[k].eqNullSafe(stored_keys[f"_s_{k}"]) for k in key])
-    return incoming.join(stored_keys, cond, "left_anti")
+    hits = stored_hits(incoming, stored, key)
+    cond = reduce(lambda a, b: a & b, [incoming[k].eqNullSafe(hits[f"_s_{k}"]) for k in key])
+    return incoming.join(hits, cond, "left_anti")
 
 
 def smallest_per_group(df: DataFrame, group: str, order: str, n: int) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from seasight.functions import date_key
 from seasight.operators.calendar import DEFAULT_FIRST, DEFAULT_LAST
 from seasight.operators.conform import conform_snapshots, normalize_flags
-from seasight.operators.keys import KeyCheck, drop_markers, mark_orphans, new_rows
+from seasight.operators.keys import KeyCheck, drop_markers, mark_orphans, stored_hits
 from seasight.operators.quality import (
     MAX_SELLABLE_ROOMS,
     clamp_negative_money,
@@ -168,9 +168,9 @@ def tag_batch(
     tagged = tagged.withColumn("_violations", F.concat("_rule_tags", "_fk_tags"))
     is_stored = F.lit(False)
     if stored is not None and spec.primary_key:
-        # One left join against the distinct stored keys; nulls in a key match nulls.
+        # One left join against the stored keys this batch holds; nulls in a key match nulls.
         key = spec.primary_key
-        sk = stored.select(*[F.col(k).alias(f"_s_{k}") for k in key]).distinct().withColumn("_stored", F.lit(True))
+        sk = stored_hits(tagged, stored, key).withColumn("_stored", F.lit(True))
         cond = reduce(lambda a, b: a & b, [tagged[k].eqNullSafe(sk[f"_s_{k}"]) for k in key])
         tagged = tagged.join(sk, cond, "left").drop(*[f"_s_{k}" for k in key])
         is_stored = F.coalesce(F.col("_stored"), F.lit(False))
