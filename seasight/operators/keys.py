@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class KeyCheck:
-    """``column`` of the child must appear in ``parent_keys`` (a one-column DataFrame)."""
+    """``column`` of the child must appear in ``parent_keys`` (a one-column DataFrame).
+
+    ``narrow`` marks a parent that grows with the data: its keys are first
+    narrowed to the child's values before they are deduplicated.
+    """
 
     column: str
     parent_keys: DataFrame
+    narrow: bool = False
 
 
 def _marker(i: int) -> str:
@@ -35,8 +40,11 @@ def mark_orphans(df: DataFrame, checks: list[KeyCheck]) -> tuple[DataFrame, list
     out = df
     preds = []
     for i, chk in enumerate(checks):
-        keys = chk.parent_keys.select(F.col(chk.parent_keys.columns[0]).alias(f"_pk{i}")).distinct()
-        keys = keys.withColumn(_marker(i), F.lit(True))
+        keys = chk.parent_keys.select(F.col(chk.parent_keys.columns[0]).alias(f"_pk{i}"))
+        if chk.narrow:
+            values = df.select(F.col(chk.column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+            keys = keys.join(values, keys[f"_pk{i}"] == values["_v"], "left_semi")
+        keys = keys.distinct().withColumn(_marker(i), F.lit(True))
         out = out.join(keys, out[chk.column] == keys[f"_pk{i}"], "left").drop(f"_pk{i}")
         preds.append(F.col(chk.column).isNotNull() & F.col(_marker(i)).isNull())
     return out, preds

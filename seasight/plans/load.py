@@ -128,7 +128,9 @@ def _key_checks(spec: TableSpec, df: DataFrame, parents: ParentView, strict: boo
             if strict:
                 raise ValueError(f"parent {fk.parent} of {spec.name}.{fk.column} is empty or missing")
             continue
-        checks.append(KeyCheck(fk.column, keys))
+        # Dimensions and the calendar are small; other parents grow with the data.
+        grows = fk.parent != CALENDAR and not fk.parent.startswith("dim_")
+        checks.append(KeyCheck(fk.column, keys, narrow=grows))
     return checks
 
 
