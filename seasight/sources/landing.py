@@ -30,7 +30,7 @@ def _csv_reader(spark: SparkSession, multiline: bool):
     )
 
 
-def csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def csv_text(spark: SparkSession, path, multiline: bool = False) -> DataFrame:
     """All columns as text by header name; empty fields are null, other text is kept exactly."""
     df = _csv_reader(spark, multiline).csv(path)
     return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns])
@@ -54,8 +54,8 @@ def csv_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return text.select(*[(F.col(c).cast("int") if probe[c] == 0 else F.col(c)).alias(c) for c in text.columns])
 
 
-def read_landing_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """A registered table's landing CSV, cast by column name to the registered types."""
+def read_landing_csv(spark: SparkSession, path, table: str, multiline: bool = True) -> DataFrame:
+    """A registered table's landing CSV file(s) (a path or a list of paths), cast by column name to the registered types."""
     text = csv_text(spark, path, multiline)
     schema = SCHEMAS[table]
     cols = []

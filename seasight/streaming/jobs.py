@@ -148,3 +148,41 @@ def stream_quality_report(stream: DataFrame, table_name: str, result_path: str,
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, warehouse: Warehouse, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Load every CSV file that arrives in a mixed landing folder into the table its file stem names.
+
+    The stream lists new files (paths only; contents are read by the batch
+    reader); each micro-batch groups its files by registered table, loads the
+    tables parent-first with the table load's steps, and records one row per
+    file in ``landing_files``.  Files with unregistered names are ignored.
+    Progress is kept in ``checkpoint``, so a file is loaded once across restarts.
+    """
+    from seasight.sources.landing import read_landing_csv, table_of_file
+
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", "*.csv")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    arrivals = reader.load(folder).select("path")
+    order = [s.name for s in SPECS.values()]
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        # File names only: bounded by the files in one micro-batch.
+        paths = sorted(r.path for r in df.collect())
+        by_table: dict[str, list[str]] = {}
+        for p in paths:
+            table = table_of_file(p)
+            if table is not None:
+                by_table.setdefault(table, []).append(p)
+        rows = []
+        for table in sorted(by_table, key=order.index):
+            files = by_table[table]
+            result = load_table(read_landing_csv(df.sparkSession, files, table), SPECS[table], warehouse)
+            rows.extend((batch_id, p, *result.row()) for p in files)
+        if rows:
+            log = df.sparkSession.createDataFrame(rows, f"batch_id bigint, path string, {RESULT_SCHEMA}")
+            warehouse.append("landing_files", log.withColumn("loaded_at", F.current_timestamp()), rows=len(rows))
+
+    return _run(arrivals.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), available_now)

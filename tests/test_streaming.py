@@ -58,3 +58,29 @@ def test_latest_snapshots_stream_merges_touched_dates(spark, sf_small):
     got = streams.read_latest_snapshots(spark, out)
     want = marts.latest_snapshots(snaps, hotels)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landing_folder_stream_routes_files_by_stem(spark, sf_small):
+    from seasight.plans import load as load_plan
+
+    inbox, ck = tempfile.mkdtemp(), tempfile.mkdtemp() + "/ck"
+    staging = tempfile.mkdtemp()
+    for name in ("dim_room_type", "dim_channel", "dim_promotion", "room_revenue_daily"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").coalesce(1).write.mode("overwrite").option("header", True).option(
+            "ignoreLeadingWhiteSpace", False
+        ).option("ignoreTrailingWhiteSpace", False).csv(f"{staging}/{name}")
+        part = [p for p in os.listdir(f"{staging}/{name}") if p.endswith(".csv")][0]
+        os.link(f"{staging}/{name}/{part}", os.path.join(inbox, f"{name}.csv"))
+    with open(os.path.join(inbox, "notes.csv"), "w") as f:
+        f.write("note\nnot a table\n")
+    wh = load_plan.new_warehouse(spark, "landing_test")
+    streams.stream_landing_folder(spark, inbox, wh, ck)
+    revenue = spark.read.parquet(f"{sf_small}/room_revenue_daily.parquet")
+    stored = wh.read("room_revenue_daily").count()
+    assert 0 < stored <= revenue.count()
+    assert wh.read("dim_channel").count() == spark.read.parquet(f"{sf_small}/dim_channel.parquet").count()
+    logged = {r.path.rsplit("/", 1)[-1] for r in wh.read("landing_files").collect()}
+    assert "notes.csv" not in logged and "room_revenue_daily.csv" in logged
+    # A restart with the same checkpoint loads nothing again.
+    streams.stream_landing_folder(spark, inbox, wh, ck)
+    assert wh.read("room_revenue_daily").count() == stored
