@@ -41,38 +41,46 @@ def calendar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per date key: rooms sold, net and gross revenue, cost and sellable rooms, each table summed on its own."""
     t = _t(spark, base)
     return marts.daily_totals(t.room_revenue_daily, t.room_cost_daily, t.room_inventory_daily)
 
 
 def mart_profitpar_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily net profit, margin, ProfitPAR, RevPAR and ADR per calendar date that has facts."""
     t = _t(spark, base)
     return marts.mart_profitpar_daily(t.room_revenue_daily, t.room_cost_daily, t.room_inventory_daily)
 
 
 def mart_cost_analysis_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Cost facts labelled with stay date, category, department and fixed-cost flag."""
     t = _t(spark, base)
     return marts.mart_cost_analysis_daily(t.room_cost_daily, t.dim_cost_category)
 
 
 def latest_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Newest competitor snapshot per check-in date, hotel name, platform and raw room, with star rating."""
     t = _t(spark, base)
     return marts.latest_snapshots(t.price_snapshots, t.dim_hotel)
 
 
 def mart_competitor_pricing_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Price statistics per check-in date, platform, hotel and room class over the newest snapshots."""
     return marts.mart_competitor_pricing_summary(latest_snapshots(spark, base))
 
 
 def market_average_price(spark: SparkSession, base: str) -> DataFrame:
+    """Per check-in date, the unweighted mean of the groups' rounded average prices."""
     return marts.market_average_price(mart_competitor_pricing_summary(spark, base))
 
 
 def market_average_price_excl_own(spark: SparkSession, base: str, own_hotel_id: int = marts.OWN_HOTEL_ID) -> DataFrame:
+    """The market average price per check-in date without the own hotel's groups."""
     return marts.market_average_price(mart_competitor_pricing_summary(spark, base), exclude_hotel_id=own_hotel_id)
 
 
 def mart_own_vs_market_price(spark: SparkSession, base: str) -> DataFrame:
+    """Own ADR as a percentage of the market price, per market date."""
     return marts.mart_own_vs_market_price(market_average_price(spark, base), mart_profitpar_daily(spark, base))
 
 
@@ -80,14 +88,17 @@ def mart_own_vs_market_price(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshots with their warehouse types and the columns whose values failed to convert."""
     return conform.conform_snapshots(_t(spark, base).price_snapshots)
 
 
 def normalize_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot ids with the sold-out flag as a boolean."""
     return conform.normalize_flags(_t(spark, base).price_snapshots).select("snapshot_id", "is_sold_out")
 
 
 def batch_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """One snapshot row per id, chosen by an explicit order."""
     return snapshots_ops.batch_dedup(_t(spark, base).price_snapshots)
 
 
@@ -101,29 +112,35 @@ def store_snapshots_partitioned(spark: SparkSession, base: str, path: str | None
 
 
 def booking_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Nights, lead time and contribution per booking row."""
     return stays.booking_measures(_t(spark, base).bookings)
 
 
 def room_nights(spark: SparkSession, base: str) -> DataFrame:
+    """Stayed bookings expanded to nights and totalled per stay date and booking keys."""
     return stays.room_nights(_t(spark, base).bookings)
 
 
 def distribution_cost_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Rooms, gross, commission and promotion cost per stay date and channel."""
     t = _t(spark, base)
     return stays.distribution_cost_daily(t.bookings, t.dim_channel)
 
 
 def sellable_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Rooms per calendar date and room type less out-of-order rooms."""
     t = _t(spark, base)
     return stays.sellable_inventory(t.dim_room_type, t.room_inventory_daily)
 
 
 def overbooked_nights(spark: SparkSession, base: str) -> DataFrame:
+    """Stay dates and room types where stayed nights exceed the rooms."""
     t = _t(spark, base)
     return stays.overbooked_nights(t.bookings, t.dim_room_type)
 
 
 def daily_kpis_vs_target(spark: SparkSession, base: str) -> DataFrame:
+    """Daily occupancy, gross ADR and RevPAR, profit after distribution and ProfitPAR against the target."""
     t = _t(spark, base)
     return stays.daily_kpis_vs_target(
         t.room_inventory_daily, t.room_revenue_daily, t.room_cost_daily, t.dim_cost_category,
@@ -132,24 +149,29 @@ def daily_kpis_vs_target(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """The daily KPIs by month plus a total, as ratios of sums."""
     return stays.monthly_kpis(daily_kpis_vs_target(spark, base))
 
 
 def monthly_kpis_from_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly room nights, occupancy, ADR and RevPAR from stayed bookings against sellable rooms."""
     t = _t(spark, base)
     return stays.monthly_kpis_from_bookings(t.bookings, t.dim_room_type, t.room_inventory_daily)
 
 
 def channel_contribution_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Nights, money, contribution and night share per stay month and channel."""
     return stays.channel_contribution_monthly(distribution_cost_daily(spark, base), _t(spark, base).dim_channel)
 
 
 def review_score_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly review volume, mean on-scale score and reviews of known bookings."""
     t = _t(spark, base)
     return stays.review_score_by_month(t.guest_reviews, t.bookings)
 
 
 def qa_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Five pass/fail checks and three metrics over bookings, reviews and the monthly KPIs."""
     t = _t(spark, base)
     return stays.qa_checks(t.bookings, t.guest_reviews, overbooked_nights(spark, base), monthly_kpis(spark, base))
 
@@ -158,30 +180,37 @@ def qa_checks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Expected searches of the chosen months with the days each was observed."""
     return coverage.search_grid(spark, _t(spark, base).price_snapshots)
 
 
 def pending_searches(spark: SparkSession, base: str) -> DataFrame:
+    """Expected searches without a success on the as-of day."""
     return coverage.pending_searches(spark, _t(spark, base).price_snapshots)
 
 
 def collected_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Check-in dates per platform with a success on the as-of day."""
     return coverage.collected_dates(_t(spark, base).price_snapshots)
 
 
 def snapshot_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot counts by status with totals and an ok/warning verdict."""
     return coverage.snapshot_status_summary(_t(spark, base).price_snapshots)
 
 
 def collection_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per platform and check-in date: days with a success, first and last."""
     return coverage.collection_coverage(_t(spark, base).price_snapshots)
 
 
 def approx_distinct_hotels_by_checkin(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct hotels per check-in date and platform."""
     return coverage.approx_distinct_hotels_by_checkin(_t(spark, base).price_snapshots)
 
 
 def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile price per check-in date and platform."""
     return coverage.approx_price_quantiles(_t(spark, base).price_snapshots)
 
 
@@ -200,30 +229,37 @@ def _revenue_checks(spark: SparkSession, base: str) -> list[KeyCheck]:
 
 
 def drop_blank_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory rows with at least one value."""
     return conform.drop_blank_rows(_t(spark, base).room_inventory_daily)
 
 
 def clamp_negative_money(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue postings with negative money set to zero."""
     return quality.clamp_negative_money(_t(spark, base).room_revenue_daily)
 
 
 def rule_revenue_without_sales(spark: SparkSession, base: str) -> DataFrame:
+    """One finding per posting and revenue column claiming revenue on zero rooms sold."""
     return quality.rule_revenue_without_sales(_t(spark, base).room_revenue_daily)
 
 
 def rule_over_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory rows above the sellable-room cap."""
     return quality.rule_over_capacity(_t(spark, base).room_inventory_daily)
 
 
 def quarantine_split(spark: SparkSession, base: str) -> DataFrame:
+    """Each clamped posting as clean or rejected, with its violation tags."""
     return quality.quarantine_split(_t(spark, base).room_revenue_daily)
 
 
 def fk_orphans(spark: SparkSession, base: str) -> DataFrame:
+    """Orphan key values of the revenue postings with the rows carrying each."""
     return keys.fk_orphans(_t(spark, base).room_revenue_daily, _revenue_checks(spark, base))
 
 
 def fk_enforce(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue postings whose keys are null or known."""
     return keys.fk_enforce(_t(spark, base).room_revenue_daily, _revenue_checks(spark, base))
 
 
@@ -255,6 +291,7 @@ def violation_samples(spark: SparkSession, base: str, rows: int = 10, values: in
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Offending rows per table, rule and column, without loading."""
     t = _t(spark, base)
     names = ("room_revenue_daily", "room_inventory_daily", "room_cost_daily", "bookings")
     return quality.quality_report({n: t[n] for n in names})
@@ -306,19 +343,23 @@ def load_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_offer_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Raw offers from card-layout result pages."""
     return offers.extract_offer_cards(_t(spark, base).result_pages)
 
 
 def extract_offers_nearby(spark: SparkSession, base: str) -> DataFrame:
+    """Raw offers from nearby-list result pages."""
     return offers.extract_offers_nearby(_t(spark, base).result_pages)
 
 
 def union_platforms(spark: SparkSession, base: str) -> DataFrame:
+    """Raw offers of both layouts in one table."""
     pages = _t(spark, base).result_pages
     return offers.union_platforms(offers.extract_offer_cards(pages), offers.extract_offers_nearby(pages))
 
 
 def normalize_offers(spark: SparkSession, base: str) -> DataFrame:
+    """Typed price, sold-out flag, rating and absolute link per offer."""
     typed = snapshot_plan.typed_offers(_t(spark, base).result_pages)
     return typed.select(
         "page_id", "position", "price_vnd", "is_sold_out", "rating", F.col("typed_link").alias("link")
@@ -326,20 +367,24 @@ def normalize_offers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_room_type(spark: SparkSession, base: str) -> DataFrame:
+    """Room class of each snapshot's raw room text."""
     return offers.classify_room_type(_t(spark, base).price_snapshots)
 
 
 def resolve_hotels(spark: SparkSession, base: str) -> DataFrame:
+    """Hotel id (or null) per distinct scraped name."""
     t = _t(spark, base)
     return hotels.resolve_hotels(t.price_snapshots, t.dim_hotel)
 
 
 def register_hotels(spark: SparkSession, base: str) -> DataFrame:
+    """New dimension rows for scraped names that resolve to nothing."""
     t = _t(spark, base)
     return hotels.register_hotels(t.price_snapshots, t.dim_hotel)
 
 
 def hotel_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of dimension rows denoting one property."""
     t = _t(spark, base)
     return hotels.hotel_duplicate_groups(t.dim_hotel, t.price_snapshots)
 
@@ -396,8 +441,10 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def competitor_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Each competitor price move between consecutive observations of a search."""
     return marts.competitor_price_changes(_t(spark, base).price_snapshots)
 
 
 def booking_pace(spark: SparkSession, base: str) -> DataFrame:
+    """Stayed nights and gross per stay month by days booked ahead."""
     return stays.booking_pace(_t(spark, base).bookings)
