@@ -30,6 +30,7 @@ def sum_money(c) -> Column:
 
 
 def round_half_up(c, scale: int) -> Column:
+    """Round half away from zero (Spark's ``round``, unlike ``bround``)."""
     return F.round(_col(c), scale)
 
 

@@ -38,6 +38,7 @@ DEFAULT_LAST = dt.date(2026, 8, 31)
 
 
 def holiday_name(d: Column, recurring=RECURRING_HOLIDAYS, spans=HOLIDAY_SPANS) -> Column:
+    """The holiday a date falls on, or null."""
     md = F.date_format(d, "MM-dd")
     expr = None
     for first, last, name in spans:
@@ -50,6 +51,7 @@ def holiday_name(d: Column, recurring=RECURRING_HOLIDAYS, spans=HOLIDAY_SPANS) -
 
 
 def calendar_columns(d: Column, recurring=RECURRING_HOLIDAYS, spans=HOLIDAY_SPANS, peak_months=PEAK_MONTHS) -> list[Column]:
+    """The fifteen calendar columns of a DATE column."""
     iso_dow = F.weekday(d) + 1
     peak = F.month(d).isin(*peak_months)
     holiday = holiday_name(d, recurring, spans)

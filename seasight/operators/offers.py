@@ -51,6 +51,7 @@ class NearbySelectors:
 
 
 def card_offers(html: str, s: CardSelectors = CardSelectors()) -> list[tuple]:
+    """(name, link, room, rating text, price text) for each result card of one card-layout page."""
     root = H.parse(html)
     out = []
     for card in (n for n in root.descendants() if n.get("data-testid") == s.card):
@@ -77,6 +78,7 @@ def card_offers(html: str, s: CardSelectors = CardSelectors()) -> list[tuple]:
 
 
 def nearby_offers(html: str, s: NearbySelectors = NearbySelectors()) -> list[tuple]:
+    """(name, None, None, None, price text) for each hotel-name element of one nearby-layout page."""
     root = H.parse(html)
     out = []
     marker = s.price_marker.lower()
@@ -159,6 +161,7 @@ def union_platforms(*offers: DataFrame) -> DataFrame:
 
 
 def site_origin(url):
+    """Scheme and host of a URL, such as ``https://example.test``."""
     return F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)", 1)
 
 

@@ -96,6 +96,7 @@ class Warehouse:
 
 
 def calendar_keys(spark: SparkSession, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
+    """The yyyyMMdd keys of the stay span; a few hundred rows, safe to broadcast."""
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"))).alias("d")
     )
@@ -282,6 +283,7 @@ def load_table(
 
 
 def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
+    """Load results as a DataFrame, one row per table."""
     return spark.createDataFrame([r.row() for r in results], RESULT_SCHEMA)
 
 
