@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seasight.functions import date_key, key_to_date, money, ratio, trim_ws
 from seasight.operators.calendar import DEFAULT_FIRST, DEFAULT_LAST, calendar_between
+from seasight.operators.keys import stored_hits
 from seasight.plans.marts import PROFITPAR_TARGET
 
 NIGHT_KEYS = ("stay_date", "room_type_id", "channel_id", "segment_id", "promotion_id")
@@ -366,7 +367,10 @@ def channel_contribution_monthly(distribution: DataFrame, channels: DataFrame) -
 
 def review_score_by_month(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
     """Monthly review volume, mean on-scale score and reviews matching a known booking."""
-    known = bookings.select("booking_id").distinct().withColumn("_known", F.lit(True))
+    # Only booking ids that reviews mention are deduplicated, not every booking.
+    known = stored_hits(reviews, bookings, ("booking_id",)).select(
+        F.col("_s_booking_id").alias("booking_id"), F.lit(True).alias("_known")
+    )
     on_scale = F.col("score").between(1, 10)
     scored = F.when(on_scale, F.col("score").cast("decimal(10,4)"))
     j = reviews.join(known, "booking_id", "left")
