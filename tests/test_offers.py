@@ -96,3 +96,22 @@ def test_extraction_on_odd_pages(spark, data_dir):
         assert all(r.lo == 1 and r.hi == r.n for r in rows)
     typed = snap.typed_offers(pages)
     assert typed.count() == cards.count() + nearby.count()
+
+
+def test_distributed_extraction_equals_page_by_page(spark, sf_small):
+    pages = spark.read.parquet(f"{sf_small}/result_pages.parquet")
+    want = set()
+    for r in pages.select("page_id", "platform", "html").collect():
+        if not r.html:
+            continue
+        if r.platform == offers.CARD_PLATFORM:
+            found = offers.card_offers(r.html)
+        elif r.platform == offers.NEARBY_PLATFORM:
+            found = offers.nearby_offers(r.html)
+        else:
+            continue
+        want.update((r.page_id, i, *o) for i, o in enumerate(found, start=1))
+    got = offers.union_platforms(offers.extract_offer_cards(pages), offers.extract_offers_nearby(pages))
+    rows = got.select("page_id", "position", "hotel_name", "link", "room_text", "rating_text", "price_text").collect()
+    assert len(rows) == len(want)
+    assert {tuple(r) for r in rows} == want
