@@ -42,3 +42,16 @@ def test_partitioned_snapshots_prune_and_rewrite(spark, sf_small):
     assert "PartitionFilters" in plan
     want = snaps.where(utc_date("snapshot_datetime").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).count()
     assert part.count() == want
+
+
+def test_nightly_refresh_loads_then_publishes(spark, sf_small):
+    from seasight import jobs
+
+    steps = {r.step: r for r in jobs.nightly_refresh(spark, sf_small).collect()}
+    assert "pending_searches" in steps
+    for name in ("dim_hotel", "room_revenue_daily", "bookings", "guest_reviews", "price_snapshots"):
+        assert steps[f"load:{name}"].status == "ok"
+    for mart in nightly.MART_ORDER:
+        assert steps[f"publish:{mart}"].row_count > 0
+    # Snapshots built from the stored pages were added on top of the loaded ones.
+    assert steps["load:price_snapshots"].row_count > 0
