@@ -272,7 +272,8 @@ def daily_kpis_vs_target(
         ratio("profit_after_distribution", "rooms_available", 2).alias("profitpar"),
         F.lit(target).cast("decimal(15,2)").alias("target_profitpar_2026"),
     )
-    return out.withColumn("gap_to_target_profitpar", (F.lit(float(target)) - F.col("profitpar")).cast("double"))
+    gap = F.lit(target).cast("decimal(20,2)") - F.col("profitpar").cast("decimal(20,2)")
+    return out.withColumn("gap_to_target_profitpar", gap.cast("double"))
 
 
 def monthly_kpis(daily: DataFrame) -> DataFrame:

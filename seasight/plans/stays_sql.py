@@ -134,7 +134,7 @@ SELECT date_key, d AS stay_date, month(d)::INT AS month_number, weekofyear(d)::I
        (profit / 100)::DECIMAL(25,2) AS profit_after_distribution,
        {_ratio("gross", "sold", 2)} AS adr, {_ratio("gross", "avail", 2)} AS revpar, {_ratio("profit", "avail", 2)} AS profitpar,
        765000::DECIMAL(15,2) AS target_profitpar_2026,
-       (765000 - {_ratio("profit", "avail", 2)})::DOUBLE AS gap_to_target_profitpar
+       (765000 - {_ratio("profit", "avail", 2)}::DECIMAL(20,2))::DOUBLE AS gap_to_target_profitpar
 FROM p
 """
 
