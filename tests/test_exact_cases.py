@@ -130,3 +130,17 @@ def test_shipped_daily_and_monthly_values(spark):
     assert got["2025-07"] == (91.69, 2535695.0, 2325087.0, 757862.0)
     assert got["2025-08"] == (85.92, 2246111.0, 1929881.0, 457016.0)
     assert got["TOTAL"] == (87.79, 2327408.0, 2043338.0, 550121.0)
+
+
+def test_hotel_small_cases(spark):
+    from seasight.operators import hotels
+
+    dim = spark.createDataFrame([(1, "Own Hotel"), (289, "Last Known")], "hotel_id int, hotel_name string")
+    names = spark.createDataFrame([("Novotel Sala",)], "competitor_hotel_name string")
+    assert hotels.resolve_hotels(names, dim).collect()[0].hotel_id == 3
+    sightings = spark.createDataFrame(
+        [("x1", dt.datetime(2026, 5, 1, 1), " New Inn "), ("x2", dt.datetime(2026, 5, 1, 2), "new inn")],
+        "snapshot_id string, snapshot_datetime timestamp, competitor_hotel_name string",
+    )
+    new = hotels.register_hotels(sightings, dim).collect()
+    assert [(r.hotel_id, r.hotel_name) for r in new] == [(290, "New Inn")]
