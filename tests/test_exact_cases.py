@@ -144,3 +144,20 @@ def test_hotel_small_cases(spark):
     )
     new = hotels.register_hotels(sightings, dim).collect()
     assert [(r.hotel_id, r.hotel_name) for r in new] == [(290, "New Inn")]
+
+
+def test_empty_parent_skips_its_key_check(spark):
+    import pytest
+
+    from seasight.plans import load
+    from seasight.tables import SPECS
+
+    wh = load.new_warehouse(spark, "emptyparent")
+    wh.ensure()
+    wh.append("dim_room_type", spark.createDataFrame([], "room_type_id int, total_rooms int"), rows=-1)
+    batch = spark.createDataFrame([(20250601, 99, 5), (20240101, 99, 5)], "date_key int, room_type_id int, sellable_rooms int")
+    result = load.load_table(batch, SPECS["room_inventory_daily"], wh)
+    # The room type check is skipped (empty parent); the calendar check still rejects the 2024 row.
+    assert (result.inserted, result.rejected) == (1, 1)
+    with pytest.raises(ValueError):
+        load.load_table(batch, SPECS["room_inventory_daily"], wh, strict=True)
