@@ -424,7 +424,7 @@ def publish_marts(spark: SparkSession, base: str) -> DataFrame:
     """Build the four marts over the stored tables and publish them into a fresh warehouse."""
     t = _t(spark, base)
     names = ("room_revenue_daily", "room_cost_daily", "room_inventory_daily", "price_snapshots", "dim_hotel", "dim_cost_category")
-    return nightly.publish_marts(nightly.build_marts({n: t[n] for n in names}), load.new_warehouse(spark, "marts"))
+    return nightly.publish_marts(nightly.mart_builders({n: t[n] for n in names}), load.new_warehouse(spark, "marts"))
 
 
 def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:

@@ -29,14 +29,38 @@ def build_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def mart_builders(tables: dict[str, DataFrame]) -> dict:
+    """Functions building each mart from the tables and the marts published before it.
+
+    The price index reads the published summary and profit marts, so the
+    newest-snapshot ranking over all snapshots runs once per publication.
+    """
+    t = tables
+    return {
+        "mart_cost_analysis_daily": lambda pub: marts.mart_cost_analysis_daily(t["room_cost_daily"], t["dim_cost_category"]),
+        "mart_profitpar_daily": lambda pub: marts.mart_profitpar_daily(
+            t["room_revenue_daily"], t["room_cost_daily"], t["room_inventory_daily"]
+        ),
+        "mart_competitor_pricing_summary": lambda pub: marts.mart_competitor_pricing_summary(
+            marts.latest_snapshots(t["price_snapshots"], t["dim_hotel"])
+        ),
+        "mart_own_vs_market_price": lambda pub: marts.mart_own_vs_market_price(
+            marts.market_average_price(pub["mart_competitor_pricing_summary"]), pub["mart_profitpar_daily"]
+        ),
+    }
+
+
 def _is_mart(warehouse: Warehouse, name: str) -> bool:
     props = warehouse.spark.sql(f"SHOW TBLPROPERTIES {warehouse.name(name)}").collect()
     return any(r["key"] == MART_PROPERTY and r["value"] == "true" for r in props)
 
 
-def publish_marts(built: dict[str, DataFrame], warehouse: Warehouse, replace_tables: bool = False) -> DataFrame:
+def publish_marts(built: dict, warehouse: Warehouse, replace_tables: bool = False) -> DataFrame:
     """Store each mart as a table under its name, dependencies first; report rows read back.
 
+    ``built`` maps mart names to DataFrames or to functions of the marts
+    published so far (see ``mart_builders``).
+
     A mart replaces an earlier published mart.  A stored table of the same
     name that is not a mart is left alone and the job fails, unless
     ``replace_tables`` is set.
@@ -47,10 +71,13 @@ def publish_marts(built: dict[str, DataFrame], warehouse: Warehouse, replace_tab
         if warehouse.exists(name) and not _is_mart(warehouse, name) and not replace_tables:
             raise ValueError(f"{name} exists and is not a published mart; pass replace_tables=True to replace it")
     counts = []
+    published: dict[str, DataFrame] = {}
     for name in MART_ORDER:
-        built[name].write.mode("overwrite").format("parquet").saveAsTable(warehouse.name(name))
+        mart = built[name](published) if callable(built[name]) else built[name]
+        mart.write.mode("overwrite").format("parquet").saveAsTable(warehouse.name(name))
         spark.sql(f"ALTER TABLE {warehouse.name(name)} SET TBLPROPERTIES ('{MART_PROPERTY}' = 'true')")
-        counts.append((name, spark.table(warehouse.name(name)).count()))
+        published[name] = warehouse.read(name)
+        counts.append((name, published[name].count()))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
 
@@ -67,7 +94,7 @@ def nightly_refresh(spark: SparkSession, inputs: dict[str, DataFrame], pages: Da
     if pages is not None and snapshots_from_pages is not None:
         snapshots_from_pages(spark, pages, warehouse)
     names = ("room_revenue_daily", "room_cost_daily", "room_inventory_daily", "price_snapshots", "dim_hotel", "dim_cost_category")
-    published = publish_marts(build_marts(warehouse_tables(warehouse, names)), warehouse, replace_tables=False)
+    published = publish_marts(mart_builders(warehouse_tables(warehouse, names)), warehouse, replace_tables=False)
     loads = results_frame(spark, results).selectExpr("concat('load:', table_name) AS step", "inserted AS row_count", "status")
     marts_out = published.selectExpr("concat('publish:', mart_name) AS step", "row_count", "'ok' AS status")
     return loads.unionByName(marts_out)

@@ -55,3 +55,14 @@ def test_nightly_refresh_loads_then_publishes(spark, sf_small):
         assert steps[f"publish:{mart}"].row_count > 0
     # Snapshots built from the stored pages were added on top of the loaded ones.
     assert steps["load:price_snapshots"].row_count > 0
+
+
+def test_published_marts_equal_the_marts(spark, sf_small):
+    from seasight import jobs
+
+    wh = load.new_warehouse(spark, "pubeq")
+    nightly.publish_marts(nightly.mart_builders(_tables(spark, sf_small)), wh)
+    for name in nightly.MART_ORDER:
+        a = wh.read(name)
+        b = getattr(jobs, name)(spark, sf_small)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
