@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasight.llm import bpe, decontaminate, lines, secrets, simhash, substrings, toxicity
+from seasight.llm import bpe, decontaminate, language, lines, neighbours, pii, secrets, simhash, substrings, toxicity
 from seasight.llm import spans as sp
 
 
@@ -72,3 +72,27 @@ def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; ``held_out`` marks the rest."""
+    docs = _table(spark, base, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+    references = language.reference_texts(docs.where(~held_out))
+    return language.identify_languages(docs, references).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five most similar vectors to every fiftieth one."""
+    return neighbours.nearest_neighbours(_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers and other personal data in every document."""
+    found, base_found = F.col("found"), pii.base_spans(F.col("found"))
+    return pii.find_personal_data(_table(spark, base, "documents")).select(
+        "doc_id",
+        *(sp.count_of(found, kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(sp.joined(base_found), 256).alias("base_sha256"),
+        sp.joined(found).alias("spans"),
+    )

@@ -11,7 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasight.llm.sizes import broadcast_if_small
+
 WORD = re.compile(r"\w+")
+PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -32,21 +35,24 @@ class OrdinalModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, grade_col: str, per_grade: int) -> DataFrame:
-    """Up to ``per_grade`` labelled documents of each grade, in an order that a hash of the id gives.
+    """Up to ``per_grade`` labelled documents of each grade, picked by a hash of the id.
 
-    Only ids are ranked; texts are read for the chosen ones alone.
+    Only ids are ranked, each grade in ``PARTS`` parts, so that Spark applies
+    the rank limit before the shuffle and no task gets a whole grade; texts are
+    read for the chosen documents alone.
     """
-    order = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    order = Window.partitionBy("grade", part).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         labels.select("doc_id", F.col(grade_col).cast("int").alias("grade"))
         .where("doc_id is not null and grade is not null")
         .groupBy("doc_id")
         .agg(F.max("grade").alias("grade"))
         .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= per_grade)
+        .where(F.col("_rank") <= max(1, per_grade // PARTS))
         .select("doc_id", "grade")
     )
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("grade", "text")
+    return docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").select("grade", "text")
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
