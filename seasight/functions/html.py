@@ -56,6 +56,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#root", {}, None)
         self.cur = self.root
+        self.text_ended = False
 
     def handle_starttag(self, tag, attrs):
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
@@ -74,7 +75,23 @@ class _TreeBuilder(HTMLParser):
             self.cur = n.parent
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        # The parser hands over one text in parts where it holds a stray "<".
+        before = self.cur.children[-1:]
+        if before and isinstance(before[0], str) and not self.text_ended:
+            self.cur.children[-1] += data
+        else:
+            self.cur.children.append(data)
+        self.text_ended = False
+
+    def handle_comment(self, data):
+        self.text_ended = True
+
+    def parse_marked_section(self, i, report=1):
+        """Marked sections of unknown kinds are comments, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
 
 def parse(html: str) -> Node:

@@ -43,6 +43,8 @@ def ratio(num, den, scale: int, factor: int = 1) -> Column:
     if factor != 1:
         num = num * F.lit(factor)
     # DECIMAL(20,2) operands make Spark carry 18 decimals in the quotient, so the
-    # final rounding is not disturbed by an earlier one.
-    value = F.round(F.try_divide(num.try_cast("decimal(20,2)"), den.try_cast("decimal(20,2)")), scale)
-    return F.when(den > 0, F.coalesce(value, F.lit(0))).otherwise(F.lit(0)).cast("double")
+    # final rounding is not disturbed by an earlier one.  Larger totals get wider
+    # operands and 8 decimals; what fits neither is null, never 0.
+    exact, wide = (F.try_divide(num.try_cast(t), den.try_cast(t)) for t in ("decimal(20,2)", "decimal(30,2)"))
+    value = F.coalesce(F.round(exact, scale).cast("double"), F.round(wide, scale).cast("double"))
+    return F.when(num.isNull(), F.lit(0.0)).when(den > 0, value).otherwise(F.lit(0.0))

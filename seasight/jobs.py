@@ -184,14 +184,14 @@ def search_grid(spark: SparkSession, base: str) -> DataFrame:
     return coverage.search_grid(spark, _t(spark, base).price_snapshots)
 
 
-def pending_searches(spark: SparkSession, base: str) -> DataFrame:
+def pending_searches(spark: SparkSession, base: str, as_of=coverage.DEFAULT_AS_OF) -> DataFrame:
     """Expected searches without a success on the as-of day."""
-    return coverage.pending_searches(spark, _t(spark, base).price_snapshots)
+    return coverage.pending_searches(spark, _t(spark, base).price_snapshots, as_of)
 
 
-def collected_dates(spark: SparkSession, base: str) -> DataFrame:
+def collected_dates(spark: SparkSession, base: str, as_of=coverage.DEFAULT_AS_OF) -> DataFrame:
     """Check-in dates per platform with a success on the as-of day."""
-    return coverage.collected_dates(_t(spark, base).price_snapshots)
+    return coverage.collected_dates(_t(spark, base).price_snapshots, as_of=as_of)
 
 
 def snapshot_status_summary(spark: SparkSession, base: str) -> DataFrame:

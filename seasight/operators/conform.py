@@ -38,7 +38,7 @@ def _text(df: DataFrame, c: str) -> Column:
 
 
 def _is_blank(text: Column) -> Column:
-    return text.isNull() | (trim_ws(text) == "")
+    return text.isNull() | (text == "")
 
 
 def _typed(df: DataFrame, c: str, target: str) -> tuple[Column, Column]:

@@ -9,13 +9,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from seasight.functions import norm_name, strip_query, trim_ws
 from seasight.functions.ids import consecutive_ids
-from seasight.session import shared_dir
+from seasight.operators.components import connected_components
 
 # Substring aliases tried in order before the dimension lookup: (substrings, hotel id).
 ALIASES: tuple[tuple[tuple[str, ...], int], ...] = (
@@ -126,17 +126,12 @@ def _nfc(s: pd.Series) -> pd.Series:
 nfc = F.pandas_udf(_nfc, StringType())
 
 
-def hotel_duplicate_groups(hotels: DataFrame, snapshots: DataFrame, max_rounds: int = 50, checkpoint_every: int = 4) -> DataFrame:
+def hotel_duplicate_groups(hotels: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Connected components of dimension rows linked by equal names or shared scraped links.
 
-    Edges are built as stars (every member of a key links to the key's
-    smallest id), never as all pairs.  Components come from iterative
-    min-label propagation over the edge list; each round is one join and one
-    aggregation, and the loop stops when no label changes.  The label table
-    has one row per dimension row, so each round is small whatever the
-    snapshot volume; only building the link edges scans the snapshots.
+    Links are built as stars (every member of a key links to the key's
+    smallest id), never as all pairs; only building them scans the snapshots.
     """
-    spark = hotels.sparkSession
     nodes = hotels.where(F.col("hotel_id") != -1).select("hotel_id").distinct()
     by_name = hotels.where(F.col("hotel_id") != -1).select(
         "hotel_id", F.lower(trim_ws(nfc(F.col("hotel_name")))).alias("k")
@@ -153,37 +148,7 @@ def hotel_duplicate_groups(hotels: DataFrame, snapshots: DataFrame, max_rounds:
     hub = members.groupBy("kind", "k").agg(F.min("hotel_id").alias("hub"))
     star = members.join(hub, ["kind", "k"]).where(F.col("hotel_id") != F.col("hub"))
     edges = star.select(F.col("hotel_id").alias("a"), F.col("hub").alias("b")).distinct()
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = edges.persist()
-    labels = nodes.select("hotel_id", F.col("hotel_id").alias("label")).persist()
-    held = [edges, labels]
-    for round_no in range(1, max_rounds + 1):
-        incoming = edges.join(labels.withColumnRenamed("hotel_id", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nl")
-        )
-        updated = labels.join(incoming.withColumnRenamed("a", "hotel_id"), "hotel_id", "left").select(
-            "hotel_id", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Cut lineage in the shared folder every few rounds; persist in between.
-        if round_no % checkpoint_every == 0:
-            shared_dir(spark)
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist()
-        held.append(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "hotel_id").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = updated
-        if changed == 0:
-            break
-    # The result reads only the final labels; release the rest of the cache.
-    for df in held:
-        if df is not labels:
-            df.unpersist()
-    size = Window.partitionBy("label")
-    return labels.select(
-        F.col("hotel_id").cast("int"),
-        F.col("label").cast("int").alias("group_id"),
-        F.count(F.lit(1)).over(size).alias("group_size"),
-    )
+    groups = connected_components(edges).withColumnRenamed("node", "hotel_id")
+    labels = nodes.join(groups, "hotel_id", "left").select("hotel_id", F.coalesce("component", "hotel_id").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select(F.col("hotel_id").cast("int"), F.col("group_id").cast("int"), "group_size")

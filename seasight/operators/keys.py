@@ -54,14 +54,20 @@ def drop_markers(df: DataFrame, checks: list[KeyCheck]) -> DataFrame:
     return df.drop(*[_marker(i) for i in range(len(checks))])
 
 
+def with_parents(checks: list[KeyCheck]) -> list[KeyCheck]:
+    """The checks whose parent holds a key; an empty parent says nothing about its children."""
+    return [chk for chk in checks if chk.parent_keys.where(F.col(chk.parent_keys.columns[0]).isNotNull()).head(1)]
+
+
 def fk_orphans(df: DataFrame, checks: list[KeyCheck]) -> DataFrame:
     """Per checked column, each distinct non-null value missing from its parent and its row count.
 
     Each column is first reduced to (value, rows) by a partial aggregation,
     then anti-joined to its parent, so only distinct values cross the shuffle.
+    An empty parent skips its column.
     """
-    parts = []
-    for chk in checks:
+    parts = [df.sparkSession.createDataFrame([], "column_name string, orphan_value bigint, row_count bigint")]
+    for chk in with_parents(checks):
         counts = (
             df.where(F.col(chk.column).isNotNull())
             .groupBy(F.col(chk.column).alias("v"))
@@ -80,7 +86,8 @@ def fk_orphans(df: DataFrame, checks: list[KeyCheck]) -> DataFrame:
 
 
 def fk_enforce(df: DataFrame, checks: list[KeyCheck]) -> DataFrame:
-    """Keep rows whose every checked key is null or present in its parent; columns unchanged."""
+    """Keep rows whose every checked key is null or present in its parent; columns unchanged.  An empty parent skips its key."""
+    checks = with_parents(checks)
     marked, orphan = mark_orphans(df, checks)
     if not orphan:
         return df

@@ -123,11 +123,6 @@ def _extractor(platform: str, parse_page, carry: tuple[str, ...]):
 def _extract(pages: DataFrame, platform: str, parse_page, keep_url: bool) -> DataFrame:
     carry = PAGE_COLUMNS + (("url",) if keep_url else ())
     src = pages.where(F.col("platform") == platform).select(*carry, "html")
-    # Parsing is CPU-bound: when the pages arrive in fewer partitions than
-    # there are cores (large unsplittable files), spread them out first.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        src = src.repartition(cores)
     src = src.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     schema = OFFER_SCHEMA + (", url string" if keep_url else "")
     raw = src.mapInArrow(_extractor(platform, parse_page, carry), _arrow_order(schema, carry))

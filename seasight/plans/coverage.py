@@ -73,10 +73,11 @@ def collected_dates(snapshots: DataFrame, platforms=tuple(DEFAULT_STAY_LENGTHS),
     """Distinct check-in dates per platform with a successful snapshot observed on ``as_of`` (UTC)."""
     spark = snapshots.sparkSession
     wanted = spark.createDataFrame([(p, p.lower()) for p in platforms], "platform string, _p string")
+    # A range of the stored column, so that the scan can skip other days.
+    start = dt.datetime.fromisoformat(str(as_of)[:10]).replace(tzinfo=dt.timezone.utc)
+    observed = F.col("snapshot_datetime")
     hits = (
-        snapshots.where(
-            (F.col("scrape_status") == SUCCESS) & (utc_date("snapshot_datetime") == F.lit(str(as_of)).cast("date"))
-        )
+        snapshots.where((F.col("scrape_status") == SUCCESS) & (observed >= F.lit(start)) & (observed < F.lit(start + dt.timedelta(days=1))))
         .select(_platform_key().alias("_p"), "checkin_date")
         .distinct()
     )
@@ -129,27 +130,18 @@ def collection_coverage(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_hotels_by_checkin(snapshots: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_hotels_by_checkin(snapshots: DataFrame, registers_log2: int = 16) -> DataFrame:
     """Distinct hotels (trimmed, lower-cased names) per check-in date and platform, estimated.
 
     Every group gets a HyperLogLog sketch, merged map-side, so a busy date
-    never ships its names through the shuffle.  A sketch's relative error is
-    small for large groups but one register collision already moves a group
-    of a handful of hotels by more than 5%, so groups whose estimate is below
-    ``exact_below`` are recounted exactly; only their rows take part in that
-    second, two-level distinct aggregation.
+    never ships its names through the shuffle.  With 2^16 registers the error
+    is about 0.4%, and small groups are counted without error.
     """
-    keys = ["checkin_date", "platform"]
-    named = snapshots.select("checkin_date", _platform_key().alias("platform"), norm_name("competitor_hotel_name").alias("_n"))
-    est = named.groupBy(*keys).agg(
-        F.approx_count_distinct("_n", rsd).alias("_est"),
+    name = norm_name("competitor_hotel_name")
+    return snapshots.groupBy("checkin_date", _platform_key().alias("platform")).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(name, registers_log2)), F.lit(0)).cast("bigint").alias("approx_hotels"),
         F.count(F.lit(1)).alias("snapshot_count"),
     )
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = named.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("_n").alias("_exact"))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("bigint").alias("approx_hotels"), "snapshot_count"
-    )
 
 
 def approx_price_quantiles(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:

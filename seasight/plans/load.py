@@ -50,6 +50,7 @@ class LoadResult:
     rejected: int = 0
     status: str = "empty"
     errors: int = 0
+    reason: str | None = None  # of an error
 
     def row(self) -> tuple:
         d = asdict(self)
@@ -229,7 +230,7 @@ def load_table(
         *_finding_counts(tagged, cols, money_cols, rules, checks),
     ]
     data_cols = [c for c in tagged.columns if c not in INTERNAL]
-    write_failed = False
+    write_failed, reason = False, None
     if preview:
         stats = tagged.agg(*metrics).collect()[0].asDict()
     else:
@@ -240,8 +241,8 @@ def load_table(
         try:
             warehouse.append(spec.name, observed.where(F.col("_outcome") == "inserted").select(*data_cols), rows=-1)
             stats = dict(obs.get)
-        except Exception:
-            write_failed = True
+        except Exception as error:
+            write_failed, reason = True, str(error)
             stats = tagged.agg(*metrics).collect()[0].asDict()
     result = LoadResult(
         spec.name,
@@ -265,7 +266,7 @@ def load_table(
         parents.pending[spec.name] = tagged.where(F.col("_outcome") == "inserted").select(*data_cols)
         return result
     if write_failed:
-        result.status = "error"
+        result.status, result.reason = "error", reason
         result.errors += 1
         return result
     try:
@@ -276,8 +277,8 @@ def load_table(
             tagged.where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations")),
             result.rejected,
         )
-    except Exception:
-        result.status = "error"
+    except Exception as error:
+        result.status, result.reason = "error", str(error)
         result.errors += 1
     return result
 
@@ -321,8 +322,8 @@ def load_all(
     def one(spec: TableSpec) -> LoadResult:
         try:
             return load_table(inputs[spec.name], spec, warehouse, parents, preview=preview)
-        except Exception:
-            return LoadResult(spec.name, status="error", errors=1)
+        except Exception as error:
+            return LoadResult(spec.name, status="error", errors=1, reason=str(error))
 
     done: dict[str, LoadResult] = {}
     present = tuple(s for s in order if s.name in inputs)

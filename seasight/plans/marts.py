@@ -188,12 +188,12 @@ def competitor_price_changes(snapshots: DataFrame, keys=PRICE_SERIES_KEYS) -> Da
 
     A search series is one check-in date, hotel name, platform, raw room text
     and stay length, ordered by observation time (ties by id).  Equal copies
-    of a snapshot count once.  Only priced observations take part, so a
+    of a snapshot count once.  Only prices above 0 take part, so a
     sold-out spell is skipped and the next price is compared with the last
     one before it.
     """
     conformed = conform_snapshots(snapshots, with_failures=False).dropDuplicates(["snapshot_id"])
-    priced = conformed.where(F.col("discounted_price_vnd").isNotNull()).select(
+    priced = conformed.where(F.col("discounted_price_vnd") > 0).select(
         *keys,
         "checkin_date",
         "hotel_id",

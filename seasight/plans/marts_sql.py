@@ -139,7 +139,7 @@ WITH t AS (
   FROM price_snapshots),
 s AS (
   SELECT *, lag(snapshot_datetime) OVER w AS prev_t, lag(p) OVER w AS prev_p
-  FROM t WHERE p IS NOT NULL
+  FROM t WHERE p > 0
   WINDOW w AS (PARTITION BY checkin_date_key, competitor_hotel_name, source_platform, room_type_raw, search_los
                ORDER BY snapshot_datetime, snapshot_id))
 SELECT checkin_date, competitor_hotel_name, source_platform, room_type_raw, search_los, hotel_id, snapshot_id,

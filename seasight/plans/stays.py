@@ -477,9 +477,11 @@ def booking_pace(bookings: DataFrame, buckets=PACE_BUCKETS) -> DataFrame:
     """Stayed room nights and gross per stay month by how many days ahead of the night they were booked.
 
     Nights booked after the night itself (negative lead) form the bucket
-    ``late``; a booking without a booking date forms ``unknown``.
+    ``late``; a booking without a booking date forms ``unknown``.  Re-sent
+    copies count once, and a booking that also has a cancelled row not at all.
     """
-    per_night = bookings.where(F.coalesce(is_stayed(), F.lit(False))).select(
+    gone = bookings.where(F.upper(F.trim("booking_status")) == "CANCELLED").select("booking_id").distinct()
+    per_night = bookings.distinct().join(gone, "booking_id", "left_anti").where(F.coalesce(is_stayed(), F.lit(False))).select(
         "booking_date",
         "gross_room_revenue",
         F.datediff("checkout_date", "checkin_date").alias("_n"),

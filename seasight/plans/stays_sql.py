@@ -216,10 +216,13 @@ SELECT 'profitpar_vs_target', 'INFO', NULL, (avg_profitpar - 765000)::DOUBLE,
 """
 
 BOOKING_PACE_SQL = f"""
-WITH n AS (
+WITH b AS (
+  SELECT DISTINCT * FROM bookings AS x
+  WHERE NOT EXISTS (SELECT 1 FROM bookings AS c WHERE c.booking_id = x.booking_id AND upper(trim(c.booking_status)) = 'CANCELLED')),
+n AS (
   SELECT unnest(generate_series(checkin_date, checkout_date - INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS stay_date, booking_date,
          datediff('day', checkin_date, checkout_date) AS n, gross_room_revenue::DECIMAL(15,2) AS g
-  FROM bookings WHERE {STAYED}),
+  FROM b WHERE {STAYED}),
 t AS (
   SELECT strftime(stay_date, '%Y-%m') AS stay_month,
          CASE WHEN booking_date IS NULL THEN 'unknown'

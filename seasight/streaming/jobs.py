@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seasight.functions import money
 from seasight.operators.conform import conform_snapshots
 from seasight.operators.quality import finding_checks, finding_counts, findings_from_counts, not_blank, with_table_status
-from seasight.plans.load import RESULT_SCHEMA, Warehouse, load_table
+from seasight.plans.load import RESULT_SCHEMA, LoadResult, Warehouse, load_table
 from seasight.plans.marts import LATEST_KEYS
 from seasight.session import shared_dir
 from seasight.tables import SCHEMAS, SNAPSHOT_COLUMNS, SPECS
@@ -39,6 +39,13 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return q
 
 
+def _stored(result: LoadResult) -> LoadResult:
+    """A failed load stops the stream, so that its batch is run again at the next start."""
+    if result.status == "error":
+        raise RuntimeError(f"loading {result.table_name} failed: {result.reason}")
+    return result
+
+
 def stream_ingest(stream: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Load each micro-batch into ``warehouse`` with the table load's steps (rules, keys, append).
 
@@ -49,7 +56,7 @@ def stream_ingest(stream: DataFrame, warehouse: Warehouse, table: str, checkpoin
     spec = SPECS[table]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        result = load_table(df, spec, warehouse)
+        result = _stored(load_table(df, spec, warehouse))
         audit = df.sparkSession.createDataFrame([(batch_id, *result.row())], f"batch_id bigint, {RESULT_SCHEMA}")
         warehouse.append(f"{table}_stream_batches", audit.withColumn("loaded_at", F.current_timestamp()), rows=1)
 
@@ -179,7 +186,7 @@ def stream_landing_folder(spark: SparkSession, folder: str, warehouse: Warehouse
         rows = []
         for table in sorted(by_table, key=order.index):
             files = by_table[table]
-            result = load_table(read_landing_csv(df.sparkSession, files, table), SPECS[table], warehouse)
+            result = _stored(load_table(read_landing_csv(df.sparkSession, files, table), SPECS[table], warehouse))
             rows.extend((batch_id, p, *result.row()) for p in files)
         if rows:
             log = df.sparkSession.createDataFrame(rows, f"batch_id bigint, path string, {RESULT_SCHEMA}")
