@@ -25,7 +25,7 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 2) -> DataFrame:
     loses nothing stays exactly as it is; null stays null.  ``n_chars``, if
     there is such a column, follows the text.  Single repeated lines stay.
     """
-    units = Units(_lines, run_lines, 1)
+    units = Units(_lines, run_lines, 1, few=True)
     rows = with_repeats(docs, units)
     names = docs.columns
 

@@ -27,11 +27,16 @@ NO_ID = -(2**63)
 
 @dataclass(frozen=True)
 class Units:
-    """How a text is cut into units (bytes), how many make a window, and how many of those are hashed to pick places."""
+    """How a text is cut into units (bytes), how many make a window, and how many of those are hashed to pick places.
+
+    ``few`` says that a corpus has so few units that storing the picked places
+    costs less than picking them twice.
+    """
 
     cut: Callable[[str | None], list[bytes]]
     window: int
     gram: int
+    few: bool = False
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -132,6 +137,8 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     originals = _only(docs, copies, "left_anti")
 
     places = _places(originals, units)
+    if units.few:
+        places = places.checkpoint()
     again = places.groupBy("place").agg(F.sum("times").alias("n")).where("n > 1").select("place")
     noted = places.join(again, "place").groupBy("doc").agg(F.collect_list("place").alias("places")).checkpoint()
     stretches = _stretches(_only(originals, noted.select("doc"), "left_semi").join(noted, "doc"), units)
