@@ -7,17 +7,19 @@ and ``plans``.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasight.operators import calendar as cal
-from seasight.operators import conform, hotels, keys, offers, quality
+from seasight.operators import conform, hotels, keys, offers, quality, reviews
 from seasight.operators.keys import KeyCheck
 from seasight.operators import snapshots as snapshots_ops
-from seasight.plans import coverage, load, marts, nightly, stays
+from seasight.plans import coverage, load, marts, nightly, reports, stays
 from seasight.plans import snapshots as snapshot_plan
 from seasight.session import fresh_dir
 from seasight.sources import warehouse
@@ -311,9 +313,14 @@ def _inputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return found
 
 
-def load_table(spark: SparkSession, base: str) -> DataFrame:
-    """Load the revenue postings into a fresh warehouse whose dimensions are already stored."""
-    wh = load.new_warehouse(spark)
+def _warehouse(spark: SparkSession, database: str | None, prefix: str = "warehouse") -> load.Warehouse:
+    """The lasting warehouse of that name, or a fresh one."""
+    return load.Warehouse(spark, database) if database else load.new_warehouse(spark, prefix)
+
+
+def load_table(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Load the revenue postings, their dimensions first, into the named warehouse (or a fresh one)."""
+    wh = _warehouse(spark, warehouse)
     inputs = _inputs(spark, base)
     dims = {n: inputs[n] for n in ("dim_room_type", "dim_channel", "dim_promotion") if n in inputs}
     load.load_all(spark, dims, wh)
@@ -321,9 +328,9 @@ def load_table(spark: SparkSession, base: str) -> DataFrame:
     return load.results_frame(spark, [result])
 
 
-def load_all(spark: SparkSession, base: str) -> DataFrame:
-    """Load every registered table present in ``base`` into a fresh warehouse."""
-    return load.results_frame(spark, load.load_all(spark, _inputs(spark, base), load.new_warehouse(spark)))
+def load_all(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Load every registered table present in ``base`` into the named warehouse (or a fresh one)."""
+    return load.results_frame(spark, load.load_all(spark, _inputs(spark, base), _warehouse(spark, warehouse)))
 
 
 def load_preview(spark: SparkSession, base: str) -> DataFrame:
@@ -332,9 +339,9 @@ def load_preview(spark: SparkSession, base: str) -> DataFrame:
     return load.results_frame(spark, load.load_all(spark, _inputs(spark, base), wh, preview=True))
 
 
-def load_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Run ``load_all`` into a fresh warehouse and return (and store) the run's totals."""
-    wh = load.new_warehouse(spark)
+def load_summary(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Run ``load_all`` into the named warehouse (or a fresh one) and return (and store) the run's totals."""
+    wh = _warehouse(spark, warehouse)
     results = load.load_all(spark, _inputs(spark, base), wh)
     return load.load_summary(spark, results, wh)
 
@@ -420,23 +427,38 @@ def snapshots_from_pages(spark: SparkSession, base: str) -> DataFrame:
 # --- publishing and the nightly run ------------------------------------------------
 
 
-def publish_marts(spark: SparkSession, base: str) -> DataFrame:
-    """Build the four marts over the stored tables and publish them into a fresh warehouse."""
+def publish_marts(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Build the four marts over the stored tables and publish them in the named warehouse (or a fresh one)."""
     t = _t(spark, base)
-    names = ("room_revenue_daily", "room_cost_daily", "room_inventory_daily", "price_snapshots", "dim_hotel", "dim_cost_category")
-    return nightly.publish_marts(nightly.mart_builders({n: t[n] for n in names}), load.new_warehouse(spark, "marts"))
+    return nightly.publish_marts(nightly.mart_builders({n: t[n] for n in nightly.MART_TABLES}), _warehouse(spark, warehouse, "marts"))
 
 
-def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, base: str, warehouse: str | None = None, as_of=coverage.DEFAULT_AS_OF) -> DataFrame:
     """Report pending searches, load every landing table, add snapshots from stored pages, publish the marts."""
     t = _t(spark, base)
-    pending = coverage.pending_searches(spark, t.price_snapshots).count()
-    wh = load.new_warehouse(spark, "nightly")
+    pending = coverage.pending_searches(spark, t.price_snapshots, as_of).count()
+    wh = _warehouse(spark, warehouse, "nightly")
     steps = nightly.nightly_refresh(spark, _inputs(spark, base), t.result_pages, wh, snapshots_into_warehouse)
     head = spark.createDataFrame([("pending_searches", pending, "ok")], "step string, row_count bigint, status string")
     return head.unionByName(steps)
 
 
+def warehouse_nights(
+    spark: SparkSession, base: str, warehouse: str | None = None, nights: tuple[dt.date, ...] = (dt.date(2026, 5, 20), dt.date(2026, 6, 20))
+) -> DataFrame:
+    """Run the nightly load and publication for each of ``nights`` on one warehouse; the load results of all."""
+    wh, inputs = _warehouse(spark, warehouse, "nights"), _inputs(spark, base)
+    return reduce(DataFrame.unionByName, [nightly.run_night(spark, inputs, wh, night) for night in nights])
+
+
+def room_class_backfill(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Relabel the room classes of the warehouse's snapshots; a warehouse without any first stores those of ``base``."""
+    wh = _warehouse(spark, warehouse, "rooms")
+    if not wh.exists("price_snapshots"):
+        wh.append("price_snapshots", _t(spark, base).price_snapshots, -1)
+    return nightly.relabel_room_classes(wh)
+
+
 # --- further reports ------------------------------------------------------------
 
 
@@ -448,3 +470,47 @@ def competitor_price_changes(spark: SparkSession, base: str) -> DataFrame:
 def booking_pace(spark: SparkSession, base: str) -> DataFrame:
     """Stayed nights and gross per stay month by days booked ahead."""
     return stays.booking_pace(_t(spark, base).bookings)
+
+
+def revenue_by_segment_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Room nights, gross and daily rate per stay month and guest segment."""
+    t = _t(spark, base)
+    return reports.revenue_by_segment_monthly(t.room_revenue_daily, t.dim_guest_segment)
+
+
+def promotion_results(spark: SparkSession, base: str) -> DataFrame:
+    """What each promotion brought and cost, and how often it was misused."""
+    t = _t(spark, base)
+    return reports.promotion_results(t.bookings, t.dim_promotion, t.dim_channel)
+
+
+def guest_return_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Returning guests by month of their first stay and months since then."""
+    return reports.guest_return_cohorts(_t(spark, base).bookings)
+
+
+def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Posted against booked rooms and gross per stay date and room type."""
+    t = _t(spark, base)
+    return reports.revenue_reconciliation(t.room_revenue_daily, t.bookings)
+
+
+def rate_parity(spark: SparkSession, base: str) -> DataFrame:
+    """Hotels at different prices on different platforms for the same stay."""
+    return reports.rate_parity(_t(spark, base).price_snapshots)
+
+
+def own_price_position_by_room_class(spark: SparkSession, base: str) -> DataFrame:
+    """Own rates per room type against the market's prices of the same room class."""
+    t = _t(spark, base)
+    return reports.own_price_position_by_room_class(t.dim_room_type, t.bookings, latest_snapshots(spark, base))
+
+
+def stay_demand_forecast(spark: SparkSession, base: str, as_of=reports.DEFAULT_FORECAST_AS_OF) -> DataFrame:
+    """Rooms expected on each of the 92 stay dates after the as-of day."""
+    return reports.stay_demand_forecast(_t(spark, base).room_revenue_daily, as_of)
+
+
+def review_text_contact_scrub(spark: SparkSession, base: str) -> DataFrame:
+    """Guest reviews with phone numbers and e-mail addresses masked."""
+    return reviews.mask_contacts(_t(spark, base).guest_reviews)

@@ -95,6 +95,23 @@ class Warehouse:
         self.ensure()
         df.write.mode("append").format("parquet").saveAsTable(self.name(table))
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Give a table new contents: they are written aside, then the table's name is pointed at them.
+
+        Until then readers find the old contents, also when the write fails.  Only new columns
+        or types need the table to be created anew.  The old files stay for running readers.
+        """
+        self.ensure()
+        home = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        path = f"{home}/{table}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        stored = self.read(table)
+        if stored is not None and [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in df.schema]:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source="parquet")
+
 
 def calendar_keys(spark: SparkSession, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
     """The yyyyMMdd keys of the stay span; a few hundred rows, safe to broadcast."""
@@ -211,7 +228,8 @@ def load_table(
     """Load one batch into ``warehouse``: rules, key checks, then append rows with new keys.
 
     Returns the counts.  In a live load, inserted rows are appended to the
-    table and rejected rows, with their reasons, to ``<table>_quarantine``.
+    table and rejected rows, with their reasons, to ``<table>_quarantine``,
+    unless an earlier load has put them there.
     In a preview nothing is written and the would-be rows are remembered in
     ``parents`` so that child tables see them as a live run would.
     """
@@ -272,11 +290,14 @@ def load_table(
     try:
         # Rejection does not depend on the stored keys, so recomputing the
         # rejected rows after the append gives the same rows.
-        warehouse.append(
-            f"{spec.name}_quarantine",
-            tagged.where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations")),
-            result.rejected,
-        )
+        rejected = tagged.where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations"))
+        quarantine = f"{spec.name}_quarantine"
+        known = warehouse.read(quarantine) if result.rejected else None
+        if known is not None:
+            # A row that comes again is already there.
+            row = F.md5(F.to_json(F.struct(*data_cols)))
+            rejected = rejected.withColumn("_row", row).join(known.select(row.alias("_row")), "_row", "left_anti").drop("_row")
+        warehouse.append(quarantine, rejected, result.rejected)
     except Exception as error:
         result.status, result.reason = "error", str(error)
         result.errors += 1

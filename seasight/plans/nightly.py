@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seasight.functions import classify_room, utc_date
+from seasight.operators import hotels
 from seasight.plans import marts
-from seasight.plans.load import Warehouse, load_all, results_frame
+from seasight.plans.load import RESULT_SCHEMA, LoadResult, Warehouse, load_all, results_frame
 
 MART_ORDER = (
     "mart_cost_analysis_daily",
@@ -14,6 +19,7 @@ MART_ORDER = (
     "mart_own_vs_market_price",
 )
 MART_PROPERTY = "seasight.mart"
+MART_TABLES = ("room_revenue_daily", "room_cost_daily", "room_inventory_daily", "price_snapshots", "dim_hotel", "dim_cost_category")
 
 
 def build_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -74,7 +80,7 @@ def publish_marts(built: dict, warehouse: Warehouse, replace_tables: bool = Fals
     published: dict[str, DataFrame] = {}
     for name in MART_ORDER:
         mart = built[name](published) if callable(built[name]) else built[name]
-        mart.write.mode("overwrite").format("parquet").saveAsTable(warehouse.name(name))
+        warehouse.replace(name, mart)
         spark.sql(f"ALTER TABLE {warehouse.name(name)} SET TBLPROPERTIES ('{MART_PROPERTY}' = 'true')")
         published[name] = warehouse.read(name)
         counts.append((name, published[name].count()))
@@ -93,8 +99,64 @@ def nightly_refresh(spark: SparkSession, inputs: dict[str, DataFrame], pages: Da
     results = load_all(spark, inputs, warehouse)
     if pages is not None and snapshots_from_pages is not None:
         snapshots_from_pages(spark, pages, warehouse)
-    names = ("room_revenue_daily", "room_cost_daily", "room_inventory_daily", "price_snapshots", "dim_hotel", "dim_cost_category")
-    published = publish_marts(mart_builders(warehouse_tables(warehouse, names)), warehouse, replace_tables=False)
+    published = publish_marts(mart_builders(warehouse_tables(warehouse, MART_TABLES)), warehouse, replace_tables=False)
     loads = results_frame(spark, results).selectExpr("concat('load:', table_name) AS step", "inserted AS row_count", "status")
     marts_out = published.selectExpr("concat('publish:', mart_name) AS step", "row_count", "'ok' AS status")
     return loads.unionByName(marts_out)
+
+
+def landed_by(inputs: dict[str, DataFrame], run_date: dt.date) -> dict[str, DataFrame]:
+    """What the landing tables hold at the end of ``run_date`` (UTC): bookings, reviews and snapshots up to that day."""
+    end = run_date + dt.timedelta(days=1)
+    midnight = dt.datetime.combine(end, dt.time(), dt.timezone.utc)
+    before = {"bookings": ("booking_date", end), "guest_reviews": ("review_date", end), "price_snapshots": ("snapshot_datetime", midnight)}
+    return {name: df.where(F.col(before[name][0]) < F.lit(before[name][1])) if name in before else df for name, df in inputs.items()}
+
+
+def add_unknown_hotels(snapshots: DataFrame, warehouse: Warehouse) -> int:
+    """Store a dimension row for every hotel name in ``snapshots`` that resolves to none; returns how many."""
+    new = hotels.register_hotels(snapshots, warehouse.read("dim_hotel")).checkpoint()
+    count = new.count()
+    warehouse.append("dim_hotel", new, count)
+    return count
+
+
+def run_night(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: Warehouse, run_date: dt.date) -> DataFrame:
+    """Load what has landed by ``run_date`` into a lasting warehouse, register new hotels and publish the marts again.
+
+    Only rows whose key is not stored yet are added, so a missed night is made
+    up by the next one and a repeated night adds nothing.  Returns the load
+    results with the run date and, for a failed write, its cause.
+    """
+    landed = landed_by(inputs, run_date)
+    results = load_all(spark, {"dim_hotel": landed.pop("dim_hotel")}, warehouse)
+    if warehouse.exists("dim_hotel"):
+        added = add_unknown_hotels(landed["price_snapshots"], warehouse)
+        results[0].rows_read += added
+        results[0].inserted += added
+    results += load_all(spark, landed, warehouse)
+    publish_marts(mart_builders(warehouse_tables(warehouse, MART_TABLES)), warehouse)
+    return night_report(spark, results, run_date)
+
+
+def night_report(spark: SparkSession, results: list[LoadResult], run_date: dt.date) -> DataFrame:
+    rows = [(run_date, *r.row(), r.reason) for r in results]
+    return spark.createDataFrame(rows, f"run_date date, {RESULT_SCHEMA}, error string")
+
+
+def relabel_room_classes(warehouse: Warehouse, table: str = "price_snapshots") -> DataFrame:
+    """Give stored snapshots the room class of today's keywords; returns the changed rows per observation month.
+
+    Rows without room text keep their label, and a table without changes is not rewritten.
+    """
+    stored = warehouse.read(table)
+    old, new = F.col("mapped_room_type_id"), F.coalesce(classify_room("room_type_raw"), "mapped_room_type_id")
+    changes = (
+        stored.where(~old.eqNullSafe(new))
+        .groupBy(F.date_format(utc_date("snapshot_datetime"), "yyyy-MM").alias("observed_month"), old.alias("old_class"), new.alias("new_class"))
+        .agg(F.count(F.lit(1)).alias("rows_changed"))
+        .checkpoint()
+    )
+    if changes.head(1):
+        warehouse.replace(table, stored.withColumn("mapped_room_type_id", new))
+    return changes

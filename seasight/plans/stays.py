@@ -39,6 +39,12 @@ def is_stayed() -> Column:
     )
 
 
+def settled_stays(bookings: DataFrame) -> DataFrame:
+    """Stayed bookings, re-sent copies once, without any booking that also has a cancelled row."""
+    gone = bookings.where(_status() == "CANCELLED").select("booking_id").distinct()
+    return bookings.where(F.coalesce(is_stayed(), F.lit(False))).distinct().join(gone, "booking_id", "left_anti")
+
+
 def booking_measures(bookings: DataFrame) -> DataFrame:
     """Nights, lead time and contribution (gross less commission and promotion) per booking row."""
     contribution = money("gross_room_revenue") - money("commission_amount") - money("promotion_cost")
@@ -480,8 +486,7 @@ def booking_pace(bookings: DataFrame, buckets=PACE_BUCKETS) -> DataFrame:
     ``late``; a booking without a booking date forms ``unknown``.  Re-sent
     copies count once, and a booking that also has a cancelled row not at all.
     """
-    gone = bookings.where(F.upper(F.trim("booking_status")) == "CANCELLED").select("booking_id").distinct()
-    per_night = bookings.distinct().join(gone, "booking_id", "left_anti").where(F.coalesce(is_stayed(), F.lit(False))).select(
+    per_night = settled_stays(bookings).select(
         "booking_date",
         "gross_room_revenue",
         F.datediff("checkout_date", "checkin_date").alias("_n"),
