@@ -7,9 +7,12 @@ text and then cast by name.  A byte-order mark is removed by Spark's reader.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from seasight.plans.load import LoadResult, Warehouse, load_table
 from seasight.tables import SCHEMAS, SNAPSHOT_COLUMNS, SPECS
@@ -30,9 +33,24 @@ def _csv_reader(spark: SparkSession, multiline: bool):
     )
 
 
+def _files_by_header(spark: SparkSession, path) -> list[list[str]]:
+    """The files under ``path``, those with the same header line together; files without a line are left out."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    headers = lines.groupBy("file_path").agg(F.regexp_replace(F.min_by("value", "line"), "^\ufeff|\\s+$", "").alias("header"))
+    return sorted([unquote(file) for file in r["files"]] for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).select("files").collect())
+
+
 def csv_text(spark: SparkSession, path, multiline: bool = False) -> DataFrame:
-    """All columns as text by header name; empty fields are null, other text is kept exactly."""
-    df = _csv_reader(spark, multiline).csv(path)
+    """All columns as text by header name; empty fields are null, other text is kept exactly.
+
+    Spark reads a folder's files by the header of one of them, so files whose
+    headers differ are read apart and put together by column name; a column
+    that a file lacks is null there.
+    """
+    groups = _files_by_header(spark, path) if len(spark.read.text(path).inputFiles()) > 1 else []
+    reader = _csv_reader(spark, multiline)
+    parts = [reader.csv(files) for files in groups] if len(groups) > 1 else [reader.csv(path)]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns])
 
 
@@ -55,13 +73,18 @@ def csv_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 
 
 def read_landing_csv(spark: SparkSession, path, table: str, multiline: bool = True) -> DataFrame:
-    """A registered table's landing CSV file(s) (a path or a list of paths), cast by column name to the registered types."""
+    """A registered table's landing CSV file(s) (a path or a list of paths), cast by column name to the registered types.
+
+    Whole numbers may be written with decimals, such as ``99.0``.
+    """
     text = csv_text(spark, path, multiline)
     schema = SCHEMAS[table]
     cols = []
     for f in schema.fields:
         if f.name in text.columns:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+            whole = isinstance(f.dataType, IntegerType | LongType)
+            value = F.regexp_replace(f.name, r"^([+-]?[0-9]+)\.0*$", "$1") if whole else F.col(f.name)
+            cols.append(value.try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return text.select(*cols)

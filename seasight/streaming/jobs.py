@@ -23,12 +23,15 @@ from seasight.tables import SCHEMAS, SNAPSHOT_COLUMNS, SPECS
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the landing files of one registered table, read with its schema."""
+    """A stream of the landing files of one registered table, read with its schema.
+
+    A CSV file whose header has other names or another order stops the stream.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True).option("timeZone", "UTC")
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True).option("timeZone", "UTC").option("enforceSchema", False)
     return reader.format(fmt).load(folder)
 
 

@@ -34,3 +34,15 @@ def test_landing_profile_counts_lines(spark):
         f.write("x\n")
     got = [(r.file_name, r.size_bytes, r.rows) for r in landing.landing_profile(spark, folder).collect()]
     assert got == [("empty.csv", 0, 0), ("h.csv", 4, 0), ("t.csv", 11, 2)]
+
+
+def test_columns_are_matched_by_each_files_header(spark):
+    folder = tempfile.mkdtemp(prefix="landing csv ")
+    # Made-up landing files with the same columns in another order, and one column missing.
+    texts = {"a": "\ufeffroom_type_id,room_type_name\n1,Sea\n", "b 1%": "room_type_name,room_type_id\nHill,2.0\n", "c": "room_type_id\n3.5\n", "d": "", "e": "room_type_id,room_type_name\n4,Bay\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = landing.read_landing_csv(spark, folder, "dim_room_type").select("room_type_id", "room_type_name").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, "Sea"), (2, "Hill"), (4, "Bay"), (None, None)]
+    assert sorted(r.room_type_name or "" for r in landing.csv_scan(spark, folder).collect()) == ["", "Bay", "Hill", "Sea"]
