@@ -384,9 +384,11 @@ def resolve_hotels(spark: SparkSession, base: str) -> DataFrame:
     return hotels.resolve_hotels(t.price_snapshots, t.dim_hotel)
 
 
-def register_hotels(spark: SparkSession, base: str) -> DataFrame:
-    """New dimension rows for scraped names that resolve to nothing."""
+def register_hotels(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """New dimension rows for scraped names that resolve to nothing; a named warehouse also stores them in its dimension."""
     t = _t(spark, base)
+    if warehouse:
+        return nightly.add_unknown_hotels(t.price_snapshots, load.Warehouse(spark, warehouse))
     return hotels.register_hotels(t.price_snapshots, t.dim_hotel)
 
 

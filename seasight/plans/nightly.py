@@ -11,6 +11,7 @@ from seasight.functions import classify_room, utc_date
 from seasight.operators import hotels
 from seasight.plans import marts
 from seasight.plans.load import RESULT_SCHEMA, LoadResult, Warehouse, load_all, results_frame
+from seasight.session import shared_dir
 
 MART_ORDER = (
     "mart_cost_analysis_daily",
@@ -113,12 +114,12 @@ def landed_by(inputs: dict[str, DataFrame], run_date: dt.date) -> dict[str, Data
     return {name: df.where(F.col(before[name][0]) < F.lit(before[name][1])) if name in before else df for name, df in inputs.items()}
 
 
-def add_unknown_hotels(snapshots: DataFrame, warehouse: Warehouse) -> int:
-    """Store a dimension row for every hotel name in ``snapshots`` that resolves to none; returns how many."""
+def add_unknown_hotels(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store a dimension row for every hotel name in ``snapshots`` that resolves to none; returns the new rows."""
+    shared_dir(warehouse.spark)
     new = hotels.register_hotels(snapshots, warehouse.read("dim_hotel")).checkpoint()
-    count = new.count()
-    warehouse.append("dim_hotel", new, count)
-    return count
+    warehouse.append("dim_hotel", new)
+    return new
 
 
 def run_night(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: Warehouse, run_date: dt.date) -> DataFrame:
@@ -131,7 +132,7 @@ def run_night(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: Ware
     landed = landed_by(inputs, run_date)
     results = load_all(spark, {"dim_hotel": landed.pop("dim_hotel")}, warehouse)
     if warehouse.exists("dim_hotel"):
-        added = add_unknown_hotels(landed["price_snapshots"], warehouse)
+        added = add_unknown_hotels(landed["price_snapshots"], warehouse).count()
         results[0].rows_read += added
         results[0].inserted += added
     results += load_all(spark, landed, warehouse)
@@ -149,6 +150,7 @@ def relabel_room_classes(warehouse: Warehouse, table: str = "price_snapshots") -
 
     Rows without room text keep their label, and a table without changes is not rewritten.
     """
+    shared_dir(warehouse.spark)
     stored = warehouse.read(table)
     old, new = F.col("mapped_room_type_id"), F.coalesce(classify_room("room_type_raw"), "mapped_room_type_id")
     changes = (

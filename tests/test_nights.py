@@ -24,6 +24,9 @@ def test_later_nights_add_only_what_is_new(spark, sf_small):
     for a, b in zip(first, second):
         assert wh.read(a.table_name).count() == a.inserted + b.inserted
     assert hotels.items() <= {r.hotel_id: r.hotel_name for r in wh.read("dim_hotel").collect()}.items()
+    stored = wh.read("dim_hotel").count()
+    new = jobs.register_hotels(spark, sf_small, name).count()
+    assert wh.read("dim_hotel").count() == stored + new and jobs.register_hotels(spark, sf_small, name).count() == 0
     assert rejected and all(wh.read(t).count() == n for t, n in rejected.items())
     assert all(wh.read(m).count() > 0 for m in nightly.MART_ORDER)
 
