@@ -70,18 +70,19 @@ def fit(sample: DataFrame, min_docs: int = 5, penalty: float = 1e-3, steps: int
     words that tell nothing to zero.  No sample, or one grade alone, gives a
     model that returns that grade (0 without a sample) for every text.
     """
-    rows = sample.mapInArrow(_distinct_words, "grade int, words array<string>").toPandas()
-    grades = sorted(rows["grade"].unique().tolist())
+    rows = sample.mapInArrow(_distinct_words, "grade int, words array<string>").toArrow()
+    y = rows["grade"].to_numpy()
+    grades = np.unique(y).tolist()
     if len(grades) < 2:
         return OrdinalModel(grades, [])
-    sizes = rows["words"].map(len).to_numpy()
-    words, column = np.unique(np.concatenate(rows["words"].to_numpy()).astype(object), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), sizes)
+    lists = rows["words"].combine_chunks()
+    coded = lists.flatten().dictionary_encode()
+    words, column = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+    row = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
     common = np.bincount(column, minlength=len(words)) >= min_docs
     renumbered = np.cumsum(common) - 1
     row, column, words = row[common[column]], renumbered[column[common[column]]], words[common]
     # Each grade weighs the same, whatever its share of the sample.
-    y = rows["grade"].to_numpy()
     share = {g: 1 / (len(grades) * (y == g).sum()) for g in grades}
     weight = np.array([share[g] for g in y])
     above = np.stack([y > g for g in grades[:-1]]).astype(float)
