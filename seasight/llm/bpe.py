@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from seasight.llm.sizes import in_slices
+
 # The split pattern of byte-level BPE vocabularies: contractions, letters, digits, other signs, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A single space between two visible characters always starts a new piece.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 CACHED_WORDS, LONGEST_CACHED = 800_000, 64
 SHORT = 40
-ROWS_AT_ONCE = 1000
 
 
 def _byte_signs() -> dict[str, int]:
@@ -35,16 +36,22 @@ def _byte_signs() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(vocabulary: dict) -> list[bytes]:
+    """What each id stands for."""
+    signs = _byte_signs()
+    text_of = {i: bytes(signs[c] for c in token) for token, i in vocabulary["model"]["vocab"].items()}
+    text_of |= {t["id"]: t["content"].encode() for t in vocabulary["added_tokens"]}
+    return [text_of.get(i, b"") for i in range(max(text_of) + 1)]
+
+
 class ByteBpe:
     """A vocabulary file of the ``tokenizers`` format, with byte-level splitting and no normaliser."""
 
     def __init__(self, spec: str):
         vocabulary = json.loads(spec)
         model, signs = vocabulary["model"], _byte_signs()
-        text_of = {i: bytes(signs[c] for c in token) for token, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
-        text_of |= {i: t.encode() for t, i in self.special.items()}
-        self.bytes_of = [text_of.get(i, b"") for i in range(max(text_of) + 1)]
+        self.bytes_of = token_bytes(vocabulary)
         self.special_cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.byte_ids = [0] * 256
         for token, i in model["vocab"].items():
@@ -202,28 +209,27 @@ class ByteBpe:
                     del known[w]
         return out
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
+def text_of(packed: bytes, tokens: list[bytes]) -> str:
+    """The text of packed ids; bytes that aren't UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
 
 
 def _with_column(df: DataFrame, name: str, kind) -> StructType:
     return StructType([f for f in df.schema.fields if f.name.lower() != name.lower()] + [StructField(name, kind)])
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind, spec, work) -> DataFrame:
-    """``df`` with ``target`` = ``work(tokenizer, values of source)``, a bounded number of rows at a time."""
+def _mapped(df: DataFrame, source: str, target: str, kind, prepare: Callable[[], Callable[[list], list]]) -> DataFrame:
+    """``df`` with ``target`` made of the values of ``source`` by the function that ``prepare`` gives each task."""
     schema = _with_column(df, target, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteBpe(spec.value)
+        work = prepare()
         arrow = pa.string() if isinstance(kind, StringType) else pa.binary()
-        for whole in batches:
-            for start in range(0, len(whole), ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
-                made = pa.array(work(tokenizer, batch.column(source).to_pylist()), arrow)
-                kept = [f.name for f in schema.fields[:-1]]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], [*kept, target])
+        kept = [f.name for f in schema.fields[:-1]]
+        for batch in in_slices(batches):
+            made = pa.array(work(batch.column(source).to_pylist()), arrow)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], [*kept, target])
 
     return df.mapInArrow(run, schema)
 
@@ -235,10 +241,20 @@ def encode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str
     empty and gives no ids.  A column named ``ids_col`` is replaced.
     """
     spec = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return _mapped(df, text_col, ids_col, BinaryType(), spec, lambda t, texts: t.encode([x or "" for x in texts]))
+
+    def prepare() -> Callable[[list], list]:
+        tokenizer = ByteBpe(spec.value)
+        return lambda texts: tokenizer.encode([x or "" for x in texts])
+
+    return _mapped(df, text_col, ids_col, BinaryType(), prepare)
 
 
 def decode(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``df`` with the text of every packed id sequence; null ids give an empty text."""
     spec = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return _mapped(df, ids_col, text_col, StringType(), spec, lambda t, ids: [t.decode(x or b"") for x in ids])
+
+    def prepare() -> Callable[[list], list]:
+        tokens = token_bytes(json.loads(spec.value))
+        return lambda ids: [text_of(x or b"", tokens) for x in ids]
+
+    return _mapped(df, ids_col, text_col, StringType(), prepare)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from seasight.llm.passages import Units, covered, with_repeats
+from seasight.llm.sizes import in_slices
 
 
 def _lines(text: str | None) -> list[bytes]:
@@ -30,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 2) -> DataFrame:
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, removed = [], []
             for text, repeats in zip(batch.column("text").to_pylist(), batch.column("_repeats")):
                 gone = covered(text, units, repeats.as_py()).tolist() if repeats.is_valid else []

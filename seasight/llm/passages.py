@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasight.llm.sizes import broadcast_if_small
+from seasight.llm.sizes import broadcast_if_small, in_slices
 
 STEP = 0x9E3779B97F4A7C15
 MIX = 0xD6E8FEB86659FD93
@@ -84,7 +84,7 @@ def _places(docs: DataFrame, units: Units) -> DataFrame:
     """``doc``, ``place``, ``times``: the hashes picked in every document, equal ones counted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             parts = []
             for text in batch.column("text"):
                 _, picked, hashes = windows(text.as_py(), units)
@@ -101,7 +101,7 @@ def _stretches(docs: DataFrame, units: Units) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             parts = []
             for text, wanted in zip(batch.column("text"), batch.column("places")):
                 whole, picked, hashes = windows(text.as_py(), units)

@@ -1,13 +1,17 @@
-"""Broadcasting only what is known to be small."""
+"""Bounds on what a broadcast or a Python worker holds."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasight.session import shared_dir
 
 MOST_ROWS = 1_000_000
+ROWS_AT_ONCE = 1000
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
@@ -19,3 +23,10 @@ def broadcast_if_small(df: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     shared_dir(df.sparkSession)
     stored = df.checkpoint()
     return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds Python copies and results of few texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seasight.llm.passages import Units, covered, with_repeats
+from seasight.llm.sizes import in_slices
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -40,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, block: int = 20) -> DataFrame:
     rows = with_repeats(docs.select("doc_id", "text"), units)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             n_words, factors, removed, kept = [], [], [], []
             for text, repeats in zip(batch.column("text"), batch.column("_repeats")):
                 words = _words(text.as_py())

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasight.llm.sizes import broadcast_if_small
+from seasight.llm.sizes import broadcast_if_small, in_slices
 
 WORD = re.compile(r"\w+")
 PARTS = 8
@@ -56,7 +56,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, grade_col: str, per_grad
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         words = [sorted(set(WORD.findall((t or "").lower()))) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(words, pa.list_(pa.string()))], ["grade", "words"])
 
