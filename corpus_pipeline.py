@@ -40,8 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to the text again."""
-    vocabulary = default_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs, default_vocabulary()).select(
         "doc_id",
         "lang",
         "source",

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 
 from seasight.llm.sizes import in_slices
 
@@ -215,21 +215,18 @@ def text_of(packed: bytes, tokens: list[bytes]) -> str:
     return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def _with_column(df: DataFrame, name: str, kind) -> StructType:
-    return StructType([f for f in df.schema.fields if f.name.lower() != name.lower()] + [StructField(name, kind)])
-
-
-def _mapped(df: DataFrame, source: str, target: str, kind, prepare: Callable[[], Callable[[list], list]]) -> DataFrame:
-    """``df`` with ``target`` made of the values of ``source`` by the function that ``prepare`` gives each task."""
-    schema = _with_column(df, target, kind)
+def _mapped(df: DataFrame, source: str, targets: dict[str, DataType], prepare: Callable[[], Callable[[list], list[list]]]) -> DataFrame:
+    """``df`` with the columns ``targets``, made of the values of ``source`` by the function that ``prepare`` gives each task."""
+    replaced = {name.lower() for name in targets}
+    kept = [f for f in df.schema.fields if f.name.lower() not in replaced]
+    schema = StructType([*kept, *(StructField(name, kind) for name, kind in targets.items())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
-        arrow = pa.string() if isinstance(kind, StringType) else pa.binary()
-        kept = [f.name for f in schema.fields[:-1]]
+        kinds = [pa.string() if isinstance(kind, StringType) else pa.binary() for kind in targets.values()]
         for batch in in_slices(batches):
-            made = pa.array(work(batch.column(source).to_pylist()), arrow)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], [*kept, target])
+            made = [pa.array(values, kind) for values, kind in zip(work(batch.column(source).to_pylist()), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *made], schema.names)
 
     return df.mapInArrow(run, schema)
 
@@ -242,19 +239,35 @@ def encode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str
     """
     spec = df.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def prepare() -> Callable[[list], list]:
+    def prepare() -> Callable[[list], list[list]]:
         tokenizer = ByteBpe(spec.value)
-        return lambda texts: tokenizer.encode([x or "" for x in texts])
+        return lambda texts: [tokenizer.encode([x or "" for x in texts])]
 
-    return _mapped(df, text_col, ids_col, BinaryType(), prepare)
+    return _mapped(df, text_col, {ids_col: BinaryType()}, prepare)
 
 
 def decode(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``df`` with the text of every packed id sequence; null ids give an empty text."""
     spec = df.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def prepare() -> Callable[[list], list]:
+    def prepare() -> Callable[[list], list[list]]:
         tokens = token_bytes(json.loads(spec.value))
-        return lambda ids: [text_of(x or b"", tokens) for x in ids]
+        return lambda ids: [[text_of(x or b"", tokens) for x in ids]]
+
+    return _mapped(df, ids_col, {text_col: StringType()}, prepare)
+
+
+def encode_and_decode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str = "decoded") -> DataFrame:
+    """``decode`` of ``encode`` in one pass, so that a task needs one Python worker and one vocabulary, not two."""
+    spec = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def prepare() -> Callable[[list], list[list]]:
+        tokenizer = ByteBpe(spec.value)
+
+        def work(texts: list) -> list[list]:
+            ids = tokenizer.encode([x or "" for x in texts])
+            return [ids, [text_of(x, tokenizer.bytes_of) for x in ids]]
+
+        return work
 
-    return _mapped(df, ids_col, text_col, StringType(), prepare)
+    return _mapped(df, text_col, {ids_col: BinaryType(), decoded_col: StringType()}, prepare)

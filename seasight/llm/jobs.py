@@ -64,9 +64,8 @@ def default_vocabulary() -> str:
 
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(_table(spark, base, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, default_vocabulary()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
