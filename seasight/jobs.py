@@ -21,7 +21,7 @@ from seasight.operators.keys import KeyCheck
 from seasight.operators import snapshots as snapshots_ops
 from seasight.plans import coverage, load, marts, nightly, reports, stays
 from seasight.plans import snapshots as snapshot_plan
-from seasight.session import fresh_dir
+from seasight.session import fresh_dir, shared_dir
 from seasight.sources import warehouse
 from seasight.tables import LOAD_ORDER, SPECS, Tables
 
@@ -400,7 +400,8 @@ def hotel_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshots_into_warehouse(spark: SparkSession, pages: DataFrame, wh: load.Warehouse) -> DataFrame:
     """Register unseen hotels in the stored dimension, then append new snapshots; returns the built rows."""
-    typed = snapshot_plan.typed_offers(pages)
+    shared_dir(spark)
+    typed = snapshot_plan.typed_offers(pages).checkpoint()  # read several times below; pages are parsed once
     new = snapshot_plan.new_hotels_from_offers(typed, wh.read("dim_hotel"))
     wh.append("dim_hotel", new)
     built = snapshot_plan.build_snapshots(typed, wh.read("dim_hotel"))

@@ -10,6 +10,8 @@ aggregation that follows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -429,45 +431,43 @@ def qa_checks(
     rev = reviews.agg(F.sum(on_scale).alias("_rs"), F.count(on_scale).alias("_rn"))
     total = monthly.where(F.col("month_number") == "TOTAL").select(F.col("avg_profitpar").alias("_pp"))
 
-    def check(df: DataFrame, name: str, detail: str) -> DataFrame:
-        n = F.col(name).cast("bigint")
-        return df.select(
-            F.lit(name).alias("check_name"),
-            F.when(n == 0, "PASS").otherwise("FAIL").alias("status"),
-            n.alias("failed_rows"),
-            F.lit(None).cast("double").alias("metric_value"),
-            F.lit(detail).alias("details"),
-        )
-
-    def metric(df: DataFrame, name: str, value: Column, detail: str) -> DataFrame:
-        return df.select(
+    def row(name: str, status: Column, failed: Column, value: Column, detail: str) -> Column:
+        return F.struct(
             F.lit(name).alias("check_name"),
-            F.lit("INFO").alias("status"),
-            F.lit(None).cast("bigint").alias("failed_rows"),
+            status.alias("status"),
+            failed.cast("bigint").alias("failed_rows"),
             value.cast("double").alias("metric_value"),
             F.lit(detail).alias("details"),
         )
 
-    # Every part is a single-row aggregate; the report is their union.
+    def check(name: str, detail: str) -> Column:
+        return row(name, F.when(F.col(name) == 0, "PASS").otherwise("FAIL"), F.col(name), F.lit(None), detail)
+
+    def metric(name: str, value: Column, detail: str) -> Column:
+        return row(name, F.lit("INFO"), F.lit(None), value, detail)
+
+    # Every part is a single-row aggregate, computed once and turned into its rows of the report.
     parts = [
-        check(over, "no_overbooking", "stay dates and room types with more stayed nights than rooms"),
-        check(dup_ids, "unique_booking_id", "booking ids that occur more than once"),
-        check(counts, "checkout_after_checkin", "stayed bookings whose checkout is missing or not after check-in"),
-        check(counts, "non_negative_gross", "bookings with negative gross room revenue"),
-        check(counts, "stay_dates_within_season", "bookings starting before or ending after the season"),
-        metric(counts, "cancellation_rate_pct", ratio("_cancelled", "_all", 2, 100), "cancelled bookings over all bookings"),
-        metric(rev, "avg_review_score", F.when(F.col("_rn") > 0, ratio("_rs", "_rn", 2)), "mean review score on the 1 to 10 scale"),
-        metric(
+        (over, check("no_overbooking", "stay dates and room types with more stayed nights than rooms")),
+        (dup_ids, check("unique_booking_id", "booking ids that occur more than once")),
+        (
+            counts,
+            check("checkout_after_checkin", "stayed bookings whose checkout is missing or not after check-in"),
+            check("non_negative_gross", "bookings with negative gross room revenue"),
+            check("stay_dates_within_season", "bookings starting before or ending after the season"),
+            metric("cancellation_rate_pct", ratio("_cancelled", "_all", 2, 100), "cancelled bookings over all bookings"),
+        ),
+        (rev, metric("avg_review_score", F.when(F.col("_rn") > 0, ratio("_rs", "_rn", 2)), "mean review score on the 1 to 10 scale")),
+        (
             total,
-            "profitpar_vs_target",
-            F.round(F.col("_pp").cast("decimal(20,2)") - F.lit(target), 2),
-            "ProfitPAR over the whole span less the target",
+            metric(
+                "profitpar_vs_target",
+                F.round(F.col("_pp").cast("decimal(20,2)") - F.lit(target), 2),
+                "ProfitPAR over the whole span less the target",
+            ),
         ),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [df.select(F.inline(F.array(*rows))) for df, *rows in parts])
 
 
 # Days booked ahead of the stay night, as (label, first day, last day); the last is open-ended.
