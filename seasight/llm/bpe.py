@@ -36,12 +36,12 @@ def _byte_signs() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def token_bytes(vocabulary: dict) -> list[bytes]:
-    """What each id stands for."""
+def token_bytes(vocabulary: dict) -> np.ndarray:
+    """What each id stands for, as an array of ``bytes`` objects that many ids can be looked up in at once."""
     signs = _byte_signs()
     text_of = {i: bytes(signs[c] for c in token) for token, i in vocabulary["model"]["vocab"].items()}
     text_of |= {t["id"]: t["content"].encode() for t in vocabulary["added_tokens"]}
-    return [text_of.get(i, b"") for i in range(max(text_of) + 1)]
+    return np.array([text_of.get(i, b"") for i in range(max(text_of) + 1)], object)
 
 
 class ByteBpe:
@@ -210,9 +210,9 @@ class ByteBpe:
         return out
 
 
-def text_of(packed: bytes, tokens: list[bytes]) -> str:
+def text_of(packed: bytes, tokens: np.ndarray) -> str:
     """The text of packed ids; bytes that aren't UTF-8 become replacement characters."""
-    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+    return b"".join(tokens[np.frombuffer(packed, "<u4")].tolist()).decode("utf-8", "replace")
 
 
 def _mapped(df: DataFrame, source: str, targets: dict[str, DataType], prepare: Callable[[], Callable[[list], list[list]]]) -> DataFrame:
