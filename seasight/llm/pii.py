@@ -41,7 +41,8 @@ def _card(hit: Column) -> Column:
 class Kind:
     """What ``pattern`` matches and ``keep`` passes is proposed; ``base`` spans are reported whatever the votes.
 
-    ``strict`` and ``known`` are the patterns of the first two labelers.
+    ``strict`` and ``known`` are the patterns of the first two labelers.  Every
+    text with a span to propose contains ``sign`` and a match of ``digits``.
     Quantifiers that never have to give back are possessive, so that long runs
     of digits or letters cost linear time and no stack.
     """
@@ -53,15 +54,22 @@ class Kind:
     keep: Callable[[Column], Column] | None = None
     sign: str | None = None
     base: bool = False
+    digits: str | None = None
+
+    def may_be_in(self, text: Column) -> Column | None:
+        """A cheap condition that every text with a span of this kind meets."""
+        if self.sign:
+            return text.contains(self.sign)
+        return text.rlike(self.digits) if self.digits else None
 
 
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", r"^[A-Za-z0-9][^@]*@.*\.[A-Za-z]{2,}$", r"\.(com|org|net|edu|de|fr|es|uk|io)$", None, "@", True),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"^(?!0)[0-9.]+$", r"^(10|127|172|192)\.", lambda h: h.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"), ".", True),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"^([0-9]{13,19}|[0-9]{4}([ -][0-9]{4}){3})$", "^[3-6]", _card, None, True),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"^([0-9]{13,19}|[0-9]{4}([ -][0-9]{4}){3})$", "^[3-6]", _card, None, True, r"[0-9](?:[\x20-]?[0-9]){12}"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"^\+[0-9]{1,3}[ (.-]", r"^\+(1|33|34|39|44|49|84)\b", lambda h: F.length(_digits(h)).between(9, 15), "+", True),
-    Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", r"^\([0-9]{3}\) ", "555"),
-    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "^(?!000|666|9)", "^$"),
+    Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", r"^\([0-9]{3}\) ", "555", digits="[0-9]{3}"),
+    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "^(?!000|666|9)", "^$", digits="[0-9]{3}"),
     Kind("person", rf"\b(?:{'|'.join(FIRST_NAMES)})\x20[A-Z][a-z]+", r" [A-Z][a-z]{2,}$", f"^({'|'.join(FIRST_NAMES)}) "),
 )
 VOTES = ("form", "gazetteer", "context")
@@ -70,7 +78,7 @@ VOTES = ("form", "gazetteer", "context")
 def propose(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """``doc_id``, ``found``: proposed spans with their votes (1 for, -1 against, 0 none), by kind, then start."""
     text = F.coalesce("text", F.lit(""))
-    spans = [sp.spans(F.col("text"), k.pattern, no, k.name, k.keep, F.col("text").contains(k.sign) if k.sign else F.col("digits") | (k.name == "person")) for no, k in enumerate(kinds)]
+    spans = [sp.spans(F.col("text"), k.pattern, no, k.name, k.keep, k.may_be_in(F.col("text"))) for no, k in enumerate(kinds)]
 
     def vote(span: Column, patterns: list[str]) -> Column:
         return reduce(lambda other, k: F.when(span["no"] == k[0], span["hit"].rlike(k[1])).otherwise(other), enumerate(patterns), F.lit(False))
@@ -85,7 +93,7 @@ def propose(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
             F.when(before.rlike(POINTS_TO), 1).when(before.rlike(POINTS_AWAY), -1).otherwise(0).alias("context"),
         )
 
-    found = docs.select("doc_id", text.alias("text"), text.rlike("[0-9]{3}").alias("digits")).select("doc_id", "text", F.concat(*spans).alias("found"))
+    found = docs.select("doc_id", text.alias("text")).select("doc_id", "text", F.concat(*spans).alias("found"))
     return found.select("doc_id", F.when(F.size("found") > 0, F.transform("found", with_votes)).otherwise(F.array()).alias("found"))
 
 
