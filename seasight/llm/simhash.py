@@ -44,15 +44,19 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` of every document."""
+    """The columns of ``docs`` but ``text``, and the ``fingerprint`` of every document."""
+    others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(found, pa.int64())], [*others, "fingerprint"])
 
-    rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(run, StructType([rows.schema["doc_id"], StructField("fingerprint", LongType())]))
+    return docs.mapInArrow(run, StructType([*(docs.schema[c] for c in others), StructField("fingerprint", LongType())]))
+
+
+def _hex(fingerprint: str) -> F.Column:
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
 def block_keys(fingerprint: F.Column, max_bits: int, blocks: int) -> F.Column:
@@ -133,7 +137,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, blocks
     have none.  Repeated rows stay repeated.
     """
     shared_dir(docs.sparkSession)
-    marked = fingerprints(docs, shingle).checkpoint()
+    marked = fingerprints(docs.select("doc_id", "text"), shingle).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     components = connected_components(near_links(distinct.select("fingerprint"), max_bits, blocks))
     grouped = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
@@ -141,25 +145,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, blocks
     )
     named = grouped.groupBy("group_fingerprint").agg(F.min("first_id").alias("component_id"))
     of = grouped.select("fingerprint", "group_fingerprint").join(named, "group_fingerprint")
-    return marked.join(of, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group_fingerprint"
-    )
+    return marked.join(of, "fingerprint").select("doc_id", _hex("fingerprint").alias("fingerprint"), "component_id", "group_fingerprint")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` left when every group of near duplicates keeps the document with its smallest ``doc_id``.
+    """The rows of ``docs`` left when every group of near duplicates keeps one, which has its smallest ``doc_id``.
 
-    Where a kept document's row is repeated, one of the rows stays.
+    An id tells rows apart only where it is not repeated; rows that share one,
+    or have none, are told apart by their fingerprints.
     """
     found = near_duplicates(docs, shingle, max_bits)
+    names_group = F.col("doc_id").eqNullSafe(F.col("component_id"))
     kept = (
-        found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy(F.col("doc_id").alias("_kept"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        found.groupBy(F.col("doc_id").alias("_kept"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max(names_group).alias("_names_group"))
+        .where("_names_group")
         .checkpoint()
     )
+    columns = [docs[c] for c in docs.columns]
     rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]))
-    single = rows.where("_rows = 1").select(*[docs[c] for c in docs.columns])
+    single = rows.where("_rows = 1").select(*columns)
     if not kept.where("_rows > 1").head(1):
         return single
-    return single.unionByName(rows.where("_rows > 1").select(*[docs[c] for c in docs.columns]).dropDuplicates(["doc_id"]))
+    chosen = found.where(names_group).groupBy("group_fingerprint").agg(F.min("fingerprint").alias("_print"), F.first("component_id").alias("_id"))
+    shared = fingerprints(rows.where("_rows > 1").select(docs["doc_id"], docs["text"], F.struct(*columns).alias("row")), shingle)
+    one_each = shared.withColumn("fingerprint", _hex("fingerprint")).dropDuplicates(["doc_id", "fingerprint"])
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("fingerprint") == F.col("_print"))
+    return single.unionByName(one_each.join(chosen, same, "left_semi").select("row.*"))
