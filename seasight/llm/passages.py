@@ -23,6 +23,7 @@ from seasight.llm.sizes import broadcast_if_small, in_slices
 STEP = 0x9E3779B97F4A7C15
 MIX = 0xD6E8FEB86659FD93
 NO_ID = -(2**63)
+SPARK_SEED = 42  # of the xxhash64 function
 
 
 @dataclass(frozen=True)
@@ -127,14 +128,14 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     Earlier means in a document with a smaller ``doc``, or before in the same
     one.  ``repeats`` lists (start, count, check): ``count`` windows from unit
     ``start`` on, the first of which has hash ``check``; a count of -1 means
-    the whole text.  Exact copies are settled by a digest of the text and leave
+    the whole text, if ``check`` is its hash.  Exact copies are settled by a digest of the text and leave
     the rest of the work.  Every group is reduced by a partial minimum or
     count before it is shuffled, and joined back, so none lies in one task.
     """
     texts = docs.where("text is not null").select("doc", F.xxhash64("text").alias("a"), F.md5("text").alias("b"))
     first_copy = texts.groupBy("a", "b").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("last > first")
-    copies = texts.join(first_copy, ["a", "b"]).where("doc > first").select("doc").distinct()
-    originals = _only(docs, copies, "left_anti")
+    copies = broadcast_if_small(texts.join(first_copy, ["a", "b"]).where("doc > first").select("doc", "a").distinct())
+    originals = docs.withColumn("a", F.xxhash64("text")).join(copies, ["doc", "a"], "left_anti").select("doc", "text")
 
     places = _places(originals, units)
     if units.few:
@@ -157,7 +158,7 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     )
     known = single.groupBy("window").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     others = single.join(known, "window").where(F.col("at") > F.col("first")).select("at.doc", "at.start", F.lit(1).alias("count"), F.col("window").alias("check"))
-    whole = copies.select("doc", F.lit(0).cast("long").alias("start"), F.lit(-1).alias("count"), F.lit(0).cast("long").alias("check"))
+    whole = copies.select("doc", F.lit(0).cast("long").alias("start"), F.lit(-1).alias("count"), F.col("a").alias("check"))
     found = later.unionByName(others).unionByName(whole)
     return found.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "check")).alias("repeats"))
 
@@ -168,11 +169,11 @@ def covered(text: str | None, units: Units, repeats: list[dict] | None) -> np.nd
     edges = np.zeros(size + 1, np.int64)
     if repeats and size >= units.window:
         start, count, check = (np.array([r[k] for r in repeats], np.int64) for k in ("start", "count", "check"))
-        if (count < 0).any():
+        # Texts that share an id have their repeats in one list; the hash tells whose they are.
+        if (count < 0).any() and xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), SPARK_SEED) in check[count < 0].view(np.uint64):
             return np.ones(size, bool)
         whole = windows(text, units)[0].view(np.int64)
-        # Texts that share an id have their repeats in one list; the hash tells whose they are.
-        own = (start + count <= len(whole)) & (whole[np.minimum(start, len(whole) - 1)] == check)
+        own = (count > 0) & (start + count <= len(whole)) & (whole[np.minimum(start, len(whole) - 1)] == check)
         np.add.at(edges, start[own], 1)
         np.add.at(edges, start[own] + count[own] + units.window - 1, -1)
     return np.cumsum(edges[:-1]) > 0
