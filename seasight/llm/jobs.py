@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasight.llm import bpe, decontaminate, language, lines, neighbours, pii, secrets, simhash, substrings, toxicity
+from seasight.llm import alignment, bpe, decontaminate, language, lines, neighbours, pii, quality, resampling, secrets, simhash, substrings, toxicity
 from seasight.llm import spans as sp
 
 
@@ -56,12 +56,22 @@ def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     return lines.remove_repeated_lines(_table(spark, base, "documents")).select("doc_id", "lines_removed", "text")
 
 
+def _id_hash(parts: int) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
 def default_vocabulary() -> str:
     """The text of the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
 
+def default_piece_model() -> bytes:
+    """The piece vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
@@ -95,3 +105,29 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(sp.joined(base_found), 256).alias("base_sha256"),
         sp.joined(found).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Chance that each document is a good one, learned from two thirds of the labels; ``held_out`` marks the other documents."""
+    docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    held_out = F.coalesce(_id_hash(3) == 1, F.lit(False))
+    model = quality.learn_quality(docs, docs.where(~held_out), labels.where(~held_out))
+    return quality.score_quality(docs.select("doc_id", "text"), model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary cover each document, and how common their linked pairs are."""
+    aligned = alignment.align_tokens(_table(spark, base, "documents"), default_vocabulary(), default_piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256")
+    return alignment.with_pair_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's weight as text like the benchmark's, and the rank of those drawn: a twentieth of the longer ones."""
+    return resampling.importance_resample(_table(spark, base, "documents"), _table(spark, base, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
