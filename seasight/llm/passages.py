@@ -40,10 +40,27 @@ class Units:
     few: bool = False
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    factors = np.full(count, base, np.uint64)
-    factors[:1] = 1
-    return np.multiply.accumulate(factors)
+    """``base`` to the power of 0, 1, 2 and so on; kept for the longest text so far, as all texts begin with the same ones."""
+    if len(_POWERS.get(base, ())) < count:
+        factors = np.full(2 * count, base, np.uint64)
+        factors[0] = 1
+        _POWERS[base] = np.multiply.accumulate(factors)
+    return _POWERS[base][:count]
+
+
+def smallest_places(values: np.ndarray, size: int) -> np.ndarray:
+    """Where the first smallest value of every window of ``size`` values is; windows double in length until they have it."""
+    places, lowest, reach = np.arange(len(values)), values, 1
+    while reach < size:
+        step = min(reach, size - reach)
+        further = lowest[step:] < lowest[:-step]
+        places = np.where(further, places[step:], places[:-step])
+        lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
+    return places
 
 
 def run_hashes(units: np.ndarray, size: int) -> np.ndarray:
@@ -61,12 +78,12 @@ def run_hashes(units: np.ndarray, size: int) -> np.ndarray:
 
 def windows(text: str | None, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every window of a text: its hash, the place picked in it, and that place's hash."""
-    hashes = np.array([xxhash.xxh64_intdigest(u) for u in units.cut(text)], np.uint64)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, units.cut(text))), ">u8").astype(np.uint64)
     whole = run_hashes(hashes, units.window)
     if not len(whole):
         return whole, np.zeros(0, np.int64), whole
     grams = run_hashes(hashes, units.gram)
-    picked = np.lib.stride_tricks.sliding_window_view(grams, units.window - units.gram + 1).argmin(axis=1) + np.arange(len(whole))
+    picked = smallest_places(grams, units.window - units.gram + 1)
     return whole, picked, grams[picked]
 
 
