@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
 from seasight.functions.dates import date_key, key_to_date, utc_date
-from seasight.functions.money import MONEY, money, ratio, round_half_up, sum_money
+from seasight.functions.money import MONEY, money, ratio, round_half_up, share, sum_money, sum_shares
 from seasight.functions.text import (
     ROOM_KEYWORDS,
     classify_room,
@@ -28,8 +28,10 @@ __all__ = [
     "parse_rating",
     "ratio",
     "round_half_up",
+    "share",
     "strip_query",
     "sum_money",
+    "sum_shares",
     "trim_ws",
     "utc_date",
 ]

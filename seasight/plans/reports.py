@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasight.functions import classify_room, key_to_date, money, ratio, trim_ws
+from seasight.functions import classify_room, key_to_date, money, ratio, sum_shares, trim_ws
 from seasight.operators.calendar import DEFAULT_FIRST, DEFAULT_LAST
 from seasight.operators.hotels import OWN_HOTEL_ID, nfc
 from seasight.plans.stays import DEC, nights, room_nights, settled_stays
@@ -100,7 +100,7 @@ def revenue_reconciliation(revenue: DataFrame, bookings: DataFrame) -> DataFrame
         F.sum("rooms_sold").alias("posted_rooms"), F.sum(money("gross_room_revenue")).alias("posted_gross")
     )
     booked = nights(settled_stays(bookings), ("gross_room_revenue",)).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("booked_rooms"), F.round(F.sum("gross_room_revenue"), 2).alias("booked_gross")
+        F.count(F.lit(1)).alias("booked_rooms"), sum_shares("gross_room_revenue").alias("booked_gross")
     )
     # Stacked instead of joined: grouping treats missing keys as equal.
     both = posted.unionByName(booked, allowMissingColumns=True).groupBy(*keys).agg(

@@ -57,7 +57,7 @@ FROM a JOIN n USING (cohort_month)
 REVENUE_RECONCILIATION_SQL = f"""
 WITH {_SETTLED},
 t AS ({_NIGHT_TERMS}),
-b AS (SELECT stay_date, room_type_id, COUNT(*) AS rooms, {_cents2("SUM(g11)")} AS gross FROM t GROUP BY ALL),
+b AS (SELECT stay_date, room_type_id, COUNT(*) AS rooms, {_cents2("SUM(g_share)")} AS gross FROM t GROUP BY ALL),
 once AS (SELECT DISTINCT ON (room_revenue_id) * FROM room_revenue_daily),
 p AS (SELECT try_strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS stay_date, room_type_id, SUM(rooms_sold) AS rooms,
              SUM(gross_room_revenue::DECIMAL(15,2)) AS gross FROM once GROUP BY ALL),

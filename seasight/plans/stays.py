@@ -2,7 +2,7 @@
 
 A booking that was stayed (status present and not cancelled, checkout after
 check-in) becomes one row per night; its money is split evenly across the
-nights as exact decimals.  Everything downstream aggregates those nights.
+nights without rounding.  Everything downstream aggregates those nights.
 Expanding a booking is a per-row ``explode``: no shuffle, and a frequent
 customer or channel cannot concentrate work in one task before the partial
 aggregation that follows.
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasight.functions import date_key, key_to_date, money, ratio, trim_ws
+from seasight.functions import date_key, key_to_date, money, ratio, share, sum_shares, trim_ws
 from seasight.operators.calendar import DEFAULT_FIRST, DEFAULT_LAST, calendar_between
 from seasight.operators.keys import stored_hits
 from seasight.plans.marts import PROFITPAR_TARGET
@@ -59,10 +59,10 @@ def booking_measures(bookings: DataFrame) -> DataFrame:
 
 
 def nights(bookings: DataFrame, measures=("gross_room_revenue", "commission_amount", "promotion_cost")) -> DataFrame:
-    """One row per stayed night, each money measure divided evenly by the nights (exact decimals)."""
+    """One row per stayed night; each money measure is an even share, to be added up with ``sum_shares``."""
     stayed = bookings.where(F.coalesce(is_stayed(), F.lit(False)))
     n = F.datediff("checkout_date", "checkin_date")
-    per_night = {m: (money(m) / n.cast("decimal(10,0)")) for m in measures}
+    per_night = {m: share(money(m), n) for m in measures}
     return stayed.select(
         F.explode(F.sequence(F.col("checkin_date"), F.date_sub("checkout_date", 1))).alias("stay_date"),
         "room_type_id",
@@ -73,21 +73,16 @@ def nights(bookings: DataFrame, measures=("gross_room_revenue", "commission_amou
     )
 
 
-def _r2(c: Column) -> Column:
-    return F.round(c, 2).cast(DEC)
-
-
 def room_nights(bookings: DataFrame) -> DataFrame:
     """Nights totalled into daily revenue by stay date and booking keys."""
-    g = F.sum("gross_room_revenue")
-    c = F.sum("commission_amount")
-    net = F.when(g.isNull() & c.isNull(), F.lit(None)).otherwise(
-        F.coalesce(g, F.lit(0)) - F.coalesce(c, F.lit(0))
-    )
     return (
         nights(bookings, ("gross_room_revenue", "commission_amount"))
         .groupBy(*NIGHT_KEYS)
-        .agg(F.count(F.lit(1)).alias("rooms_sold"), _r2(g).alias("gross_room_revenue"), _r2(net).alias("net_room_revenue"))
+        .agg(
+            F.count(F.lit(1)).alias("rooms_sold"),
+            sum_shares("gross_room_revenue").alias("gross_room_revenue"),
+            sum_shares("gross_room_revenue", less="commission_amount").alias("net_room_revenue"),
+        )
     )
 
 
@@ -97,9 +92,9 @@ def distribution_cost_daily(bookings: DataFrame, channels: DataFrame) -> DataFra
     per_night = nights(bookings).join(known, "channel_id", "left_semi")
     daily = per_night.groupBy("stay_date", "channel_id").agg(
         F.count(F.lit(1)).alias("rooms_sold_via_channel"),
-        _r2(F.sum("gross_room_revenue")).alias("gross_revenue_via_channel"),
-        _r2(F.sum("commission_amount")).alias("commission_amount"),
-        _r2(F.sum("promotion_cost")).alias("promotion_cost"),
+        sum_shares("gross_room_revenue").alias("gross_revenue_via_channel"),
+        sum_shares("commission_amount").alias("commission_amount"),
+        sum_shares("promotion_cost").alias("promotion_cost"),
     )
     zero = F.lit(0).cast(DEC)
     marketing = F.lit(None).cast(DEC)
@@ -488,8 +483,7 @@ def booking_pace(bookings: DataFrame, buckets=PACE_BUCKETS) -> DataFrame:
     """
     per_night = settled_stays(bookings).select(
         "booking_date",
-        "gross_room_revenue",
-        F.datediff("checkout_date", "checkin_date").alias("_n"),
+        share(money("gross_room_revenue"), F.datediff("checkout_date", "checkin_date")).alias("gross"),
         F.explode(F.sequence(F.col("checkin_date"), F.date_sub("checkout_date", 1))).alias("stay_date"),
     )
     ahead = F.datediff("stay_date", "booking_date")
@@ -497,7 +491,6 @@ def booking_pace(bookings: DataFrame, buckets=PACE_BUCKETS) -> DataFrame:
     for name, lo, hi in buckets:
         cond = ahead >= lo if hi is None else ahead.between(lo, hi)
         label = label.when(cond, F.lit(name))
-    g = F.sum(money("gross_room_revenue") / F.col("_n").cast("decimal(10,0)"))
     return per_night.groupBy(F.date_format("stay_date", "yyyy-MM").alias("stay_month"), label.alias("booked_ahead")).agg(
-        F.count(F.lit(1)).alias("room_nights"), _r2(g).alias("gross_room_revenue")
+        F.count(F.lit(1)).alias("room_nights"), sum_shares("gross").alias("gross_room_revenue")
     )

@@ -1,11 +1,12 @@
 """Reference SQL (DuckDB dialect) for the stay-level jobs, used to test the Spark plans.
 
 Per-night money is summed as exact fractions: a group's gross is the sum over
-its nights of gross / nights, computed here in cents with a common
-denominator-free form (sum of cents * 1.0 / nights), then rounded half away
-from zero.  Counting rows: status present and not cancelled, checkout after check-in.
+its nights of gross / nights, in cents over a common denominator, then rounded
+half away from zero.  Counting rows: status present and not cancelled, checkout after check-in.
 """
 
+import math
+
 STAYED = "booking_status IS NOT NULL AND upper(trim(booking_status)) <> 'CANCELLED' AND checkout_date > checkin_date"
 
 NIGHTS_SQL = f"""
@@ -58,26 +59,25 @@ SELECT month, review_count::BIGINT AS review_count, scored_count::BIGINT AS scor
 FROM g
 """
 
-# Per-night amounts mirror exact decimal division to 13 places of currency
-# (11 places of cents), rounded half away from zero, as the Spark plan does.
+# Per-night amounts in cents over a common denominator that every stay of up to 30 nights divides, so that sums are exact.
+COMMON = math.lcm(*range(1, 31))
+
 _NIGHT_TERMS = f"""
 SELECT stay_date, room_type_id, channel_id, segment_id, promotion_id,
-       sign(g * 100) * ((2 * abs((g * 100)::HUGEINT) * 100000000000 + n) // (2 * n)) AS g11,
-       sign(c * 100) * ((2 * abs((c * 100)::HUGEINT) * 100000000000 + n) // (2 * n)) AS c11,
-       sign(p * 100) * ((2 * abs((p * 100)::HUGEINT) * 100000000000 + n) // (2 * n)) AS p11
+       (g * 100)::HUGEINT * ({COMMON} // n) AS g_share, (c * 100)::HUGEINT * ({COMMON} // n) AS c_share, (p * 100)::HUGEINT * ({COMMON} // n) AS p_share
 FROM ({NIGHTS_SQL})
 """
 
 
 def _cents2(expr: str) -> str:
-    """A sum in 1e-11 cents rounded half away from zero to whole cents, as DECIMAL(25,2)."""
-    return f"(sign({expr}) * ((2 * abs({expr}) + 100000000000) // 200000000000) / 100)::DECIMAL(25,2)"
+    """A sum of such shares rounded half away from zero to whole cents, as DECIMAL(25,2)."""
+    return f"(sign({expr}) * ((2 * abs({expr}) + {COMMON}) // {2 * COMMON}) / 100)::DECIMAL(25,2)"
 
 
 ROOM_NIGHTS_SQL = f"""
 WITH t AS ({_NIGHT_TERMS}),
 s AS (SELECT stay_date, room_type_id, channel_id, segment_id, promotion_id, COUNT(*) AS rooms_sold,
-             SUM(g11) AS g, SUM(c11) AS c FROM t GROUP BY ALL)
+             SUM(g_share) AS g, SUM(c_share) AS c FROM t GROUP BY ALL)
 SELECT stay_date, room_type_id, channel_id, segment_id, promotion_id, rooms_sold::BIGINT AS rooms_sold,
        {_cents2("g")} AS gross_room_revenue,
        CASE WHEN g IS NULL AND c IS NULL THEN NULL ELSE {_cents2("(COALESCE(g, 0) - COALESCE(c, 0))")} END AS net_room_revenue
@@ -86,7 +86,7 @@ FROM s
 
 DISTRIBUTION_COST_DAILY_SQL = f"""
 WITH t AS ({_NIGHT_TERMS}),
-s AS (SELECT stay_date, channel_id, COUNT(*) AS rooms, SUM(g11) AS g, SUM(c11) AS c, SUM(p11) AS p
+s AS (SELECT stay_date, channel_id, COUNT(*) AS rooms, SUM(g_share) AS g, SUM(c_share) AS c, SUM(p_share) AS p
       FROM t WHERE channel_id IN (SELECT channel_id FROM dim_channel) GROUP BY ALL),
 r AS (SELECT stay_date, channel_id, rooms, {_cents2("g")} AS g, {_cents2("c")} AS c, {_cents2("p")} AS p FROM s)
 SELECT ((year(stay_date) * 10000 + month(stay_date) * 100 + day(stay_date))::VARCHAR || '-' || channel_id::VARCHAR) AS distribution_cost_id,
@@ -231,8 +231,8 @@ t AS (
               WHEN datediff('day', booking_date, stay_date) <= 30 THEN '8-30'
               WHEN datediff('day', booking_date, stay_date) <= 90 THEN '31-90'
               ELSE '91+' END AS booked_ahead,
-         sign(g * 100) * ((2 * abs((g * 100)::HUGEINT) * 100000000000 + n) // (2 * n)) AS g11
+         (g * 100)::HUGEINT * ({COMMON} // n) AS g_share
   FROM n)
-SELECT stay_month, booked_ahead, COUNT(*)::BIGINT AS room_nights, {_cents2("SUM(g11)")} AS gross_room_revenue
+SELECT stay_month, booked_ahead, COUNT(*)::BIGINT AS room_nights, {_cents2("SUM(g_share)")} AS gross_room_revenue
 FROM t GROUP BY ALL
 """
