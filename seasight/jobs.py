@@ -20,6 +20,7 @@ from seasight.operators import conform, hotels, keys, offers, quality, reviews
 from seasight.operators.keys import KeyCheck
 from seasight.operators import snapshots as snapshots_ops
 from seasight.plans import coverage, load, marts, nightly, reports, stays
+from seasight.plans import pages as page_plan
 from seasight.plans import snapshots as snapshot_plan
 from seasight.session import fresh_dir, shared_dir
 from seasight.sources import warehouse
@@ -349,25 +350,31 @@ def load_summary(spark: SparkSession, base: str, warehouse: str | None = None) -
 # --- offers, hotels and snapshots ------------------------------------------------
 
 
+def _pages(spark: SparkSession, base: str) -> DataFrame:
+    """The stored result pages, dealt out to all cores where they lie in few large files, as parsing takes long."""
+    pages, cores = _t(spark, base).result_pages, spark.sparkContext.defaultParallelism
+    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores)
+
+
 def extract_offer_cards(spark: SparkSession, base: str) -> DataFrame:
     """Raw offers from card-layout result pages."""
-    return offers.extract_offer_cards(_t(spark, base).result_pages)
+    return offers.extract_offer_cards(_pages(spark, base))
 
 
 def extract_offers_nearby(spark: SparkSession, base: str) -> DataFrame:
     """Raw offers from nearby-list result pages."""
-    return offers.extract_offers_nearby(_t(spark, base).result_pages)
+    return offers.extract_offers_nearby(_pages(spark, base))
 
 
 def union_platforms(spark: SparkSession, base: str) -> DataFrame:
     """Raw offers of both layouts in one table."""
-    pages = _t(spark, base).result_pages
+    pages = _pages(spark, base)
     return offers.union_platforms(offers.extract_offer_cards(pages), offers.extract_offers_nearby(pages))
 
 
 def normalize_offers(spark: SparkSession, base: str) -> DataFrame:
     """Typed price, sold-out flag, rating and absolute link per offer."""
-    typed = snapshot_plan.typed_offers(_t(spark, base).result_pages)
+    typed = snapshot_plan.typed_offers(_pages(spark, base))
     return typed.select(
         "page_id", "position", "price_vnd", "is_sold_out", "rating", F.col("typed_link").alias("link")
     )
@@ -398,17 +405,6 @@ def hotel_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return hotels.hotel_duplicate_groups(t.dim_hotel, t.price_snapshots)
 
 
-def snapshots_into_warehouse(spark: SparkSession, pages: DataFrame, wh: load.Warehouse) -> DataFrame:
-    """Register unseen hotels in the stored dimension, then append new snapshots; returns the built rows."""
-    shared_dir(spark)
-    typed = snapshot_plan.typed_offers(pages).checkpoint()  # read several times below; pages are parsed once
-    new = snapshot_plan.new_hotels_from_offers(typed, wh.read("dim_hotel"))
-    wh.append("dim_hotel", new)
-    built = snapshot_plan.build_snapshots(typed, wh.read("dim_hotel"))
-    load.load_table(built, SPECS["price_snapshots"], wh)
-    return built
-
-
 def _warehouse_with_hotels(spark: SparkSession, base: str) -> load.Warehouse:
     wh = load.new_warehouse(spark)
     wh.append("dim_hotel", _t(spark, base).dim_hotel)
@@ -418,7 +414,7 @@ def _warehouse_with_hotels(spark: SparkSession, base: str) -> load.Warehouse:
 def build_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Snapshots built from the stored pages, with new hotels registered first; rows as built."""
     wh = _warehouse_with_hotels(spark, base)
-    snapshots_into_warehouse(spark, _t(spark, base).result_pages, wh)
+    page_plan.take_in_pages(_pages(spark, base), wh)
     return wh.read("price_snapshots")
 
 
@@ -441,7 +437,7 @@ def nightly_refresh(spark: SparkSession, base: str, warehouse: str | None = None
     t = _t(spark, base)
     pending = coverage.pending_searches(spark, t.price_snapshots, as_of).count()
     wh = _warehouse(spark, warehouse, "nightly")
-    steps = nightly.nightly_refresh(spark, _inputs(spark, base), t.result_pages, wh, snapshots_into_warehouse)
+    steps = nightly.nightly_refresh(spark, _inputs(spark, base), _pages(spark, base), wh, page_plan.take_in_pages)
     head = spark.createDataFrame([("pending_searches", pending, "ok")], "step string, row_count bigint, status string")
     return head.unionByName(steps)
 
@@ -454,6 +450,16 @@ def warehouse_nights(
     return reduce(DataFrame.unionByName, [nightly.run_night(spark, inputs, wh, night) for night in nights])
 
 
+def competitor_price_nights(
+    spark: SparkSession, base: str, warehouse: str | None = None, nights: tuple[dt.date, ...] = (dt.date(2026, 5, 20), dt.date(2026, 6, 20))
+) -> DataFrame:
+    """Each night's new result pages as price snapshots on one warehouse, with the price summary refreshed; one row per night."""
+    wh, pages = _warehouse(spark, warehouse, "prices"), _pages(spark, base)
+    if not wh.exists("dim_hotel"):
+        wh.append("dim_hotel", _t(spark, base).dim_hotel)
+    return reduce(DataFrame.unionByName, [page_plan.competitor_price_night(spark, pages, wh, night) for night in nights])
+
+
 def room_class_backfill(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Relabel the room classes of the warehouse's snapshots; a warehouse without any first stores those of ``base``."""
     wh = _warehouse(spark, warehouse, "rooms")

@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from seasight.functions import date_key
 from seasight.operators.calendar import DEFAULT_FIRST, DEFAULT_LAST
@@ -57,8 +58,31 @@ class LoadResult:
         return tuple(d[c] for c in RESULT_COLUMNS)
 
 
+STORED_MONTH = "stored_month"
+
+
+def stored_month(df: DataFrame, column: str) -> Column:
+    """The month of a date or yyyyMMdd column as a number like 202605; 0 where there is none."""
+    c = F.col(column)
+    number = F.floor(c / 100) if isinstance(df.schema[column].dataType, NumericType) else F.year(c) * 100 + F.month(c)
+    return F.coalesce(number.cast("int"), F.lit(0)).alias(STORED_MONTH)
+
+
+def key_code(key: tuple[str, ...]) -> Column:
+    """A 32-bit hash of a row's key."""
+    return F.hash(*[F.col(k) for k in key]).alias("code")
+
+
 class Warehouse:
-    """Tables of one catalog database whose files live under a chosen folder."""
+    """Tables of one catalog database whose files live under a chosen folder.
+
+    Tables that grow are partitioned by month (``TableSpec.month_of``).  Beside
+    each lies ``<table>_keys`` with the month and a short hash of every stored
+    key, one partition per append: it tells a load which months can hold the
+    keys of its batch, and later steps which months an append has touched.  It
+    is written before the rows, so a failed append leaves hashes without rows,
+    which cost a needless look, and never rows without hashes.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
@@ -75,42 +99,91 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def read(self, table: str) -> DataFrame | None:
-        """The stored table, its file listing refreshed (a stream may have appended from another session)."""
+    def read(self, table: str, months: list[int] | None = None) -> DataFrame | None:
+        """The stored table, its file listing refreshed (a stream may have appended from another session).
+
+        With ``months``, only the partitions of those months are read.
+        """
         if not self.exists(table):
             return None
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        return self.spark.table(self.name(table))
+        stored = self.spark.table(self.name(table))
+        if months is not None and STORED_MONTH in stored.columns:
+            stored = stored.where(F.col(STORED_MONTH).isin(months))
+        return stored.drop(STORED_MONTH)
+
+    def by_month(self, table: str) -> bool:
+        return self.exists(table) and STORED_MONTH in self.spark.table(self.name(table)).columns
+
+    def months_holding(self, spec: TableSpec, batch: DataFrame) -> list[int] | None:
+        """The months whose partitions can hold keys of ``batch``; None if the table isn't kept by month."""
+        known = self.read(f"{spec.name}_keys") if self.by_month(spec.name) else None
+        if known is None:
+            return None
+        codes = batch.select(key_code(spec.primary_key)).distinct()
+        return sorted(r[0] for r in known.join(codes, "code", "left_semi").select("month").distinct().collect())
+
+    def note_keys(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add the months and key hashes of ``rows`` that aren't noted yet."""
+        name = f"{spec.name}_keys"
+        codes = rows.select(stored_month(rows, spec.month_of).alias("month"), key_code(spec.primary_key))
+        known = self.read(name)
+        if known is not None:
+            codes = codes.distinct().join(known, ["month", "code"], "left_anti")
+        codes.withColumn("load_id", F.lit(uuid.uuid4().hex)).write.mode("append").partitionBy("load_id").saveAsTable(self.name(name))
 
-    def append(self, table: str, df: DataFrame, rows: int | None = None) -> None:
+    def append(self, table: str, df: DataFrame, rows: int | None = None, keys_of: DataFrame | None = None) -> None:
         """Append a batch, creating database and table when absent; an empty batch writes nothing.
 
         ``rows``, when the caller already knows it, saves the emptiness check;
         ``rows=-1`` writes without checking (the table is created even if empty).
+        ``keys_of`` holds at least the keys of ``df`` and is cheaper to compute.
         """
         if rows is None and df.isEmpty():
             return
         if rows == 0:
             return
         self.ensure()
-        df.write.mode("append").format("parquet").saveAsTable(self.name(table))
+        spec = SPECS.get(table)
+        if spec and spec.month_of in df.columns and (self.by_month(table) or not self.exists(table)):
+            self.note_keys(spec, df if keys_of is None else keys_of)
+            placed = df.withColumn(STORED_MONTH, stored_month(df, spec.month_of))
+            # A first load has many months, and every task would write a file for each.
+            placed = placed if self.exists(table) else placed.hint("rebalance", STORED_MONTH)
+            placed.write.mode("append").format("parquet").partitionBy(STORED_MONTH).saveAsTable(self.name(table))
+        else:
+            df.write.mode("append").format("parquet").saveAsTable(self.name(table))
 
-    def replace(self, table: str, df: DataFrame) -> None:
+    def replace_months(self, table: str, df: DataFrame, month_of: str) -> None:
+        """Put ``df`` in place of the months it has rows of; Spark removes their old files, other months stay as they are."""
+        place = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()["data_type"]
+        placed = df.withColumn(STORED_MONTH, stored_month(df, month_of)).hint("rebalance", STORED_MONTH)
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STORED_MONTH).parquet(place)
+        self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
+
+    def replace(self, table: str, df: DataFrame, month_of: str | None = None) -> None:
         """Give a table new contents: they are written aside, then the table's name is pointed at them.
 
         Until then readers find the old contents, also when the write fails.  Only new columns
-        or types need the table to be created anew.  The old files stay for running readers.
+        or types, and tables kept by month, need the table to be created anew.  The old files stay for running readers.
+        With ``month_of`` the new table is partitioned by the month of that date column.
         """
         self.ensure()
         home = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
         path = f"{home}/{table}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        stored = self.read(table)
+        if month_of:
+            df = df.withColumn(STORED_MONTH, stored_month(df, month_of))
+            df.hint("rebalance", STORED_MONTH).write.partitionBy(STORED_MONTH).parquet(path)
+        else:
+            df.write.parquet(path)
+        stored = self.read(table) if not month_of and not self.by_month(table) else None
         if stored is not None and [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in df.schema]:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
             self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source="parquet")
+            if month_of:
+                self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
 
 
 def calendar_keys(spark: SparkSession, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
@@ -240,6 +313,8 @@ def load_table(
     rules = row_rules(cols, max_rooms)
     checks = _key_checks(spec, batch, parents, strict)
     stored = warehouse.read(spec.name)
+    if stored is not None:
+        stored = warehouse.read(spec.name, warehouse.months_holding(spec, batch))
     tagged = tag_batch(batch, spec, stored, checks, max_rooms)
     metrics = [
         F.count(F.lit(1)).alias("rows_read"),
@@ -257,11 +332,15 @@ def load_table(
         obs = Observation(f"load_{spec.name}_{uuid.uuid4().hex[:8]}")
         observed = tagged.observe(obs, *metrics)
         try:
-            warehouse.append(spec.name, observed.where(F.col("_outcome") == "inserted").select(*data_cols), rows=-1)
-            stats = dict(obs.get)
+            warehouse.append(spec.name, observed.where(F.col("_outcome") == "inserted").select(*data_cols), rows=-1, keys_of=batch)
         except Exception as error:
             write_failed, reason = True, str(error)
-            stats = tagged.agg(*metrics).collect()[0].asDict()
+        try:
+            stats = None if write_failed else dict(obs.get)
+        except Exception:  # Spark keeps no metrics of a plan that it finds to be empty on the way
+            stats = None
+        # Without new rows the stored keys are as before, so counting again gives the same.
+        stats = stats or tagged.agg(*metrics).collect()[0].asDict()
     result = LoadResult(
         spec.name,
         rows_read=stats["rows_read"],

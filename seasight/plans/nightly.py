@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from seasight.functions import classify_room, utc_date
 from seasight.operators import hotels
 from seasight.plans import marts
-from seasight.plans.load import RESULT_SCHEMA, LoadResult, Warehouse, load_all, results_frame
+from seasight.plans.load import RESULT_SCHEMA, LoadResult, Warehouse, load_all, results_frame, stored_month
 from seasight.session import shared_dir
+from seasight.tables import SPECS
 
 MART_ORDER = (
     "mart_cost_analysis_daily",
@@ -20,6 +22,13 @@ MART_ORDER = (
     "mart_own_vs_market_price",
 )
 MART_PROPERTY = "seasight.mart"
+# For each mart, its date column and the tables whose new rows change it, always in the month of that date.
+MART_MONTHS = {
+    "mart_cost_analysis_daily": ("stay_date", ("room_cost_daily",)),
+    "mart_profitpar_daily": ("stay_date", ("room_revenue_daily", "room_cost_daily", "room_inventory_daily")),
+    "mart_competitor_pricing_summary": ("checkin_date", ("price_snapshots",)),
+    "mart_own_vs_market_price": ("date", ("price_snapshots", "room_revenue_daily", "room_cost_daily", "room_inventory_daily")),
+}
 MART_TABLES = ("room_revenue_daily", "room_cost_daily", "room_inventory_daily", "price_snapshots", "dim_hotel", "dim_cost_category")
 
 
@@ -81,26 +90,68 @@ def publish_marts(built: dict, warehouse: Warehouse, replace_tables: bool = Fals
     published: dict[str, DataFrame] = {}
     for name in MART_ORDER:
         mart = built[name](published) if callable(built[name]) else built[name]
-        warehouse.replace(name, mart)
+        month_of = MART_MONTHS[name][0]
+        warehouse.replace(name, mart, month_of if month_of in mart.columns else None)
         spark.sql(f"ALTER TABLE {warehouse.name(name)} SET TBLPROPERTIES ('{MART_PROPERTY}' = 'true')")
         published[name] = warehouse.read(name)
         counts.append((name, published[name].count()))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
 
-def warehouse_tables(warehouse: Warehouse, names) -> dict[str, DataFrame]:
-    return {n: warehouse.read(n) for n in names}
+def unpublished_loads(warehouse: Warehouse, mart: str) -> list[tuple[str, int]]:
+    """The appends that ``mart`` doesn't show yet, with the months each has touched."""
+    parts = [warehouse.read(f"{source}_keys") for source in MART_MONTHS[mart][1]]
+    parts = [p.select("load_id", "month") for p in parts if p is not None]
+    if not parts:
+        return []
+    touched = reduce(DataFrame.unionByName, parts).distinct()
+    published = warehouse.read("published_loads")
+    if published is not None:
+        touched = touched.join(published.where(F.col("mart_name") == mart), "load_id", "left_anti")
+    return [(r["load_id"], r["month"]) for r in touched.collect()]
 
 
-def nightly_refresh(spark: SparkSession, inputs: dict[str, DataFrame], pages: DataFrame | None, warehouse: Warehouse, snapshots_from_pages=None) -> DataFrame:
-    """Load every landing table, add snapshots from newly stored pages, then rebuild and publish the marts.
+def refresh_marts(warehouse: Warehouse, names: tuple[str, ...] = MART_ORDER) -> DataFrame:
+    """Bring the published marts up to date, rebuilding only the months that rows were added to since.
+
+    Reads only those months of the stored tables.  A mart that isn't published
+    yet is built whole.  Facts are only ever added and dimensions keep their
+    labels, so other months can't have changed.  A run that fails before it
+    notes its loads as published does these months again the next time.
+    Returns each mart's rows and how many months were written.
+    """
+    spark, counts = warehouse.spark, []
+    for name in names:
+        month_of, sources = MART_MONTHS[name]
+        loads = unpublished_loads(warehouse, name)
+        whole = not warehouse.by_month(name)
+        months = None if whole else sorted({month for _, month in loads})
+        if whole or months:
+            inputs = {t: warehouse.read(t, months if t in sources else None) for t in MART_TABLES}  # None where not stored
+            mart = mart_builders(inputs)[name]({m: warehouse.read(m, months) for m in MART_ORDER})
+            if whole:
+                if warehouse.exists(name) and not _is_mart(warehouse, name):
+                    raise ValueError(f"{name} exists and is not a published mart")
+                warehouse.replace(name, mart, month_of)
+                spark.sql(f"ALTER TABLE {warehouse.name(name)} SET TBLPROPERTIES ('{MART_PROPERTY}' = 'true')")
+            else:
+                warehouse.replace_months(name, mart, month_of)
+            done = [(name, load) for load in {load for load, _ in loads}]
+            if done:
+                warehouse.append("published_loads", spark.createDataFrame(done, "mart_name string, load_id string"), len(done))
+        counts.append((name, warehouse.read(name).count(), len({month for _, month in loads})))
+    return spark.createDataFrame(counts, "mart_name string, row_count bigint, months_written bigint")
+
+
+def nightly_refresh(spark: SparkSession, inputs: dict[str, DataFrame], pages: DataFrame | None, warehouse: Warehouse, take_in_pages=None) -> DataFrame:
+    """Load every landing table, add snapshots from newly stored pages, then bring the published marts up to date.
 
     Returns one row per step outcome: the load results followed by each mart's row count.
     """
     results = load_all(spark, inputs, warehouse)
-    if pages is not None and snapshots_from_pages is not None:
-        snapshots_from_pages(spark, pages, warehouse)
-    published = publish_marts(mart_builders(warehouse_tables(warehouse, MART_TABLES)), warehouse, replace_tables=False)
+    if pages is not None and take_in_pages is not None:
+        take_in_pages(pages, warehouse)
+    published = refresh_marts(warehouse)
     loads = results_frame(spark, results).selectExpr("concat('load:', table_name) AS step", "inserted AS row_count", "status")
     marts_out = published.selectExpr("concat('publish:', mart_name) AS step", "row_count", "'ok' AS status")
     return loads.unionByName(marts_out)
@@ -136,7 +187,7 @@ def run_night(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: Ware
         results[0].rows_read += added
         results[0].inserted += added
     results += load_all(spark, landed, warehouse)
-    publish_marts(mart_builders(warehouse_tables(warehouse, MART_TABLES)), warehouse)
+    refresh_marts(warehouse)
     return night_report(spark, results, run_date)
 
 
@@ -148,7 +199,7 @@ def night_report(spark: SparkSession, results: list[LoadResult], run_date: dt.da
 def relabel_room_classes(warehouse: Warehouse, table: str = "price_snapshots") -> DataFrame:
     """Give stored snapshots the room class of today's keywords; returns the changed rows per observation month.
 
-    Rows without room text keep their label, and a table without changes is not rewritten.
+    Rows without room text keep their label, and months without changes are not rewritten.
     """
     shared_dir(warehouse.spark)
     stored = warehouse.read(table)
@@ -159,6 +210,12 @@ def relabel_room_classes(warehouse: Warehouse, table: str = "price_snapshots") -
         .agg(F.count(F.lit(1)).alias("rows_changed"))
         .checkpoint()
     )
-    if changes.head(1):
+    if changes.head(1) and warehouse.by_month(table):
+        month_of = SPECS[table].month_of
+        months = [r[0] for r in stored.where(~old.eqNullSafe(new)).select(stored_month(stored, month_of)).distinct().collect()]
+        # Stored apart first, as the months are read from the files that they replace.
+        relabelled = warehouse.read(table, months).withColumn("mapped_room_type_id", new).checkpoint()
+        warehouse.replace_months(table, relabelled, month_of)
+    elif changes.head(1):
         warehouse.replace(table, stored.withColumn("mapped_room_type_id", new))
     return changes

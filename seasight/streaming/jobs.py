@@ -107,7 +107,8 @@ def stream_latest_snapshots(stream: DataFrame, hotels: DataFrame, result_path: s
         merged = changed
         if _has_files(spark, result_path):
             touched = changed.select(PART).distinct()
-            old = spark.read.parquet(result_path).join(touched, PART, "left_semi")
+            old = spark.read.parquet(result_path)
+            old = old.join(touched, old[PART].eqNullSafe(touched[PART]), "left_semi")
             cond = [old[k].eqNullSafe(changed[k]) for k in LATEST_KEYS]
             kept = old.join(changed.select(*LATEST_KEYS), cond, "left_anti").select(*LATEST_COLUMNS, PART)
             # Cut the lineage to the stored files before their partitions are replaced.

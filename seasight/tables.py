@@ -115,9 +115,12 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """``month_of`` names the date, or yyyyMMdd number, by whose month the stored table is partitioned."""
+
     name: str
     primary_key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = field(default_factory=tuple)
+    month_of: str | None = None
 
 
 CALENDAR = "calendar"
@@ -133,6 +136,7 @@ LOAD_ORDER: tuple[TableSpec, ...] = (
         "room_inventory_daily",
         ("date_key", "room_type_id"),
         (ForeignKey("date_key", CALENDAR, "date_key"), ForeignKey("room_type_id", "dim_room_type", "room_type_id")),
+        "date_key",
     ),
     TableSpec(
         "room_cost_daily",
@@ -141,6 +145,7 @@ LOAD_ORDER: tuple[TableSpec, ...] = (
             ForeignKey("date_key", CALENDAR, "date_key"),
             ForeignKey("cost_category_id", "dim_cost_category", "cost_category_id"),
         ),
+        "date_key",
     ),
     TableSpec(
         "room_revenue_daily",
@@ -151,6 +156,7 @@ LOAD_ORDER: tuple[TableSpec, ...] = (
             ForeignKey("channel_id", "dim_channel", "channel_id"),
             ForeignKey("promotion_id", "dim_promotion", "promotion_id"),
         ),
+        "date_key",
     ),
     TableSpec(
         "bookings",
@@ -160,9 +166,10 @@ LOAD_ORDER: tuple[TableSpec, ...] = (
             ForeignKey("channel_id", "dim_channel", "channel_id"),
             ForeignKey("promotion_id", "dim_promotion", "promotion_id"),
         ),
+        "booking_date",
     ),
-    TableSpec("guest_reviews", ("booking_id", "review_date"), (ForeignKey("booking_id", "bookings", "booking_id"),)),
-    TableSpec("price_snapshots", ("snapshot_id",)),
+    TableSpec("guest_reviews", ("booking_id", "review_date"), (ForeignKey("booking_id", "bookings", "booking_id"),), "review_date"),
+    TableSpec("price_snapshots", ("snapshot_id",), month_of="checkin_date"),
 )
 
 SPECS: dict[str, TableSpec] = {s.name: s for s in LOAD_ORDER}
