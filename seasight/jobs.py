@@ -523,3 +523,39 @@ def stay_demand_forecast(spark: SparkSession, base: str, as_of=reports.DEFAULT_F
 def review_text_contact_scrub(spark: SparkSession, base: str) -> DataFrame:
     """Guest reviews with phone numbers and e-mail addresses masked."""
     return reviews.mask_contacts(_t(spark, base).guest_reviews)
+
+
+def cancellation_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    """Days between cancellation and arrival per arrival month and channel."""
+    t = _t(spark, base)
+    return reports.cancellation_lead_time(t.bookings, t.booking_cancellations, t.dim_channel)
+
+
+def break_even_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Room nights needed to cover each month's fixed costs, against those sold."""
+    t = _t(spark, base)
+    return reports.break_even_monthly(t.room_revenue_daily, t.room_cost_daily, t.dim_cost_category)
+
+
+def market_sold_out_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Share of the market's rooms that are sold out per check-in date, beside the own rooms left."""
+    t = _t(spark, base)
+    return reports.market_sold_out_dates(t.price_snapshots, t.bookings, t.dim_room_type, t.room_inventory_daily)
+
+
+def market_price_outlook(spark: SparkSession, base: str, as_of=reports.DEFAULT_FORECAST_AS_OF) -> DataFrame:
+    """Nightly price expected at competing hotels on each of the 92 stay dates after the as-of day."""
+    return reports.market_price_outlook(_t(spark, base).price_snapshots, as_of)
+
+
+def load_history(
+    spark: SparkSession,
+    base: str,
+    warehouse: str | None = None,
+    nights: tuple[dt.date, ...] = (dt.date(2026, 5, 20), dt.date(2026, 6, 20), dt.date(2026, 7, 20)),
+) -> DataFrame:
+    """What all stored load runs say about each table; a warehouse without any first runs the load for each of ``nights``."""
+    wh, inputs = _warehouse(spark, warehouse, "history"), _inputs(spark, base)
+    for night in () if wh.exists(nightly.RUNS) else nights:
+        nightly.run_night(spark, inputs, wh, night)
+    return reports.load_history(wh.read(nightly.RUNS))

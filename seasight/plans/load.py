@@ -59,6 +59,8 @@ class LoadResult:
 
 
 STORED_MONTH = "stored_month"
+# What a reader of text files may add to a batch: the key columns whose text is no key, and the row's text.
+UNREADABLE, LANDED = "_unreadable", "_landed"
 
 
 def stored_month(df: DataFrame, column: str) -> Column:
@@ -123,6 +125,10 @@ class Warehouse:
         codes = batch.select(key_code(spec.primary_key)).distinct()
         return sorted(r[0] for r in known.join(codes, "code", "left_semi").select("month").distinct().collect())
 
+    def rows_like(self, spec: TableSpec, batch: DataFrame) -> DataFrame | None:
+        """The stored rows among which all with a key of ``batch`` are."""
+        return self.read(spec.name, self.months_holding(spec, batch)) if self.exists(spec.name) else None
+
     def note_keys(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add the months and key hashes of ``rows`` that aren't noted yet."""
         name = f"{spec.name}_keys"
@@ -234,9 +240,11 @@ def tag_batch(
     max_rooms: int = MAX_SELLABLE_ROOMS,
 ) -> DataFrame:
     """Every input row with ``_outcome``, ``_violations`` and the finding flags used for error counts."""
-    cols = batch.columns
+    landed = [c for c in (UNREADABLE, LANDED) if c in batch.columns]
+    cols = [c for c in batch.columns if c not in landed]
     money_cols = money_columns(batch)
-    blank = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in cols])
+    unreadable = F.transform(UNREADABLE, lambda c: F.concat(F.lit("unreadable:"), c)) if landed else F.array().cast("array<string>")
+    blank = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in cols]) & (F.size(unreadable) == 0)
     pre = batch.select(
         "*",
         blank.alias("_blank"),
@@ -245,7 +253,7 @@ def tag_batch(
         else F.array().cast("array<string>").alias("_negative"),
     )
     if spec.name == "price_snapshots":
-        typed = clamp_negative_money(conform_snapshots(pre, False, ("_blank", "_negative")), money_cols)
+        typed = clamp_negative_money(conform_snapshots(pre, False, ("_blank", "_negative", *landed)), money_cols)
     else:
         typed = clamp_negative_money(normalize_flags(pre), money_cols)
     rules = row_rules(cols, max_rooms)
@@ -259,7 +267,7 @@ def tag_batch(
     tagged = drop_markers(
         marked.select("*", rule_tags.alias("_rule_tags"), fk_tags.alias("_fk_tags")), checks
     )
-    tagged = tagged.withColumn("_violations", F.concat("_rule_tags", "_fk_tags"))
+    tagged = tagged.withColumn("_violations", F.concat(unreadable, "_rule_tags", "_fk_tags"))
     is_stored = F.lit(False)
     if stored is not None and spec.primary_key:
         # One left join against the stored keys this batch holds; nulls in a key match nulls.
@@ -277,7 +285,7 @@ def tag_batch(
     return tagged.withColumn("_outcome", outcome).drop("_stored")
 
 
-INTERNAL = ("_blank", "_negative", "_rule_tags", "_fk_tags", "_violations", "_outcome")
+INTERNAL = ("_blank", "_negative", "_rule_tags", "_fk_tags", "_violations", "_outcome", UNREADABLE, LANDED)
 
 
 def _finding_counts(tagged: DataFrame, spec_cols: list[str], money_cols: list[str], rules, checks) -> list[Column]:
@@ -308,14 +316,11 @@ def load_table(
     """
     spark = batch.sparkSession
     parents = parents or ParentView(warehouse)
-    cols = batch.columns
+    cols = [c for c in batch.columns if c not in (UNREADABLE, LANDED)]
     money_cols = money_columns(batch)
     rules = row_rules(cols, max_rooms)
     checks = _key_checks(spec, batch, parents, strict)
-    stored = warehouse.read(spec.name)
-    if stored is not None:
-        stored = warehouse.read(spec.name, warehouse.months_holding(spec, batch))
-    tagged = tag_batch(batch, spec, stored, checks, max_rooms)
+    tagged = tag_batch(batch, spec, warehouse.rows_like(spec, batch), checks, max_rooms)
     metrics = [
         F.count(F.lit(1)).alias("rows_read"),
         *[F.count_if(F.col("_outcome") == o).alias(o) for o in ("blank", "inserted", "skipped", "rejected")],
@@ -369,12 +374,14 @@ def load_table(
     try:
         # Rejection does not depend on the stored keys, so recomputing the
         # rejected rows after the append gives the same rows.
-        rejected = tagged.where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations"))
+        text = F.col(LANDED) if LANDED in batch.columns else F.lit(None).cast("string")
+        rejected = tagged.where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations"), text.alias("landed_text"))
         quarantine = f"{spec.name}_quarantine"
         known = warehouse.read(quarantine) if result.rejected else None
         if known is not None:
+            rejected = rejected.select(*known.columns)
             # A row that comes again is already there.
-            row = F.md5(F.to_json(F.struct(*data_cols)))
+            row = F.md5(F.to_json(F.struct(*[c for c in known.columns if c != "violations"])))
             rejected = rejected.withColumn("_row", row).join(known.select(row.alias("_row")), "_row", "left_anti").drop("_row")
         warehouse.append(quarantine, rejected, result.rejected)
     except Exception as error:
@@ -383,6 +390,25 @@ def load_table(
     return result
 
 
+def load_with_outcomes(batch: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
+    """Load a batch and tell what became of each of its rows: the primary key, ``outcome`` and ``reasons``.
+
+    A rejected row has the reasons of the first kind that applies: unreadable
+    keys, broken rules, or keys without a parent.
+    """
+    shared_dir(warehouse.spark)
+    checks = _key_checks(spec, batch, ParentView(warehouse), False)
+    tagged = tag_batch(batch, spec, warehouse.rows_like(spec, batch), checks).where(~F.col("_blank"))
+    unreadable = F.filter("_violations", lambda v: v.startswith("unreadable:"))
+    reasons = F.when(F.size(unreadable) > 0, unreadable).when(F.size("_rule_tags") > 0, F.col("_rule_tags")).otherwise(F.col("_fk_tags"))
+    # Stored before the load, as afterwards the new keys would count as known.
+    outcomes = tagged.select(*spec.primary_key, F.col("_outcome").alias("outcome"), reasons.alias("reasons")).checkpoint()
+    result = load_table(batch, spec, warehouse)
+    if result.status == "error":
+        raise RuntimeError(f"{spec.name} was not loaded: {result.reason}")
+    return outcomes
+
+
 def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     """Load results as a DataFrame, one row per table."""
     return spark.createDataFrame([r.row() for r in results], RESULT_SCHEMA)

@@ -21,6 +21,7 @@ MART_ORDER = (
     "mart_competitor_pricing_summary",
     "mart_own_vs_market_price",
 )
+RUNS = "load_runs"  # the results of every night, one row per table
 MART_PROPERTY = "seasight.mart"
 # For each mart, its date column and the tables whose new rows change it, always in the month of that date.
 MART_MONTHS = {
@@ -188,7 +189,9 @@ def run_night(spark: SparkSession, inputs: dict[str, DataFrame], warehouse: Ware
         results[0].inserted += added
     results += load_all(spark, landed, warehouse)
     refresh_marts(warehouse)
-    return night_report(spark, results, run_date)
+    report = night_report(spark, results, run_date)
+    warehouse.append(RUNS, report.withColumn("recorded_at", F.current_timestamp()), len(results))
+    return report
 
 
 def night_report(spark: SparkSession, results: list[LoadResult], run_date: dt.date) -> DataFrame:

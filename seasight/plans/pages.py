@@ -46,9 +46,8 @@ def take_in_pages(pages: DataFrame, warehouse: Warehouse) -> PageRun:
     hotels = snapshot_plan.new_hotels_from_offers(offers, warehouse.read("dim_hotel")).checkpoint()
     warehouse.append("dim_hotel", hotels)
     built = snapshot_plan.build_snapshots(offers, warehouse.read("dim_hotel"))
-    stored = warehouse.read("price_snapshots")
+    stored = warehouse.rows_like(snapshots, built)
     if stored is not None:
-        stored = warehouse.read("price_snapshots", warehouse.months_holding(snapshots, built))
         built = new_rows(built, stored, snapshots.primary_key)
     built = built.checkpoint()
     result = load_table(built, snapshots, warehouse)

@@ -3,7 +3,7 @@
 from seasight.functions.text import ROOM_KEYWORDS
 from seasight.operators.hotels_sql import _NORM
 from seasight.plans.marts_sql import LATEST_SNAPSHOTS_SQL
-from seasight.plans.stays_sql import _NIGHT_TERMS, ROOM_NIGHTS_SQL, STAYED, _cents2, _ratio
+from seasight.plans.stays_sql import _NIGHT_TERMS, ROOM_NIGHTS_SQL, SELLABLE_INVENTORY_SQL, STAYED, _cents2, _ratio
 
 # Hides the stored table: stayed bookings, copies once, none that also has a cancelled row.
 _SETTLED = f"""bookings AS (
@@ -102,3 +102,51 @@ SELECT * EXCLUDE (r_c, b_c, mk), CASE WHEN mk > 0 AND r_c IS NOT NULL THEN {_rat
        CASE WHEN mk > 0 AND b_c IS NOT NULL THEN {_ratio("b_c", "mk", 2, 100)} END AS adr_index
 FROM k
 """
+
+CANCELLATION_LEAD_TIME_SQL = """
+WITH c AS (SELECT DISTINCT booking_id, channel_id, checkin_date FROM bookings WHERE upper(trim(booking_status)) = 'CANCELLED'),
+n AS (SELECT booking_id, MIN(cancellation_date) AS d FROM booking_cancellations GROUP BY ALL),
+x AS (SELECT strftime(checkin_date, '%Y-%m') AS month, channel_id, datediff('day', d, checkin_date) AS days FROM c LEFT JOIN n USING (booking_id)),
+s AS (SELECT month, channel_id, COUNT(*) AS cancelled_bookings, COUNT(*) - COUNT(days) AS undated, AVG(days) AS avg_days_before,
+             quantile_disc(days, 0.25)::INT AS p25_days_before, quantile_disc(days, 0.5)::INT AS median_days_before,
+             quantile_disc(days, 0.75)::INT AS p75_days_before FROM x GROUP BY ALL)
+SELECT month, s.channel_id, channel_name, cancelled_bookings, undated, avg_days_before, p25_days_before, median_days_before, p75_days_before
+FROM s LEFT JOIN dim_channel d ON s.channel_id = d.channel_id
+"""
+
+BREAK_EVEN_MONTHLY_SQL = f"""
+WITH m AS (SELECT DISTINCT strftime(d, '%Y-%m') AS month FROM generate_series(DATE '2025-06-01', DATE '2026-08-31', INTERVAL 1 DAY) g(d)),
+r AS (SELECT strftime(d, '%Y-%m') AS month, SUM(rooms_sold)::HUGEINT AS n, (SUM(net_room_revenue::DECIMAL(15,2)) * 100)::HUGEINT AS net
+      FROM (SELECT *, try_strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS d FROM room_revenue_daily)
+      WHERE d BETWEEN DATE '2025-06-01' AND DATE '2026-08-31' GROUP BY ALL),
+c AS (SELECT strftime(d, '%Y-%m') AS month, (SUM(cost_amount::DECIMAL(15,2)) FILTER (WHERE is_fixed_cost = 1) * 100)::HUGEINT AS fixed,
+             (SUM(cost_amount::DECIMAL(15,2)) FILTER (WHERE is_fixed_cost <> 1) * 100)::HUGEINT AS variable
+      FROM (SELECT *, try_strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS d FROM room_cost_daily) JOIN dim_cost_category USING (cost_category_id)
+      WHERE d BETWEEN DATE '2025-06-01' AND DATE '2026-08-31' GROUP BY ALL),
+s AS (SELECT month, COALESCE(n, 0) AS n, COALESCE(net, 0) AS net, COALESCE(fixed, 0) AS fixed, COALESCE(variable, 0) AS variable,
+             COALESCE(net, 0) - COALESCE(variable, 0) AS margin
+      FROM m LEFT JOIN r USING (month) LEFT JOIN c USING (month)),
+b AS (SELECT *, CASE WHEN n > 0 AND margin > 0 THEN (greatest(fixed, 0) * n + margin - 1) // margin END AS needed FROM s)
+SELECT month, n::BIGINT AS room_nights_sold, (net / 100)::DECIMAL(25,2) AS net_room_revenue, (fixed / 100)::DECIMAL(25,2) AS fixed_cost,
+       (variable / 100)::DECIMAL(25,2) AS variable_cost, CASE WHEN n > 0 THEN {_ratio("margin", "n", 0)} END AS margin_per_room_night,
+       needed::BIGINT AS break_even_room_nights, (n - needed)::BIGINT AS room_nights_above
+FROM b
+"""
+
+MARKET_SOLD_OUT_DATES_SQL = f"""
+WITH {_SETTLED},
+r AS (
+  SELECT {_NORM.format(c="nfc_normalize(competitor_hotel_name)")} AS hotel_name, checkin_date,
+         COALESCE(CASE WHEN isnan(discounted_price_vnd) THEN NULL ELSE TRY_CAST(discounted_price_vnd AS DECIMAL(15,2)) END > 0, FALSE) AS offered,
+         row_number() OVER (PARTITION BY hotel_name, lower(source_platform), checkin_date, search_los, room_type_raw
+                            ORDER BY snapshot_datetime DESC, snapshot_id DESC) AS age
+  FROM price_snapshots WHERE hotel_id IS DISTINCT FROM 1),
+s AS (SELECT checkin_date, COUNT(DISTINCT hotel_name) AS hotels_seen, COUNT(*)::HUGEINT AS rooms_seen, COUNT(*) FILTER (WHERE NOT offered)::HUGEINT AS o
+      FROM r WHERE age = 1 AND hotel_name <> 'unknown' GROUP BY ALL),
+n AS (SELECT unnest(generate_series(checkin_date, checkout_date - INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS checkin_date FROM bookings),
+b AS (SELECT checkin_date, COUNT(*) AS booked FROM n GROUP BY ALL),
+i AS (SELECT strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS checkin_date, SUM(sellable_rooms) AS sellable FROM ({SELLABLE_INVENTORY_SQL}) GROUP BY ALL)
+SELECT checkin_date, hotels_seen, rooms_seen::BIGINT AS rooms_seen, o::BIGINT AS rooms_sold_out, {_ratio("o", "rooms_seen", 2, 100, True)} AS sold_out_pct,
+       COALESCE(booked, 0)::BIGINT AS own_rooms_booked, (sellable - COALESCE(booked, 0))::BIGINT AS own_rooms_left
+FROM s LEFT JOIN b USING (checkin_date) LEFT JOIN i USING (checkin_date)
+"""

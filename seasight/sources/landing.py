@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from seasight.plans.load import LoadResult, Warehouse, load_table
+from seasight.plans.load import LANDED, UNREADABLE, LoadResult, Warehouse, load_table, load_with_outcomes
 from seasight.tables import SCHEMAS, SNAPSHOT_COLUMNS, SPECS
 
 INT_TEXT = r"^[+-]?[0-9]+$"
@@ -72,21 +72,28 @@ def csv_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return text.select(*[(F.col(c).cast("int") if probe[c] == 0 else F.col(c)).alias(c) for c in text.columns])
 
 
-def read_landing_csv(spark: SparkSession, path, table: str, multiline: bool = True) -> DataFrame:
+def read_landing_csv(spark: SparkSession, path, table: str, multiline: bool = True, check_keys: bool = False) -> DataFrame:
     """A registered table's landing CSV file(s) (a path or a list of paths), cast by column name to the registered types.
 
-    Whole numbers may be written with decimals, such as ``99.0``.
+    Whole numbers may be written with decimals, such as ``99.0``.  With
+    ``check_keys``, each row also carries the names of the key columns whose
+    text is no key, and its text as JSON; loads then reject it instead of
+    taking such a key for a missing one.
     """
     text = csv_text(spark, path, multiline)
     schema = SCHEMAS[table]
-    cols = []
+    cols, failed = [], []
     for f in schema.fields:
         if f.name in text.columns:
             whole = isinstance(f.dataType, IntegerType | LongType)
             value = F.regexp_replace(f.name, r"^([+-]?[0-9]+)\.0*$", "$1") if whole else F.col(f.name)
             cols.append(value.try_cast(f.dataType).alias(f.name))
+            if f.name in SPECS[table].primary_key or (whole and f.name.endswith(("_id", "_key"))):
+                failed.append(F.when(F.col(f.name).isNotNull() & value.try_cast(f.dataType).isNull(), F.lit(f.name)))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    if check_keys:
+        cols += [F.array_compact(F.array(F.lit(None).cast("string"), *failed)).alias(UNREADABLE), F.to_json(F.struct("*")).alias(LANDED)]
     return text.select(*cols)
 
 
@@ -171,5 +178,10 @@ def file_sync(spark: SparkSession, path: str, warehouse: Warehouse) -> tuple[str
     table = table_of_file(path)
     if table is None:
         return None
-    batch = read_landing_csv(spark, path, table)
+    batch = read_landing_csv(spark, path, table, check_keys=True)
     return os.path.basename(path.rstrip("/")), load_table(batch, SPECS[table], warehouse)
+
+
+def landing_load_outcomes(spark: SparkSession, path: str, table: str, warehouse: Warehouse) -> DataFrame:
+    """Load a table's landing CSV file(s) into the warehouse and report each row's outcome and reasons."""
+    return load_with_outcomes(read_landing_csv(spark, path, table, check_keys=True), SPECS[table], warehouse)

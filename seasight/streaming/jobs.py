@@ -190,7 +190,7 @@ def stream_landing_folder(spark: SparkSession, folder: str, warehouse: Warehouse
         rows = []
         for table in sorted(by_table, key=order.index):
             files = by_table[table]
-            result = _stored(load_table(read_landing_csv(df.sparkSession, files, table), SPECS[table], warehouse))
+            result = _stored(load_table(read_landing_csv(df.sparkSession, files, table, check_keys=True), SPECS[table], warehouse))
             rows.extend((batch_id, p, *result.row()) for p in files)
         if rows:
             log = df.sparkSession.createDataFrame(rows, f"batch_id bigint, path string, {RESULT_SCHEMA}")

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from seasight.sources import landing
 
 
@@ -46,3 +48,29 @@ def test_columns_are_matched_by_each_files_header(spark):
     rows = landing.read_landing_csv(spark, folder, "dim_room_type").select("room_type_id", "room_type_name").collect()
     assert sorted(map(tuple, rows), key=str) == [(1, "Sea"), (2, "Hill"), (4, "Bay"), (None, None)]
     assert sorted(r.room_type_name or "" for r in landing.csv_scan(spark, folder).collect()) == ["", "Bay", "Hill", "Sea"]
+
+
+def test_unreadable_keys_are_rejected_with_their_text(spark, tmp_path):
+    from seasight.plans import load
+    from seasight.tables import SCHEMAS
+
+    header = [f.name for f in SCHEMAS["room_revenue_daily"].fields]
+    # Made-up postings: a text key, whole numbers with decimals, a key without parent, revenue on no rooms, an empty key.
+    rows = {
+        "a": ("20260301", "n/a", "x", "1", "0", "1", "5"), "b": ("20260301", "1.0", "3.0", "1", "0", "1", "5"),
+        "c": ("20260301", "99", "1", "1", "0", "1", "5"), "d": ("20260301", "99", "1", "1", "0", "0", "5"),
+        "e": ("", "", "1", "1", "0", "1", "5"), "f": ("2026-03-01", "", "", "", "", "0", "5"),
+    }
+    (tmp_path / "room_revenue_daily.csv").write_text("\n".join([",".join(header), *(",".join([k, *v, "", ""][: len(header)]) for k, v in rows.items())]) + "\n")
+    wh = load.new_warehouse(spark, "keys")
+    for name, n in (("room_type_id", 9), ("channel_id", 9), ("promotion_id", 9)):
+        wh.append(f"dim_{name[:-3]}", spark.range(n).select(F.col("id").cast("int").alias(name)))
+    got = {r.room_revenue_id: (r.outcome, r.reasons) for r in landing.landing_load_outcomes(spark, str(tmp_path), "room_revenue_daily", wh).collect()}
+    assert got == {
+        "a": ("rejected", ["unreadable:room_type_id", "unreadable:channel_id"]), "b": ("inserted", []), "c": ("rejected", ["orphan:room_type_id"]),
+        "d": ("rejected", ["revenue_without_sales:gross_room_revenue"]), "e": ("inserted", []), "f": ("rejected", ["unreadable:date_key"]),
+    }
+    stored = {r.room_revenue_id: r.channel_id for r in wh.read("room_revenue_daily").collect()}
+    assert stored == {"b": 3, "e": 1}
+    kept = {r.room_revenue_id: r.landed_text for r in wh.read("room_revenue_daily_quarantine").collect()}
+    assert kept.keys() == set("acdf") and '"room_type_id":"n/a"' in kept["a"]

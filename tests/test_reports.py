@@ -17,6 +17,9 @@ CASES = [
     ("guest_return_cohorts", reports_sql.GUEST_RETURN_COHORTS_SQL),
     ("revenue_reconciliation", reports_sql.REVENUE_RECONCILIATION_SQL),
     ("rate_parity", reports_sql.RATE_PARITY_SQL),
+    ("cancellation_lead_time", reports_sql.CANCELLATION_LEAD_TIME_SQL),
+    ("break_even_monthly", reports_sql.BREAK_EVEN_MONTHLY_SQL),
+    ("market_sold_out_dates", reports_sql.MARKET_SOLD_OUT_DATES_SQL),
     ("own_price_position_by_room_class", reports_sql.OWN_PRICE_POSITION_BY_ROOM_CLASS_SQL),
 ]
 
@@ -66,3 +69,28 @@ def test_forecast_beats_the_mean_and_ignores_the_future(spark, sf_small):
     before = reports.stay_demand_forecast(revenue.where("date_key <= 20260531")).orderBy("stay_date").collect()
     assert [r.forecast_rooms for r in before] == [r.forecast_rooms for r in rows]
     assert {r.forecast_rooms for r in reports.stay_demand_forecast(revenue.limit(0)).collect()} == {0.0}
+
+
+def test_price_outlook_beats_the_median_and_ignores_the_future(spark, data_dir):
+    base = f"{data_dir}/sf0.1"
+    snapshots = spark.read.parquet(f"{base}/price_snapshots.parquet")
+    as_of = reports.DEFAULT_FORECAST_AS_OF
+    rows = jobs.market_price_outlook(spark, base).collect()
+    past = snapshots.where(F.to_date("snapshot_datetime") <= F.lit(as_of))
+    assert len(rows) == 92 and all(r.forecast_price_vnd > 0 for r in rows)
+    assert {(r.stay_date, r.forecast_price_vnd) for r in reports.market_price_outlook(past, as_of).collect()} == {(r.stay_date, r.forecast_price_vnd) for r in rows}
+    usual = past.where("(hotel_id is null or hotel_id != 1) and discounted_price_vnd > 0 and search_los > 0").agg(F.median(F.expr("discounted_price_vnd / search_los"))).first()[0]
+    known = [r for r in rows if r.actual_price_vnd is not None]
+    assert sum(abs(r.forecast_price_vnd - r.actual_price_vnd) for r in known) <= 0.75 * sum(abs(usual - r.actual_price_vnd) for r in known)
+    assert {r.forecast_price_vnd for r in reports.market_price_outlook(snapshots.limit(0), as_of).collect()} == {None}
+
+
+def test_load_history_of_several_runs(spark):
+    # Made-up runs: a feed that stops, one that turns bad, one that never had rows.
+    days = [dt.date(2026, 5, d) for d in (1, 2, 3)]
+    counts = {"stops": [(5, 1, "ok"), (0, 1, "ok"), (0, 1, "error")], "bad": [(5, 0, "ok"), (4, 2, "ok"), (3, 9, "ok")], "never": [(0, 0, "ok")]}
+    rows = [(day, name, *run, dt.datetime(2026, 6, day.day)) for name, runs in counts.items() for day, run in zip(days, runs)]
+    got = reports.load_history(spark.createDataFrame(rows, "run_date date, table_name string, inserted long, rejected long, status string, recorded_at timestamp"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("stops", 3, 1, 5, days[0], 2, 1, 0), ("bad", 3, 0, 12, days[2], 0, 9, 7), ("never", 1, 0, 0, None, 1, 0, 0)
+    }
