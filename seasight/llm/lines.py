@@ -29,7 +29,7 @@ def _lines(text: str | None, run_lines: int, run_words: int) -> list[bytes]:
 
 
 def remove_repeated_lines(docs: DataFrame, run_lines: int = 2, run_words: int = 50) -> DataFrame:
-    """``docs`` with later copies of runs of lines taken out of ``text``, and the count ``lines_removed``.
+    """``docs`` with later copies of runs of lines taken out of ``text``, and the count ``lines_removed`` (replaced if present).
 
     A run has ``run_lines`` or more lines, or a line of ``run_words`` or more
     words (what ASCII white space separates).  A run is later if it also starts in a document with a smaller ``doc_id`` or
@@ -39,13 +39,15 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 2, run_words: int =
     there is such a column, follows the text.  Single repeated lines of fewer words stay.
     """
     units = Units(partial(_lines, run_lines=run_lines, run_words=run_words), run_lines, 1, few=True)
-    rows = with_repeats(docs, units)
-    names = docs.columns
+    kept_fields = [f for f in docs.schema.fields if f.name.lower() != "lines_removed"]
+    names = [f.name for f in kept_fields]
+    rows = with_repeats(docs.select(*names), units)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             texts, removed = [], []
-            for text, repeats in zip(batch.column("text").to_pylist(), batch.column("_repeats")):
+            columns = dict(zip(names, batch.column("row").flatten()))
+            for text, repeats in zip(columns["text"].to_pylist(), batch.column("repeats")):
                 gone = []
                 if repeats.is_valid:
                     gone = [g for unit, g in zip(units.cut(text), covered(text, units, repeats.as_py()).tolist()) if not unit.endswith(b"\n")]
@@ -59,11 +61,11 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 2, run_words: int =
                             kept.append(line)
                     text = "\n".join(kept)
                 texts.append(text)
-            columns = {c: batch.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
+            columns["text"] = pa.array(texts, pa.string())
             if "n_chars" in columns:
-                sizes = [old if not n else len(t) for old, n, t in zip(batch.column("n_chars").to_pylist(), removed, texts)]
-                columns["n_chars"] = pa.array(sizes, batch.column("n_chars").type)
+                sizes = [old if not n else len(t) for old, n, t in zip(columns["n_chars"].to_pylist(), removed, texts)]
+                columns["n_chars"] = pa.array(sizes, columns["n_chars"].type)
             columns["lines_removed"] = pa.array(removed, pa.int64())
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return rows.mapInArrow(run, StructType([*docs.schema.fields, StructField("lines_removed", LongType())]))
+    return rows.mapInArrow(run, StructType([*kept_fields, StructField("lines_removed", LongType())]))

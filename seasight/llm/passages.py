@@ -22,7 +22,7 @@ from seasight.llm.sizes import broadcast_if_small, in_slices
 
 STEP = 0x9E3779B97F4A7C15
 MIX = 0xD6E8FEB86659FD93
-NO_ID = -(2**63)
+NO_ID = -(2**63)  # keys of rows without an id begin here and end well below any id
 SPARK_SEED = 42  # of the xxhash64 function
 
 
@@ -144,8 +144,8 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
 
     Earlier means in a document with a smaller ``doc``, or before in the same
     one.  ``repeats`` lists (start, count, check): ``count`` windows from unit
-    ``start`` on, the first of which has hash ``check``; a count of -1 means
-    the whole text, if ``check`` is its hash.  Exact copies are settled by a digest of the text and leave
+    ``start`` on, if ``check`` is their common hash; a count of -1 means the
+    whole text, if ``check`` is its hash.  Exact copies are settled by a digest of the text and leave
     the rest of the work.  Every group is reduced by a partial minimum or
     count before it is shuffled, and joined back, so none lies in one task.
     """
@@ -165,16 +165,16 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     where = F.struct("doc", "start")
     firsts = stretches.groupBy("stretch").agg(F.min(where).alias("first"), F.min_by("windows", where).alias("windows"))
     later = (
-        stretches.select("stretch", where.alias("at"), F.size("windows").alias("count"), F.col("windows")[0].alias("check"))
+        stretches.select("stretch", where.alias("at"), F.size("windows").alias("count"))
         .join(firsts.select("stretch", "first"), "stretch")
         .where(F.col("at") > F.col("first"))
-        .select("at.doc", "at.start", "count", "check")
+        .select("at.doc", "at.start", "count", F.col("stretch").alias("check"))
     )
     single = firsts.select("first", F.posexplode("windows").alias("k", "window")).select(
         "window", F.struct(F.col("first.doc").alias("doc"), (F.col("first.start") + F.col("k")).alias("start")).alias("at")
     )
     known = single.groupBy("window").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    others = single.join(known, "window").where(F.col("at") > F.col("first")).select("at.doc", "at.start", F.lit(1).alias("count"), F.col("window").alias("check"))
+    others = single.join(known, "window").where(F.col("at") > F.col("first")).select("at.doc", "at.start", F.lit(1).alias("count"), F.col("window").bitwiseXOR(1).alias("check"))
     whole = copies.select("doc", F.lit(0).cast("long").alias("start"), F.lit(-1).alias("count"), F.col("a").alias("check"))
     found = later.unionByName(others).unionByName(whole)
     return found.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "check")).alias("repeats"))
@@ -189,23 +189,28 @@ def covered(text: str | None, units: Units, repeats: list[dict] | None) -> np.nd
         # Texts that share an id have their repeats in one list; the hash tells whose they are.
         if (count < 0).any() and xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), SPARK_SEED) in check[count < 0].view(np.uint64):
             return np.ones(size, bool)
-        whole = windows(text, units)[0].view(np.int64)
-        own = (count > 0) & (start + count <= len(whole)) & (whole[np.minimum(start, len(whole) - 1)] == check)
+        whole = windows(text, units)[0]
+        fits = np.flatnonzero((count > 0) & (start + count <= len(whole)))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(whole * _powers(MIX, len(whole)))])
+        first, size_of = start[fits], count[fits]
+        # As in ``_stretches``: the hash of several windows in a row, from running sums.
+        hashes = (sums[first + size_of] - sums[first]) * _powers(pow(MIX, -1, 2**64), len(whole) + 1)[first] ^ size_of.astype(np.uint64)
+        own = fits[hashes.view(np.int64) == check[fits]]
         np.add.at(edges, start[own], 1)
         np.add.at(edges, start[own] + count[own] + units.window - 1, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
 def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
-    """``docs`` with the column ``_repeats`` of their ids, null where a document has none.
+    """Each row of ``docs`` as a struct ``row``, with the ``repeats`` of its id, null where a document has none.
 
-    A null id counts as the smallest.  Where few enough documents have repeats
+    A row without an id is a document of its own, before all that have one.  Where few enough documents have repeats
     for a broadcast of their ids, only those texts are shuffled.
     """
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc")
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + NO_ID).alias("doc")
     repeats = repeated_windows(docs.select(doc, "text"), units).checkpoint()
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), doc)
     ids = broadcast_if_small(repeats.select("doc"))
-    found = keyed.join(ids, "doc", "left_semi").join(repeats, "doc").select("row.*", F.col("repeats").alias("_repeats"))
-    none = keyed.join(ids, "doc", "left_anti").select("row.*", F.lit(None).cast(repeats.schema["repeats"].dataType).alias("_repeats"))
+    found = keyed.join(ids, "doc", "left_semi").join(repeats, "doc").select("row", "repeats")
+    none = keyed.join(ids, "doc", "left_anti").select("row", F.lit(None).cast(repeats.schema["repeats"].dataType).alias("repeats"))
     return found.unionByName(none)

@@ -34,8 +34,8 @@ def remove_repeated_passages(docs: DataFrame, block: int = 20) -> DataFrame:
     with a smaller ``doc_id`` or earlier in its own; runs are judged on the
     input, not on what is left.  ``factors`` lists the removed runs as (start,
     end) in words, and ``kept_text`` has the other words, one space between
-    them.  Null and short texts lose nothing; a null ``doc_id`` counts as the
-    smallest; rows that repeat an id count as one document.
+    them.  Null and short texts lose nothing; a row without a ``doc_id`` is a
+    document before all others; rows that repeat an id count as one document.
     """
     units = word_blocks(block)
     rows = with_repeats(docs.select("doc_id", "text"), units)
@@ -43,7 +43,8 @@ def remove_repeated_passages(docs: DataFrame, block: int = 20) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             n_words, factors, removed, kept = [], [], [], []
-            for text, repeats in zip(batch.column("text"), batch.column("_repeats")):
+            ids, texts = batch.column("row").flatten()
+            for text, repeats in zip(texts, batch.column("repeats")):
                 words = _words(text.as_py())
                 gone = covered(text.as_py(), units, repeats.as_py())
                 edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
@@ -52,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, block: int = 20) -> DataFrame:
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if edges else words).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(factors, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                [ids, pa.array(n_words, pa.int64()), pa.array(factors, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 ["doc_id", "n_words", "factors", "n_removed", "kept_text"],
             )
 
