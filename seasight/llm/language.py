@@ -16,25 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SIGNS = 62
+SIGNS, LETTERS = 62, 240
 PIECE = 256
 ROWS_AT_ONCE = 2000
 
 
 def reference_texts(labelled: DataFrame, most_chars: int = 40_000, most_docs: int = 100) -> dict[str, str]:
-    """Whole texts of each ``lang``, joined up to ``most_chars`` characters, from documents that a hash of the id picks.
+    """Texts of each ``lang``, joined up to ``most_chars`` characters, from documents that a hash of the id picks.
 
-    Only ids are ranked, and the rank limit holds before the shuffle; texts are
-    read for the chosen documents alone.
+    Longer texts come last, with their first ``most_chars`` characters, so that
+    a language with nothing else has a reference too.  Only ids are ranked, and
+    the rank limit holds before the shuffle; texts are kept for the chosen
+    documents alone.
     """
-    known = labelled.where("lang is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("lang", "doc_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most_docs)
-    texts = known.join(F.broadcast(chosen), ["lang", "doc_id"]).where(F.length("text").between(1, most_chars))
+    known = labelled.where("lang is not null and doc_id is not null and length(text) > 0")
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("lang", "doc_id", (F.length("text") > most_chars).alias("long")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most_docs)
+    texts = known.join(F.broadcast(chosen), ["lang", "doc_id"]).withColumn("text", F.substring("text", 1, most_chars))
     references: dict[str, str] = {}
     for row in texts.select("lang", "rank", "text").distinct().orderBy("lang", "rank", "text").toLocalIterator():
         so_far = references.get(row["lang"], "")
-        if len(so_far) + len(row["text"]) < most_chars:
+        if len(so_far) + len(row["text"]) <= most_chars:
             references[row["lang"]] = f"{so_far}\n{row['text']}"
     return references
 
@@ -73,15 +75,19 @@ class CrossParser:
     Only letters and the gaps between words tell languages apart: sign 0 is a
     gap of any length, 1 a rare letter, the last one padding, which changes
     nothing.  An entry is the next row's offset, doubled, plus one if a phrase
-    begins.
+    begins.  Each language's most frequent letters have signs of their own, up
+    to ``SIGNS`` for one language and ``LETTERS`` for all.
     """
 
     def __init__(self, references: dict[str, str]):
         self.languages = sorted(references)
-        letters = [(c, n) for c, n in Counter("".join(references.values())).items() if c.isalpha()]
-        common = sorted(letters, key=lambda x: (-x[1], x[0]))[:SIGNS]
+        common, each = set(), min(SIGNS, max(1, LETTERS // max(1, len(references))))
+        for text in references.values():
+            letters = Counter(c for c in text.lower() if c.isalpha())
+            common.update(sorted(letters, key=lambda c: (-letters[c], c))[:each])
+        common = sorted(common)[:LETTERS]
         self.sign_of = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000)
-        self.sign_of[[ord(c) for c, _ in common]] = np.arange(2, len(common) + 2)
+        self.sign_of[[ord(c) for c in common]] = np.arange(2, len(common) + 2)
         self.padding, self.width = len(common) + 2, len(common) + 3
         self.tables, self.bits = [], []
         for language in self.languages:
