@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasight.llm.sizes import broadcast_if_small, in_slices
+from seasight.llm.sizes import broadcast_if_small, free_shuffles, in_slices
 
 STEP = 0x9E3779B97F4A7C15
 MIX = 0xD6E8FEB86659FD93
@@ -159,6 +159,7 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
         places = places.checkpoint()
     again = places.groupBy("place").agg(F.sum("times").alias("n")).where("n > 1").select("place")
     noted = places.join(again, "place").groupBy("doc").agg(F.collect_list("place").alias("places")).checkpoint()
+    free_shuffles(docs.sparkSession)
     stretches = _stretches(_only(originals, noted.select("doc"), "left_semi").join(noted, "doc"), units)
 
     # Equal stretches: all windows of the later ones repeat.  The first ones are judged window by window.
@@ -209,6 +210,7 @@ def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + NO_ID).alias("doc")
     repeats = repeated_windows(docs.select(doc, "text"), units).checkpoint()
+    free_shuffles(docs.sparkSession)
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), doc)
     ids = broadcast_if_small(repeats.select("doc"))
     found = keyed.join(ids, "doc", "left_semi").join(repeats, "doc").select("row", "repeats")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasight.session import shared_dir
@@ -30,3 +31,13 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> It
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps whose results are stored.
+
+    It does so once the driver's garbage is collected, which a driver with
+    little to do may put off until the executors' disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
