@@ -19,10 +19,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NOT_A_WORD), "")
 
 
-def _shingles(words: Column, size: int, make) -> Column:
-    """``make`` of each run of ``size`` words; of all words if there are fewer; none without words."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(1)))
-    return F.when(F.size(words) > 0, F.transform(starts, lambda i: make(F.slice(words, i, size)))).otherwise(F.array())
+def _shingles(words: Column, size: int | Column, make) -> Column:
+    """``make`` of each run of ``size`` words; none if there are fewer."""
+    size = F.lit(size) if isinstance(size, int) else size
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+    return F.when(F.size(words) >= size, F.transform(starts, lambda i: make(F.slice(words, i, size)))).otherwise(F.array())
 
 
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -34,39 +35,42 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
     Documents with too few shingles for an item's size are passed over.  The
     pairs found are then verified on the shingles themselves.
 
-    Items and documents of fewer words than a shingle are one shingle, so such
-    an item is found only where it is the whole text.  Null and empty texts and
+    An item of fewer words than a shingle is one shingle of its own length, so
+    it is found wherever its words stand in a row.  Null and empty texts and
     items hold nothing.  Repeated rows give one result; documents that share an
     id but not their text are told apart by ``text_hash``.
     """
     tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    hashes = _shingles(F.col("words"), shingle, F.xxhash64)
+    own_length = F.least(F.size("words"), F.lit(shingle))
+    worded = items.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0).withColumn("length", own_length)
 
-    sized = (
-        items.select("item_id", words(F.col("text")).alias("words"))
-        .select("item_id", F.array_sort(F.array_distinct(hashes)).alias("hashes"))
-        .where(F.size("hashes") > 0)
-        .withColumn("needed", F.ceil(F.size("hashes") * F.lit(threshold) - 1e-9).cast("int"))
+    sized = worded.select("item_id", "length", F.array_sort(F.array_distinct(_shingles(F.col("words"), F.col("length"), F.xxhash64))).alias("hashes")).withColumn(
+        "needed", F.ceil(F.size("hashes") * F.lit(threshold) - 1e-9).cast("int")
     )
     sketches = sized.select(
-        "item_id", "needed", F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - F.col("needed") + 1)).alias("hash")
+        "item_id", "length", "needed", F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - F.col("needed") + 1)).alias("hash")
     )
+    # At most ``shingle`` different lengths; a benchmark without short items has one.
+    lengths = sorted(r[0] for r in worded.select("length").distinct().collect()) or [shingle]
+    hashes = [_shingles(F.col("words"), n, F.xxhash64) for n in lengths]
     candidates = (
-        tokens.select("doc_id", "text_hash", F.greatest(F.size("words") - (shingle - 1), F.lit(1)).alias("most"), F.explode(hashes).alias("hash"))
+        tokens.select("doc_id", "text_hash", F.size("words").alias("size"), F.explode(F.concat(*hashes)).alias("hash"))
         .join(broadcast_if_small(sketches), "hash")
-        .where(F.col("most") >= F.col("needed"))
+        .where(F.col("size") - F.col("length") + 1 >= F.col("needed"))
         .select("doc_id", "text_hash", "item_id")
         .distinct()
     )
 
-    text_of = _shingles(F.col("words"), shingle, lambda run: F.concat_ws(" ", run))
+    def text_of(length: Column) -> Column:
+        return _shingles(F.col("words"), length, lambda run: F.concat_ws(" ", run))
+
     pairs = broadcast_if_small(candidates).alias("pair")
-    item_texts = items.select("item_id", words(F.col("text")).alias("words")).select("item_id", F.array_distinct(text_of).alias("item_shingles"))
-    held = F.size(F.array_intersect("item_shingles", "doc_shingles")) / F.size("item_shingles")
+    item_texts = worded.select("item_id", "length", F.array_distinct(text_of(F.col("length"))).alias("item_shingles"))
+    held = F.size(F.array_intersect("item_shingles", text_of(F.col("length")))) / F.size("item_shingles")
     return (
         tokens.alias("doc")
         .join(pairs, F.col("doc.doc_id").eqNullSafe(F.col("pair.doc_id")) & (F.col("doc.text_hash") == F.col("pair.text_hash")))
-        .select("doc.doc_id", "doc.text_hash", "pair.item_id", text_of.alias("doc_shingles"))
+        .select("doc.doc_id", "doc.text_hash", "pair.item_id", "words")
         .join(item_texts.alias("item"), F.col("pair.item_id").eqNullSafe(F.col("item.item_id")))
         .select("doc_id", "pair.item_id", held.alias("containment"), "text_hash")
         .where(F.col("containment") >= threshold - 1e-9)

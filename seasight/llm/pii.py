@@ -78,19 +78,17 @@ VOTES = ("form", "gazetteer", "context")
 def propose(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """``doc_id``, ``found``: proposed spans with their votes (1 for, -1 against, 0 none), by kind, then start."""
     text = F.coalesce("text", F.lit(""))
-    spans = [sp.spans(F.col("text"), k.pattern, no, k.name, k.keep, k.may_be_in(F.col("text"))) for no, k in enumerate(kinds)]
+    spans = [sp.spans(F.col("text"), k.pattern, no, k.name, k.keep, k.may_be_in(F.col("text")), BEFORE) for no, k in enumerate(kinds)]
 
     def vote(span: Column, patterns: list[str]) -> Column:
         return reduce(lambda other, k: F.when(span["no"] == k[0], span["hit"].rlike(k[1])).otherwise(other), enumerate(patterns), F.lit(False))
 
     def with_votes(span: Column) -> Column:
-        start = F.greatest(span["start"] - BEFORE, F.lit(0))
-        before = F.col("text").substr(start + 1, span["start"] - start)
         return F.struct(
             *(span[c].alias(c) for c in ("no", "kind", "start", "end")),
             F.when(vote(span, [k.strict for k in kinds]), 1).otherwise(-1).alias("form"),
             F.when(vote(span, [k.known for k in kinds]), 1).otherwise(0).alias("gazetteer"),
-            F.when(before.rlike(POINTS_TO), 1).when(before.rlike(POINTS_AWAY), -1).otherwise(0).alias("context"),
+            F.when(span["before"].rlike(POINTS_TO), 1).when(span["before"].rlike(POINTS_AWAY), -1).otherwise(0).alias("context"),
         )
 
     found = docs.select("doc_id", text.alias("text")).select("doc_id", "text", F.concat(*spans).alias("found"))
@@ -141,12 +139,33 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> Data
     base = [no for no, k in enumerate(kinds) if k.base]
     of_kind = F.array(*map(F.lit, weights[: len(kinds)]))
 
-    def stays(span: Column) -> Column:
-        score = F.lit(constant) + F.get(of_kind, span["no"]) + reduce(Column.__add__, (span[v] * w for v, w in zip(VOTES, weights[len(kinds) :])))
-        overlaps = F.exists("found", lambda b: b["no"].isin(base) & (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return span["no"].isin(base) | ((score > 0) & ~overlaps)
+    def score(span: Column) -> Column:
+        return F.lit(constant) + F.get(of_kind, span["no"]) + reduce(Column.__add__, (span[v] * w for v, w in zip(VOTES, weights[len(kinds) :])))
 
-    return proposed.select("doc_id", F.filter("found", stays).alias("found"))
+    likely = F.filter("found", lambda s: s["no"].isin(base) | (score(s) > 0))
+    return proposed.select("doc_id", without_overlaps(likely, base).alias("found"))
+
+
+def without_overlaps(found: Column, base: list[int]) -> Column:
+    """``found`` in its order, without spans of other kinds that overlap one of a ``base`` kind."""
+
+    def event(at: Column, is_base: Column, reach: Column, free: Column, span: Column) -> Column:
+        return F.struct(at.alias("at"), is_base.alias("is_base"), reach.alias("reach"), free.alias("free"), span.alias("span"))
+
+    def begin(span: Column) -> Column:
+        # A base span counts from its start on, another one is judged by those that start before its end.
+        is_base = span["no"].isin(base)
+        return event(F.when(is_base, span["start"]).otherwise(span["end"]), is_base, F.lit(0), F.lit(True), span)
+
+    def sweep(last: Column, now: Column) -> Column:
+        reach = F.when(now["is_base"], F.greatest(last["reach"], now["span"]["end"])).otherwise(last["reach"])
+        return event(now["at"], now["is_base"], reach, now["is_base"] | (last["reach"] <= now["span"]["start"]), now["span"])
+
+    events = F.array_sort(F.transform(found, begin))
+    swept = sp.running(events, begin(F.get(found, F.lit(0))), sweep)
+    kept = F.transform(F.filter(swept, lambda e: e["free"]), lambda e: F.struct(e["span"]["no"].alias("no"), e["span"]["start"].alias("start"), e["span"].alias("span")))
+    mixed = F.exists(found, lambda s: ~s["no"].isin(base)) & F.exists(found, lambda s: s["no"].isin(base))
+    return F.when(mixed, F.transform(F.array_sort(kept), lambda k: k["span"])).otherwise(found)
 
 
 def base_spans(found: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
