@@ -32,6 +32,11 @@ def _status(c="booking_status") -> Column:
     return F.upper(trim_ws(F.col(c)))
 
 
+def is_cancelled() -> Column:
+    """False also where there is no status."""
+    return F.coalesce(_status() == "CANCELLED", F.lit(False))
+
+
 def is_stayed() -> Column:
     """Status present and not cancelled, and checkout strictly after check-in."""
     return (
@@ -58,8 +63,8 @@ def booking_measures(bookings: DataFrame) -> DataFrame:
     )
 
 
-def nights(bookings: DataFrame, measures=("gross_room_revenue", "commission_amount", "promotion_cost")) -> DataFrame:
-    """One row per stayed night; each money measure is an even share, to be added up with ``sum_shares``."""
+def nights(bookings: DataFrame, measures=("gross_room_revenue", "commission_amount", "promotion_cost"), also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per stayed night, with the columns ``also``; each money measure is an even share, to be added up with ``sum_shares``."""
     stayed = bookings.where(F.coalesce(is_stayed(), F.lit(False)))
     n = F.datediff("checkout_date", "checkin_date")
     per_night = {m: share(money(m), n) for m in measures}
@@ -69,6 +74,7 @@ def nights(bookings: DataFrame, measures=("gross_room_revenue", "commission_amou
         "channel_id",
         "segment_id",
         "promotion_id",
+        *also,
         *[v.alias(k) for k, v in per_night.items()],
     )
 

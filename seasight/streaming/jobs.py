@@ -86,10 +86,11 @@ def stream_latest_snapshots(stream: DataFrame, hotels: DataFrame, result_path: s
 
     The streaming state holds one struct per key, the maximum of (time, id,
     row), so a late row older than the kept one never wins and any batching
-    gives the same result.  Each micro-batch emits only the keys it changed
-    (update mode); the stored result is partitioned by check-in month and only
-    the months a batch touched are rewritten, so the work per batch follows the
-    batch, not the size of the result.
+    gives the same result.  Each micro-batch appends only the keys it changed
+    (update mode), so its work follows the batch and not the size of the
+    result.  ``read_latest_snapshots`` picks the newest row of each key, which
+    also makes a repeated batch harmless; ``compact_latest_snapshots`` drops
+    the others from time to time.
     """
     conformed = conform_snapshots(stream, with_failures=False)
     rest = [c for c in SNAPSHOT_COLUMNS if c not in ("snapshot_datetime", "snapshot_id")]
@@ -102,40 +103,40 @@ def stream_latest_snapshots(stream: DataFrame, hotels: DataFrame, result_path: s
         spark = df.sparkSession
         changed = df.select(*[F.col("best").getField(c).alias(c) for c in SNAPSHOT_COLUMNS])
         changed = changed.join(stars, "hotel_id", "left").select(*LATEST_COLUMNS, _month().alias(PART))
-        if changed.isEmpty():
-            return
-        merged = changed
-        if _has_files(spark, result_path):
-            touched = changed.select(PART).distinct()
-            old = spark.read.parquet(result_path)
-            old = old.join(touched, old[PART].eqNullSafe(touched[PART]), "left_semi")
-            cond = [old[k].eqNullSafe(changed[k]) for k in LATEST_KEYS]
-            kept = old.join(changed.select(*LATEST_KEYS), cond, "left_anti").select(*LATEST_COLUMNS, PART)
-            # Cut the lineage to the stored files before their partitions are replaced.
-            shared_dir(spark)
-            merged = kept.unionByName(changed).checkpoint(eager=True)
-        (
-            merged.hint("rebalance", PART)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART)
-            .parquet(result_path)
-        )
+        changed.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(result_path)
 
     writer = best.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def _newest(stored: DataFrame) -> DataFrame:
+    """The newest stored row of each key, with its month."""
+    rest = [c for c in (*LATEST_COLUMNS, PART) if c not in ("snapshot_datetime", "snapshot_id")]
+    best = stored.groupBy(*LATEST_KEYS).agg(F.max(F.struct("snapshot_datetime", "snapshot_id", *rest)).alias("best"))
+    return best.select(*[F.col("best").getField(c).alias(c) for c in (*LATEST_COLUMNS, PART)])
+
+
 def read_latest_snapshots(spark: SparkSession, result_path: str) -> DataFrame:
-    """The stored newest snapshots, columns in their usual order."""
-    return spark.read.parquet(result_path).select(*LATEST_COLUMNS)
+    """The newest snapshot of each key that the stream has stored, columns in their usual order."""
+    return _newest(spark.read.parquet(result_path)).select(*LATEST_COLUMNS)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
+def compact_latest_snapshots(spark: SparkSession, result_path: str) -> list[str | None]:
+    """Rewrite the check-in months that hold outdated rows, with the newest row of each key alone; returns those months.
+
+    For times when the stream isn't running, such as after a nightly catch-up:
+    rows appended to a month while it is rewritten would be lost.
+    """
+    shared_dir(spark)
+    stored = spark.read.parquet(result_path)
+    per_key = stored.groupBy(PART, *LATEST_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    outdated = per_key.groupBy(PART).agg(F.max("n").alias("n")).where("n > 1").select(PART).checkpoint()
+    months = sorted((r[0] for r in outdated.collect()), key=str)
+    if months:
+        # Stored apart first, as the months are read from the files that they replace.
+        kept = _newest(stored.join(F.broadcast(outdated), stored[PART].eqNullSafe(outdated[PART]), "left_semi")).checkpoint()
+        kept.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(result_path)
+    return months
 
 
 def stream_daily_totals(stream: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

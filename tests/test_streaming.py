@@ -1,5 +1,8 @@
 import os
 import tempfile
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from seasight.plans import load, marts
 from seasight.streaming import jobs as streams
@@ -60,6 +63,29 @@ def test_latest_snapshots_stream_merges_touched_dates(spark, sf_small):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_latest_snapshots_without_dates_over_batches_and_compaction(spark, sf_small):
+    snaps = spark.read.parquet(f"{sf_small}/price_snapshots.parquet").limit(3000)
+    snaps = snaps.withColumn("checkin_date", F.when(F.hash("snapshot_id") % 3 != 0, F.col("checkin_date"))).checkpoint()
+    hotels = spark.read.parquet(f"{sf_small}/dim_hotel.parquet")
+    parts = _stage(spark, snaps, 3)
+    inbox, out, ck = tempfile.mkdtemp(), tempfile.mkdtemp() + "/out", tempfile.mkdtemp() + "/ck"
+    want = marts.latest_snapshots(snaps, hotels)
+    assert want.where("checkin_date is null").count() > 0
+    _arrive(parts[:1], inbox)
+    streams.stream_latest_snapshots(streams.landing_stream(spark, inbox, "price_snapshots"), hotels, out, ck)
+    first = {str(p) for p in Path(out).rglob("*.parquet")}
+    _arrive(parts[1:], inbox)
+    streams.stream_latest_snapshots(streams.landing_stream(spark, inbox, "price_snapshots"), hotels, out, ck)
+    # A batch adds files and leaves the stored ones alone.
+    assert first < {str(p) for p in Path(out).rglob("*.parquet")}
+    assert spark.read.parquet(out).count() > want.count()
+    for compacted in (False, True):
+        assert not compacted or streams.compact_latest_snapshots(spark, out)
+        got = streams.read_latest_snapshots(spark, out)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(out).count() == want.count() and streams.compact_latest_snapshots(spark, out) == []
+
+
 def test_landing_folder_stream_routes_files_by_stem(spark, sf_small):
     from seasight.plans import load as load_plan
 
