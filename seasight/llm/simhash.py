@@ -99,8 +99,9 @@ def near_links(distinct: DataFrame, max_bits: int = 4, blocks: int = 7, tile: in
     keyed = distinct.select(F.explode(block_keys(F.col("fingerprint"), max_bits, blocks)).alias("key"), "fingerprint")
     shared = keyed.groupBy("key").count().where("count > 1").select("key", F.ceil(F.col("count") / tile).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
+    # Spark takes the exploded keys to be as small as the fingerprints and would broadcast them all.
     tiles = (
-        keyed.join(shared, "key")
+        keyed.hint("merge").join(shared, "key")
         .withColumn("part", part)
         .select("key", "part", "fingerprint", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
