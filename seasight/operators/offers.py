@@ -25,6 +25,7 @@ OFFER_SCHEMA = (
 )
 CARD_PLATFORM = "booking"
 NEARBY_PLATFORM = "Tripviet.example"
+PAGES_AT_ONCE = 100
 
 
 @dataclass(frozen=True)
@@ -96,9 +97,16 @@ def nearby_offers(html: str, s: NearbySelectors = NearbySelectors()) -> list[tup
     return out
 
 
+def _few_pages(batches):
+    """The same pages in small batches, so that a worker holds the texts and offers of few pages at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
+
 def _extractor(platform: str, parse_page, carry: tuple[str, ...]):
     def run(batches):
-        for batch in batches:
+        for batch in _few_pages(batches):
             html = batch.column("html").to_pylist()
             plat = batch.column("platform").to_pylist()
             idx, pos, fields = [], [], [[] for _ in OFFER_FIELDS]

@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from seasight.operators import offers
@@ -115,3 +116,11 @@ def test_distributed_extraction_equals_page_by_page(spark, sf_small):
     rows = got.select("page_id", "position", "hotel_name", "link", "room_text", "rating_text", "price_text").collect()
     assert len(rows) == len(want)
     assert {tuple(r) for r in rows} == want
+
+
+def test_pages_are_parsed_few_at_a_time():
+    count, card = 2 * offers.PAGES_AT_ONCE + 1, offers.CARD_PLATFORM
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(count)), "platform": [card] * count, "html": [CARD_PAGE] * count})
+    found = [b.column("page_id").to_pylist() for b in offers._extractor(card, offers.card_offers, ("page_id",))([pages])]
+    assert [len(set(ids)) for ids in found] == [offers.PAGES_AT_ONCE, offers.PAGES_AT_ONCE, 1]
+    assert sum(found, []) == [i for i in range(count) for _ in range(3)]
