@@ -19,6 +19,7 @@ from seasight.tables import SCHEMAS, SNAPSHOT_COLUMNS, SPECS
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 SNAPSHOT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ROWS_PER_FILE = 500_000
 
 
 def _csv_reader(spark: SparkSession, multiline: bool):
@@ -140,10 +141,14 @@ def landing_profile(spark: SparkSession, folder: str, suffix: str = ".csv") -> D
 
 
 def write_snapshots_csv(snapshots: DataFrame, folder: str) -> None:
-    """Append headed UTF-8 CSV files in the fixed 18-column order; extra columns are not written."""
+    """Append headed UTF-8 CSV files in the fixed 18-column order; extra columns are not written.
+
+    Texts may hold line breaks, so a reader can't split a file; no file has more than ``ROWS_PER_FILE`` rows.
+    """
     (
         snapshots.select(*SNAPSHOT_COLUMNS)
         .write.mode("append")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("escape", '"')
         .option("timestampFormat", SNAPSHOT_TIME_FORMAT)

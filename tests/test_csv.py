@@ -4,6 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from seasight.sources import landing
+from seasight.tables import SNAPSHOT_COLUMNS
 
 
 def test_csv_scan_types_and_text(spark):
@@ -74,3 +75,12 @@ def test_unreadable_keys_are_rejected_with_their_text(spark, tmp_path):
     assert stored == {"b": 3, "e": 1}
     kept = {r.room_revenue_id: r.landed_text for r in wh.read("room_revenue_daily_quarantine").collect()}
     assert kept.keys() == set("acdf") and '"room_type_id":"n/a"' in kept["a"]
+
+
+def test_snapshot_files_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 10)
+    folder = tempfile.mkdtemp(prefix="snapshots-csv-")
+    rows = spark.range(25).coalesce(1).select(*[F.col("id").cast("string").alias(c) if c == "snapshot_id" else F.lit(None).cast("string").alias(c) for c in SNAPSHOT_COLUMNS])
+    landing.write_snapshots_csv(rows, folder)
+    assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 3
+    assert {int(r[0]) for r in landing.read_snapshots_csv(spark, folder).select("snapshot_id").collect()} == set(range(25))
