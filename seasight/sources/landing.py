@@ -178,12 +178,21 @@ def table_of_file(path: str) -> str | None:
     return stem if stem in SPECS else None
 
 
+def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether a record may span lines, as then a line has an odd number of quotes, or a line is blank but not empty."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return bool(spark.read.text(path).where((quotes % 2 == 1) | F.col("value").rlike(r"^[\x00-\x20]+$")).head(1))
+
+
 def file_sync(spark: SparkSession, path: str, warehouse: Warehouse) -> tuple[str, LoadResult] | None:
-    """Load one arrived landing file into the table its stem names; unregistered files are ignored."""
+    """Load one arrived landing file into the table its stem names; unregistered files are ignored.
+
+    Many tasks share a large file unless its records span lines.
+    """
     table = table_of_file(path)
     if table is None:
         return None
-    batch = read_landing_csv(spark, path, table, check_keys=True)
+    batch = read_landing_csv(spark, path, table, multiline=_needs_whole_files(spark, path), check_keys=True)
     return os.path.basename(path.rstrip("/")), load_table(batch, SPECS[table], warehouse)
 
 

@@ -84,3 +84,12 @@ def test_snapshot_files_are_bounded(spark, monkeypatch):
     landing.write_snapshots_csv(rows, folder)
     assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 3
     assert {int(r[0]) for r in landing.read_snapshots_csv(spark, folder).select("snapshot_id").collect()} == set(range(25))
+
+
+def test_only_files_with_records_over_lines_are_read_whole(spark):
+    folder = tempfile.mkdtemp(prefix="landing-lines-")
+    # Made-up landing files for the test.
+    for name, text, whole in (("one", 'a,b\n1,"x, ""y"""\n\n2,z\n', False), ("two", 'a,b\n1,"x\ny"\n', True), ("three", "a\n1\n \n", True)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+        assert landing._needs_whole_files(spark, os.path.join(folder, name)) == whole
