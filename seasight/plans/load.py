@@ -372,10 +372,10 @@ def load_table(
         result.errors += 1
         return result
     try:
-        # Rejection does not depend on the stored keys, so recomputing the
-        # rejected rows after the append gives the same rows.
+        # Rejection does not depend on the stored keys, so the rejected rows
+        # are computed again without looking those up.
         text = F.col(LANDED) if LANDED in batch.columns else F.lit(None).cast("string")
-        rejected = tagged.where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations"), text.alias("landed_text"))
+        rejected = tag_batch(batch, spec, None, checks, max_rooms).where(F.col("_outcome") == "rejected").select(*data_cols, F.col("_violations").alias("violations"), text.alias("landed_text"))
         quarantine = f"{spec.name}_quarantine"
         known = warehouse.read(quarantine) if result.rejected else None
         if known is not None:

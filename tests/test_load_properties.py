@@ -35,3 +35,21 @@ def test_load_counts_add_up_and_reload_inserts_nothing(spark, rows):
     second = load.load_table(batch, spec, wh)
     assert second.inserted == 0
     assert second.skipped == first.inserted + first.skipped
+
+
+def test_quarantine_needs_no_stored_rows(spark, monkeypatch):
+    wh = load.new_warehouse(spark, "rejects")
+    load.load_table(spark.createDataFrame([(1, 40)], "room_type_id int, total_rooms int"), SPECS["dim_room_type"], wh)
+    spec = SPECS["room_inventory_daily"]
+    load.load_table(spark.createDataFrame([(20250601, 1, 40, 0, 5)], SCHEMA), spec, wh)
+    read, append = {}, wh.append
+
+    def noted(table, df, *args, **kwargs):
+        read[table] = [f for f in df.inputFiles() if f"/{spec.name}/" in f]
+        append(table, df, *args, **kwargs)
+
+    monkeypatch.setattr(wh, "append", noted)
+    result = load.load_table(spark.createDataFrame([(20250601, 1, 40, 0, 5), (20250602, 12, 40, 0, 5)], SCHEMA), spec, wh)
+    assert (result.skipped, result.rejected) == (1, 1)
+    assert read[spec.name] and not read[f"{spec.name}_quarantine"]
+    assert [r.room_type_id for r in wh.read(f"{spec.name}_quarantine").collect()] == [12]
