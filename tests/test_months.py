@@ -1,6 +1,7 @@
 """Stored tables kept by month: loads read only the months that can hold their keys, marts are refreshed by month."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -31,6 +32,41 @@ def test_a_later_load_reads_only_months_with_its_keys(spark, sf_small):
     assert (result.inserted, result.skipped + result.rejected) == (1, amended.count()) and wh.read("bookings").count() == stored + 1
 
 
+def test_few_stored_keys_go_to_the_rows_of_a_batch(spark, sf_small, monkeypatch):
+    spec, joins = SPECS["price_snapshots"], []
+    rows = spark.read.parquet(f"{sf_small}/price_snapshots.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for few in (load.FEW_KEYS, 10):
+            monkeypatch.setattr(load, "FEW_KEYS", few)
+            wh = load.new_warehouse(spark, "few")
+            load.load_table(rows.where("snapshot_id < '2'"), spec, wh)
+            append = wh.append
+
+            def noted(table, df, *args, append=append, **kwargs):
+                if table == spec.name:
+                    joins.append(re.findall(r"(\w+Join) .*LeftOuter", df._jdf.queryExecution().executedPlan().toString()))
+                append(table, df, *args, **kwargs)
+
+            monkeypatch.setattr(wh, "append", noted)
+            result = load.load_table(rows, spec, wh)
+            assert result.skipped > 10 and result.inserted + result.skipped == wh.read(spec.name).count() == rows.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert joins == [["BroadcastHashJoin"], ["SortMergeJoin"]]
+
+
+def test_keys_noted_with_short_hashes_stay_known(spark, sf_small, monkeypatch):
+    wh = load.new_warehouse(spark, "short")
+    with monkeypatch.context() as m:
+        m.setattr(load, "key_code", lambda key, known=None: F.hash(*key).alias("code"))
+        stored = _load(spark, wh, sf_small, "booking_date < '2026-05-01'").inserted
+    result = _load(spark, wh, sf_small)
+    assert result.skipped == stored and result.inserted > 0 and _load(spark, wh, sf_small).inserted == 0
+    assert dict(wh.read("bookings_keys").dtypes)["code"] == "int"
+
+
 def test_only_months_with_new_rows_are_rewritten(spark, sf_small):
     wh = load.new_warehouse(spark, "refresh")
     tables = {n: spark.read.parquet(f"{sf_small}/{n}.parquet") for n in nightly.MART_TABLES}
